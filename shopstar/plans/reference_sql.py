@@ -24,11 +24,11 @@ def fixed(int_expr: str, scale: int) -> str:
 
 
 def cents(col: str) -> str:
-    return f"CAST({col} * 100 AS HUGEINT)"
+    return f"CAST(({col}) * 100 AS HUGEINT)"
 
 
 def millis(col: str) -> str:
-    return f"CAST({col} * 1000 AS HUGEINT)"
+    return f"CAST(({col}) * 1000 AS HUGEINT)"
 
 
 STORE_CTES = """
@@ -228,3 +228,449 @@ SELECT store_code, store_name, date_key, date, year, month, month_name, iso_year
 FROM g
 """
 )
+
+# Daily grid (shops x calendar days, zero filled) used by the period reports.
+DAILY_CTE = """
+, o_day AS (SELECT store_key, date_key, count(*) AS orders, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+i_day AS (SELECT store_key, date_key, sum(quantity) AS units FROM fact_items GROUP BY ALL),
+daily AS (
+  SELECT s.store_code, s.store_name, d.date_key, d.date, d.year, d.month, d.month_name, d.iso_year, d.iso_week,
+         d.iso_yearweek, d.week_start_date, d.day_of_week_iso, CAST(coalesce(o.orders, 0) AS BIGINT) AS orders,
+         CAST(coalesce(o.net_revenue, 0) AS DECIMAL(22,2)) AS net_revenue,
+         CAST(coalesce(i.units, 0) AS DECIMAL(22,3)) AS units
+  FROM dim_store s CROSS JOIN dim_date d
+  LEFT JOIN o_day o ON o.store_key = s.store_key AND o.date_key = d.date_key
+  LEFT JOIN i_day i ON i.store_key = s.store_key AND i.date_key = d.date_key)
+"""
+
+
+def with_daily(select: str) -> str:
+    return with_star(DAILY_CTE + select)
+
+
+def _share4(part: str, total: str) -> str:
+    return fixed(round_div(f"CAST({part} AS HUGEINT) * 10000", total), 4)
+
+
+KPI_STORE_SUMMARY_SQL = with_star(
+    f"""
+, o AS (SELECT store_key, count(*) AS orders, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+i AS (SELECT store_key, sum(quantity) AS units FROM fact_items GROUP BY ALL)
+SELECT s.store_code, s.store_name, CAST(o.orders AS BIGINT) AS orders, CAST(o.net_revenue AS DECIMAL(22,2)) AS net_revenue,
+       {fixed(round_div(cents('o.net_revenue'), 'o.orders'), 2)} AS aov, CAST(i.units AS DECIMAL(22,3)) AS units,
+       {fixed(round_div(cents('o.net_revenue') + ' * 1000', millis('i.units')), 2)} AS asp,
+       {fixed(round_div(millis('i.units'), '10 * o.orders'), 2)} AS units_per_order, current_timestamp AS refreshed_at
+FROM dim_store s LEFT JOIN o ON o.store_key = s.store_key LEFT JOIN i ON i.store_key = s.store_key
+ORDER BY s.store_code
+"""
+)
+
+REVENUE_MIX_STORE_SQL = with_star(
+    f"""
+, per AS (SELECT store_key, product_key, sum(quantity) AS units, sum(line_total) AS item_revenue FROM fact_items GROUP BY ALL),
+t AS (SELECT store_key, sum(quantity) AS tu, sum(line_total) AS tr FROM fact_items GROUP BY ALL)
+SELECT s.store_code, s.store_name, p.product_id, p.variation_id, p.sku, CAST(per.units AS DECIMAL(22,3)) AS units,
+       CAST(per.item_revenue AS DECIMAL(22,2)) AS item_revenue,
+       {fixed(round_div(cents('per.item_revenue') + ' * 10000', cents('t.tr')), 4)} AS pct_store_item_revenue,
+       {fixed(round_div(millis('per.units') + ' * 10000', millis('t.tu')), 4)} AS pct_store_units
+FROM per JOIN t ON t.store_key = per.store_key JOIN dim_product p ON p.product_key = per.product_key
+JOIN dim_store s ON s.store_key = per.store_key
+"""
+)
+
+STATUS_MIX_STORE_SQL = with_star(
+    f"""
+, per AS (SELECT store_code, status_canonical, count(*) AS orders, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+t AS (SELECT store_code, sum(orders) AS total FROM per GROUP BY ALL)
+SELECT store_code, status_canonical, CAST(orders AS BIGINT) AS orders, CAST(net_revenue AS DECIMAL(22,2)) AS net_revenue,
+       {_share4('orders', 'total')} AS pct_orders
+FROM per JOIN t USING (store_code)
+"""
+)
+
+
+def _period_sql(group: list[str], extra: str) -> str:
+    g = ", ".join(group)
+    return with_daily(
+        f"""
+, p AS (SELECT store_code, {g}{extra}, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue,
+        CAST(sum(units) AS DECIMAL(22,3)) AS units FROM daily GROUP BY store_code, {g})
+SELECT store_code, {g}{', week_start_date' if extra else ''}, orders, net_revenue, units,
+       {fixed(round_div(cents('net_revenue'), 'orders'), 2)} AS aov,
+       {fixed(round_div(cents('net_revenue') + ' * 1000', millis('units')), 2)} AS asp,
+       {fixed(round_div(millis('units'), '10 * orders'), 2)} AS units_per_order
+FROM p
+"""
+    )
+
+
+KPI_WEEKLY_STORE_SQL = _period_sql(["iso_yearweek"], ", min(week_start_date) AS week_start_date")
+KPI_MONTHLY_STORE_SQL = _period_sql(["year", "month"], "")
+
+KPI_ROLLUP_MONTH_SQL = with_star(
+    """
+SELECT CASE GROUPING(store_code, year, month) WHEN 0 THEN 'store_month' WHEN 3 THEN 'store'
+            WHEN 4 THEN 'month' ELSE 'all' END AS level,
+       store_code, year, month, CAST(count(*) AS BIGINT) AS orders, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue
+FROM (SELECT store_code, CAST(year(order_created_utc) AS INTEGER) AS year, CAST(month(order_created_utc) AS INTEGER) AS month,
+             net_revenue FROM fact_orders)
+GROUP BY GROUPING SETS ((store_code, year, month), (store_code), (year, month), ())
+"""
+)
+
+MONTHLY_ORDERS_CTE = """
+, m AS (SELECT store_code, CAST(year(order_created_utc) AS INTEGER) AS year, CAST(month(order_created_utc) AS INTEGER) AS month,
+        count(*) AS orders, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue FROM fact_orders GROUP BY ALL)
+"""
+
+STORE_RANK_BY_MONTH_SQL = with_star(
+    MONTHLY_ORDERS_CTE
+    + """
+SELECT year, month, store_code, net_revenue,
+       CAST(rank() OVER (PARTITION BY year, month ORDER BY net_revenue DESC) AS INTEGER) AS revenue_rank,
+       CAST(count(*) OVER (PARTITION BY year, month) AS BIGINT) AS store_count
+FROM m
+"""
+)
+
+YEAR_OVER_YEAR_MONTHLY_SQL = with_daily(
+    f"""
+, mm AS (SELECT store_code, year, month, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue FROM daily GROUP BY ALL)
+SELECT a.store_code, a.year, a.month, a.net_revenue, b.net_revenue AS prev_year_revenue,
+       {fixed(round_div(cents('a.net_revenue - b.net_revenue') + ' * 10000', cents('b.net_revenue')), 4)} AS yoy_growth
+FROM mm a LEFT JOIN mm b ON b.store_code = a.store_code AND b.month = a.month AND b.year = a.year - 1
+"""
+)
+
+RUNNING_REVENUE_STORE_SQL = with_daily(
+    """
+SELECT store_code, date_key, orders, net_revenue,
+       CAST(sum(orders) OVER (PARTITION BY store_code ORDER BY date_key ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cum_orders,
+       CAST(sum(net_revenue) OVER (PARTITION BY store_code ORDER BY date_key ROWS UNBOUNDED PRECEDING) AS DECIMAL(22,2))
+         AS cum_net_revenue
+FROM daily
+"""
+)
+
+SEVEN_DAY_MOVING_REVENUE_SQL = with_daily(
+    f"""
+, w AS (
+  SELECT store_code, date_key, net_revenue,
+         CAST(sum(net_revenue) OVER win AS DECIMAL(22,2)) AS rev_7d, CAST(sum(orders) OVER win AS BIGINT) AS orders_7d,
+         CAST(count(*) OVER win AS INTEGER) AS days_in_window
+  FROM daily
+  WINDOW win AS (PARTITION BY store_code ORDER BY datediff('day', DATE '1970-01-01', date) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT *, {fixed(round_div(cents('rev_7d'), 'days_in_window'), 2)} AS avg_rev_7d FROM w
+"""
+)
+
+DAY_OF_WEEK_PROFILE_SQL = with_daily(
+    f"""
+, p AS (SELECT store_code, day_of_week_iso, CAST(count(*) AS BIGINT) AS days, CAST(sum(orders) AS BIGINT) AS orders,
+        CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue FROM daily GROUP BY ALL)
+SELECT store_code, day_of_week_iso, days, orders, net_revenue,
+       {fixed(round_div('orders * 100', 'days'), 2)} AS avg_orders,
+       {fixed(round_div(cents('net_revenue'), 'days'), 2)} AS avg_net_revenue
+FROM p
+"""
+)
+
+HOUR_OF_DAY_PROFILE_SQL = with_star(
+    f"""
+, h AS (SELECT store_code, CAST(hour(order_created_utc) AS INTEGER) AS hour_utc, count(*) AS orders,
+        CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue FROM fact_orders GROUP BY ALL),
+t AS (SELECT store_code, sum(orders) AS total FROM h GROUP BY ALL)
+SELECT store_code, hour_utc, CAST(orders AS BIGINT) AS orders, net_revenue, {_share4('orders', 'total')} AS pct_orders
+FROM h JOIN t USING (store_code)
+"""
+)
+
+LOCAL_DAY_KPIS_SQL = with_star(
+    """
+SELECT o.store_code, s.timezone_iana,
+       CAST(timezone(s.timezone_iana, timezone('UTC', o.order_created_utc)) AS DATE) AS local_date,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(o.net_revenue) AS DECIMAL(22,2)) AS net_revenue
+FROM fact_orders o JOIN dim_store s USING (store_code)
+GROUP BY ALL
+"""
+)
+
+ORDER_VALUE_BANDS_SQL = with_star(
+    """
+SELECT store_code,
+       CASE WHEN net_revenue < 0 THEN 'negative' WHEN net_revenue = 0 THEN 'zero' WHEN net_revenue <= 25 THEN '0-25'
+            WHEN net_revenue <= 50 THEN '25-50' WHEN net_revenue <= 100 THEN '50-100' WHEN net_revenue <= 250 THEN '100-250'
+            WHEN net_revenue <= 500 THEN '250-500' WHEN net_revenue <= 1000 THEN '500-1000' ELSE '1000+' END AS band,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue
+FROM fact_orders GROUP BY ALL
+"""
+)
+
+REFUND_CANCEL_RATES_MONTHLY_SQL = with_star(
+    f"""
+, m AS (
+  SELECT store_code, CAST(year(order_created_utc) AS INTEGER) AS year, CAST(month(order_created_utc) AS INTEGER) AS month,
+         count(*) AS orders, count(*) FILTER (WHERE status_canonical = 'refunded') AS refunded,
+         count(*) FILTER (WHERE status_canonical = 'cancelled') AS cancelled,
+         coalesce(sum(net_revenue) FILTER (WHERE status_canonical = 'refunded'), 0) AS rr
+  FROM fact_orders GROUP BY ALL)
+SELECT store_code, year, month, CAST(orders AS BIGINT) AS orders, CAST(refunded AS BIGINT) AS refunded,
+       CAST(cancelled AS BIGINT) AS cancelled, {_share4('refunded', 'orders')} AS refund_rate,
+       {_share4('cancelled', 'orders')} AS cancel_rate, CAST(rr AS DECIMAL(22,2)) AS refunded_revenue
+FROM m
+"""
+)
+
+STORE_ACTIVITY_SPAN_SQL = with_star(
+    """
+, a AS (SELECT store_code, min(order_created_utc) AS first_order, max(order_created_utc) AS last_order,
+        count(DISTINCT date_key) AS active_days FROM fact_orders GROUP BY ALL)
+SELECT s.store_code, a.first_order, a.last_order, CAST(coalesce(a.active_days, 0) AS BIGINT) AS active_days,
+       CAST(datediff('day', CAST(a.first_order AS DATE), CAST(a.last_order AS DATE)) + 1 AS INTEGER) AS span_days,
+       CAST(datediff('day', CAST(a.first_order AS DATE), CAST(a.last_order AS DATE)) + 1 - coalesce(a.active_days, 0) AS BIGINT)
+         AS idle_days
+FROM dim_store s LEFT JOIN a USING (store_code)
+"""
+)
+
+ORDERS_WITHOUT_ITEMS_SQL = with_star(
+    f"""
+, fo AS (SELECT *, CAST(year(order_created_utc) AS INTEGER) AS year, CAST(month(order_created_utc) AS INTEGER) AS month
+         FROM fact_orders),
+bare AS (SELECT store_code, year, month, count(*) AS orders, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue
+         FROM fo WHERE NOT EXISTS (SELECT 1 FROM fact_items i WHERE i.store_key = fo.store_key AND i.order_id = fo.order_id)
+         GROUP BY ALL),
+alls AS (SELECT store_code, year, month, count(*) AS total FROM fo GROUP BY ALL)
+SELECT store_code, year, month, CAST(orders AS BIGINT) AS orders, net_revenue, {_share4('orders', 'total')} AS share_of_orders
+FROM bare JOIN alls USING (store_code, year, month)
+"""
+)
+
+ORDER_ITEM_REVENUE_GAP_SQL = with_star(
+    f"""
+, o AS (SELECT store_code, date_key, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+i AS (SELECT store_code, date_key, sum(line_total) AS item_revenue FROM fact_items GROUP BY ALL),
+b AS (SELECT coalesce(o.store_code, i.store_code) AS store_code, coalesce(o.date_key, i.date_key) AS date_key,
+             CAST(coalesce(o.net_revenue, 0) AS DECIMAL(22,2)) AS net_revenue,
+             CAST(coalesce(i.item_revenue, 0) AS DECIMAL(22,2)) AS item_revenue
+      FROM o FULL OUTER JOIN i ON o.store_code = i.store_code AND o.date_key = i.date_key)
+SELECT store_code, date_key, net_revenue, item_revenue, CAST(net_revenue - item_revenue AS DECIMAL(23,2)) AS gap,
+       {fixed(round_div(cents('net_revenue - item_revenue') + ' * 10000', cents('net_revenue')), 4)} AS gap_ratio
+FROM b
+"""
+)
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_star(
+    f"""
+, l AS (SELECT store_key, order_id, count(*) AS lines FROM fact_items GROUP BY ALL),
+b AS (SELECT o.store_code, CAST(coalesce(l.lines, 0) AS BIGINT) AS lines, count(*) AS orders,
+             CAST(sum(o.net_revenue) AS DECIMAL(22,2)) AS net_revenue
+      FROM fact_orders o LEFT JOIN l ON l.store_key = o.store_key AND l.order_id = o.order_id GROUP BY ALL),
+t AS (SELECT store_code, sum(orders) AS total FROM b GROUP BY ALL)
+SELECT store_code, lines, CAST(orders AS BIGINT) AS orders, net_revenue, {_share4('orders', 'total')} AS pct_orders
+FROM b JOIN t USING (store_code)
+"""
+)
+
+RECONCILE_KPIS_SQL = with_star(
+    """
+, f AS (SELECT store_code, CAST(count(*) AS BIGINT) AS orders_fact, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue_fact
+        FROM fact_orders GROUP BY ALL),
+o AS (SELECT store_key, count(*) AS orders, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+v AS (SELECT s.store_code, CAST(o.orders AS BIGINT) AS orders_view, CAST(o.net_revenue AS DECIMAL(22,2)) AS net_revenue_view
+      FROM dim_store s LEFT JOIN o ON o.store_key = s.store_key)
+SELECT store_code, orders_fact, net_revenue_fact, orders_view, net_revenue_view, orders_fact - orders_view AS diff_orders,
+       CAST(net_revenue_fact - net_revenue_view AS DECIMAL(23,2)) AS diff_net_revenue
+FROM f JOIN v USING (store_code) ORDER BY store_code
+"""
+)
+
+DATE_COVERAGE_SQL = with_star(
+    """
+, d AS (SELECT min(date) AS dmin, max(date) AS dmax FROM dim_date),
+f AS (SELECT min(CAST(order_created_utc AS DATE)) AS fmin, max(CAST(order_created_utc AS DATE)) AS fmax FROM fact_orders)
+SELECT CASE WHEN dmin IS NULL OR fmin IS NULL THEN NULL ELSE dmin END AS dim_min_date,
+       CASE WHEN dmin IS NULL OR fmin IS NULL THEN NULL ELSE dmax END AS dim_max_date,
+       CASE WHEN dmin IS NULL OR fmin IS NULL THEN NULL ELSE fmin END AS fact_min_date,
+       CASE WHEN dmin IS NULL OR fmin IS NULL THEN NULL ELSE fmax END AS fact_max_date,
+       CASE WHEN dmin IS NOT NULL AND fmin IS NOT NULL AND dmin <= fmin AND dmax >= fmax THEN 'OK' ELSE 'FAIL' END AS coverage_status
+FROM d CROSS JOIN f
+"""
+)
+
+HASHED_CUSTOMER_KEYS_SQL = with_orders(
+    """
+SELECT store_code, order_id, CASE WHEN customer_key IS NOT NULL THEN sha256(store_code || ':' || customer_key) END AS customer_hash
+FROM stg_orders
+"""
+)
+
+UNMAPPED_STATUS_VALUES_SQL = with_orders(
+    f"""
+SELECT store_code, status_raw, CAST(count(*) AS BIGINT) AS orders FROM stg_orders WHERE {STATUS_CASE} = 'other' GROUP BY ALL
+"""
+)
+
+CUSTOMER_ORDER_FREQUENCY_SQL = with_orders(
+    """
+, c AS (SELECT store_code, customer_key, count(*) AS orders, sum(net_revenue) AS rev FROM stg_orders
+        WHERE customer_key IS NOT NULL GROUP BY ALL)
+SELECT store_code, CAST(orders AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(rev) AS DECIMAL(22,2)) AS net_revenue
+FROM c GROUP BY ALL
+"""
+)
+
+MONTHLY_COHORT_RETENTION_SQL = with_orders(
+    f"""
+, a AS (SELECT DISTINCT store_code, customer_key, CAST(date_trunc('month', order_created_utc) AS DATE) AS m
+        FROM stg_orders WHERE customer_key IS NOT NULL),
+c AS (SELECT store_code, customer_key, min(m) AS cohort_month FROM a GROUP BY ALL),
+sz AS (SELECT store_code, cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL),
+ac AS (SELECT a.store_code, c.cohort_month,
+              CAST((year(a.m) - year(c.cohort_month)) * 12 + month(a.m) - month(c.cohort_month) AS INTEGER) AS months_since,
+              count(*) AS active_customers
+       FROM a JOIN c USING (store_code, customer_key) GROUP BY ALL)
+SELECT store_code, cohort_month, months_since, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST(active_customers AS BIGINT) AS active_customers, {_share4('active_customers', 'cohort_size')} AS retention
+FROM ac JOIN sz USING (store_code, cohort_month)
+"""
+)
+
+NEW_VS_RETURNING_MONTHLY_SQL = with_orders(
+    """
+, r AS (SELECT *, row_number() OVER (PARTITION BY store_code, customer_key ORDER BY order_created_utc, order_id) AS rn
+        FROM stg_orders)
+SELECT store_code, CAST(year(order_created_utc) AS INTEGER) AS year, CAST(month(order_created_utc) AS INTEGER) AS month,
+       CASE WHEN customer_key IS NULL THEN 'guest' WHEN rn = 1 THEN 'new' ELSE 'returning' END AS segment,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS customers
+FROM r GROUP BY ALL
+"""
+)
+
+REPEAT_PURCHASE_INTERVAL_SQL = with_orders(
+    """
+, s AS (SELECT store_code, customer_key, CAST(order_created_utc AS DATE) AS d,
+               lag(CAST(order_created_utc AS DATE)) OVER (PARTITION BY store_code, customer_key
+                                                          ORDER BY order_created_utc, order_id) AS pd
+        FROM stg_orders WHERE customer_key IS NOT NULL),
+g AS (SELECT store_code, customer_key, datediff('day', pd, d) AS gap FROM s WHERE pd IS NOT NULL),
+r AS (SELECT store_code, gap, row_number() OVER (PARTITION BY store_code ORDER BY gap) AS rn,
+             count(*) OVER (PARTITION BY store_code) AS n FROM g)
+SELECT store_code, CAST(count(*) AS BIGINT) AS gaps, CAST(count(DISTINCT customer_key) AS BIGINT) AS repeat_customers,
+       CAST(avg(gap) AS DOUBLE) AS mean_gap_days,
+       CAST((SELECT r.gap FROM r WHERE r.store_code = g.store_code AND r.rn = (r.n + 1) // 2) AS INTEGER) AS median_gap_days
+FROM g GROUP BY store_code
+"""
+)
+
+TOP_PRODUCTS_PER_STORE_SQL = with_star(
+    """
+, per AS (SELECT store_key, product_key, sum(quantity) AS units, sum(line_total) AS item_revenue FROM fact_items GROUP BY ALL),
+mix AS (SELECT s.store_code, p.product_id, p.variation_id, p.sku, CAST(per.units AS DECIMAL(22,3)) AS units,
+               CAST(per.item_revenue AS DECIMAL(22,2)) AS item_revenue
+        FROM per JOIN dim_product p USING (product_key) JOIN dim_store s ON s.store_key = per.store_key),
+r AS (SELECT *, row_number() OVER (PARTITION BY store_code ORDER BY item_revenue DESC, units DESC, product_id, variation_id, sku)
+        AS rank FROM mix)
+SELECT store_code, CAST(rank AS INTEGER) AS rank, product_id, variation_id, sku, units, item_revenue FROM r WHERE rank <= 10
+"""
+)
+
+ABC_PRODUCT_CLASSES_SQL = with_star(
+    f"""
+, per AS (SELECT store_key, product_key, sum(quantity) AS units, sum(line_total) AS item_revenue FROM fact_items GROUP BY ALL),
+mix AS (SELECT s.store_code, p.product_id, p.variation_id, p.sku, per.units, CAST(per.item_revenue AS DECIMAL(22,2)) AS item_revenue
+        FROM per JOIN dim_product p USING (product_key) JOIN dim_store s ON s.store_key = per.store_key),
+c AS (SELECT *, sum(item_revenue) OVER (PARTITION BY store_code ORDER BY item_revenue DESC, units DESC, product_id, variation_id, sku
+                                       ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(item_revenue) OVER (PARTITION BY store_code) AS total FROM mix)
+SELECT store_code, product_id, variation_id, sku, item_revenue,
+       CASE WHEN total > 0 THEN {fixed(round_div(cents('cum') + ' * 10000', cents('total')), 4)} END AS cum_share,
+       CASE WHEN NOT total > 0 THEN 'C' WHEN (cum - item_revenue) < total * 0.80 THEN 'A'
+            WHEN (cum - item_revenue) < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""
+)
+
+CO_PURCHASED_PAIRS_SQL = with_star(
+    """
+, b AS (SELECT DISTINCT store_code, order_id, product_id FROM fact_items),
+po AS (SELECT store_code, product_id, count(*) AS n FROM b GROUP BY ALL),
+so AS (SELECT store_code, count(DISTINCT order_id) AS shop_orders FROM b GROUP BY ALL),
+pr AS (SELECT x.store_code, x.product_id AS product_a, y.product_id AS product_b, count(*) AS pair_orders
+       FROM b x JOIN b y ON x.store_code = y.store_code AND x.order_id = y.order_id AND x.product_id < y.product_id
+       GROUP BY ALL HAVING count(*) >= 5)
+SELECT pr.store_code, product_a, product_b, CAST(pair_orders AS BIGINT) AS pair_orders, CAST(pa.n AS BIGINT) AS orders_a,
+       CAST(pb.n AS BIGINT) AS orders_b, CAST(pair_orders AS DOUBLE) / shop_orders AS support,
+       CAST(pair_orders AS DOUBLE) * shop_orders / (pa.n * pb.n) AS lift
+FROM pr JOIN po pa ON pa.store_code = pr.store_code AND pa.product_id = pr.product_a
+JOIN po pb ON pb.store_code = pr.store_code AND pb.product_id = pr.product_b
+JOIN so ON so.store_code = pr.store_code
+"""
+)
+
+PRODUCT_FIRST_LAST_SALE_SQL = with_star(
+    """
+SELECT p.store_code, f.product_key, p.product_id, p.variation_id, min(f.order_created_utc) AS first_sale,
+       max(f.order_created_utc) AS last_sale, CAST(count(DISTINCT f.date_key) AS BIGINT) AS active_days,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(f.quantity) AS DECIMAL(22,3)) AS units
+FROM fact_items f JOIN dim_product p USING (product_key)
+GROUP BY p.store_code, f.product_key, p.product_id, p.variation_id
+"""
+)
+
+NEW_PRODUCTS_PER_MONTH_SQL = with_star(
+    """
+, fs AS (SELECT product_key, min(order_created_utc) AS first_sale FROM fact_items GROUP BY ALL)
+SELECT f.store_code, CAST(year(fs.first_sale) AS INTEGER) AS year, CAST(month(fs.first_sale) AS INTEGER) AS month,
+       CAST(count(DISTINCT f.product_key) AS BIGINT) AS new_variants, CAST(sum(f.line_total) AS DECIMAL(22,2)) AS launch_revenue
+FROM fact_items f JOIN fs USING (product_key)
+WHERE year(f.order_created_utc) = year(fs.first_sale) AND month(f.order_created_utc) = month(fs.first_sale)
+GROUP BY ALL
+"""
+)
+
+CATALOG_LATEST_CTE = """
+catalog_latest AS (
+  SELECT store_code, product_id, variation_id, sku, product_name,
+         lower(regexp_replace(trim(category), ' +', ' ', 'g')) AS category, regular_price, updated_at, versions
+  FROM (SELECT *, row_number() OVER (PARTITION BY store_code, product_id, variation_id
+                                     ORDER BY updated_at DESC, product_name NULLS LAST, category NULLS LAST,
+                                              regular_price NULLS LAST, sku NULLS LAST) AS rn,
+               count(DISTINCT (sku, product_name, category, regular_price, updated_at))
+                 OVER (PARTITION BY store_code, product_id, variation_id) AS versions
+        FROM product_catalog)
+  WHERE rn = 1)
+"""
+
+PRODUCT_CATALOG_LATEST_SQL = (
+    "WITH "
+    + CATALOG_LATEST_CTE
+    + "SELECT store_code, product_id, variation_id, sku, product_name, category, regular_price, updated_at, "
+    + "CAST(versions AS BIGINT) AS versions FROM catalog_latest"
+)
+
+CATEGORY_REVENUE_MIX_SQL = with_star(
+    ","
+    + CATALOG_LATEST_CTE
+    + f"""
+, c AS (SELECT f.store_code, cl.category, sum(f.quantity) AS units, sum(f.line_total) AS item_revenue
+        FROM fact_items f LEFT JOIN catalog_latest cl
+          ON cl.store_code = f.store_code AND cl.product_id = f.product_id AND cl.variation_id = f.variation_id
+        GROUP BY ALL),
+t AS (SELECT store_code, sum(item_revenue) AS tr FROM c GROUP BY ALL)
+SELECT store_code, category, CAST(units AS DECIMAL(22,3)) AS units, CAST(item_revenue AS DECIMAL(22,2)) AS item_revenue,
+       {fixed(round_div(cents('item_revenue') + ' * 10000', cents('tr')), 4)} AS pct_store_item_revenue
+FROM c JOIN t USING (store_code)
+"""
+)
+
+SKU_SPELLING_VARIANTS_SQL = "WITH " + ",".join([STORE_CTES, ORDER_CTES, ITEM_CTES]) + """
+, l AS (SELECT store_code, product_id, coalesce(variation_id, 0) AS variation_id, coalesce(sku, '') AS sku,
+               lower(strip_accents(rtrim(coalesce(sku, '')))) AS k FROM stg_items),
+g AS (SELECT store_code, product_id, variation_id, k, min(sku) AS canonical, count(DISTINCT sku) AS n FROM l GROUP BY ALL)
+SELECT l.store_code, l.product_id, l.variation_id, g.canonical, l.sku AS spelling, CAST(count(*) AS BIGINT) AS lines
+FROM l JOIN g USING (store_code, product_id, variation_id, k) WHERE g.n > 1
+GROUP BY ALL
+"""
