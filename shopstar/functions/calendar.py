@@ -3,12 +3,12 @@ nothing here depends on the session time zone."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def _c(col: Column | str) -> Column:
@@ -26,7 +26,7 @@ def utc_wall_clock(col: Column | str) -> Column:
 
     Pure microsecond arithmetic, so the session time zone plays no part.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), F.lit(_EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), _epoch_ntz())
 
 
 def months_between_dates(start: Column, end: Column) -> Column:

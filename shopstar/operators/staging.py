@@ -104,15 +104,8 @@ def _flag_membership(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: st
     return df.join(marks, list(on), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def stage_orders(order_extract: DataFrame, store_codes: DataFrame) -> Staged:
-    """Order staging under the warehouse rules.
-
-    ``store_codes`` holds the ``store_code`` of every shop in the shop
-    dimension (a bounded master table).  Personal-data columns take part in
-    the version comparison but never reach the output.
-    """
-    src = normalize_codes(order_extract)
-    resolved = resolve_versions(src, ORDER_KEY)
+def judge_orders(resolved: DataFrame, store_codes: DataFrame) -> Staged:
+    """Apply the order rules to resolved versions (see ``resolve_versions``)."""
     known = _flag_membership(resolved, F.broadcast(store_codes.select("store_code").distinct()), ["store_code"], "_known")
     checks = [
         ("unknown_store", ~F.col("_known")),
@@ -124,6 +117,17 @@ def stage_orders(order_extract: DataFrame, store_codes: DataFrame) -> Staged:
     return _split(known, ORDER_KEY, ORDER_COLUMNS, checks)
 
 
+def stage_orders(order_extract: DataFrame, store_codes: DataFrame) -> Staged:
+    """Order staging under the warehouse rules.
+
+    ``store_codes`` holds the ``store_code`` of every shop in the shop
+    dimension (a bounded master table).  Personal-data columns take part in
+    the version comparison but never reach the output.
+    """
+    src = normalize_codes(order_extract)
+    return judge_orders(resolve_versions(src, ORDER_KEY), store_codes)
+
+
 def _latest_too_long(widths: Mapping[str, int]) -> Column:
     cond = F.lit(False)
     for name, width in widths.items():

@@ -674,3 +674,47 @@ SELECT l.store_code, l.product_id, l.variation_id, g.canonical, l.sku AS spellin
 FROM l JOIN g USING (store_code, product_id, variation_id, k) WHERE g.n > 1
 GROUP BY ALL
 """
+
+STREAM_STAGE_ORDERS_SQL = STAGE_ORDERS_SQL
+
+STREAM_DAILY_STORE_KPIS_SQL = with_orders(
+    """
+SELECT store_code, CAST(strftime(order_created_utc, '%Y%m%d') AS INTEGER) AS date_key, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue
+FROM stg_orders GROUP BY ALL
+"""
+)
+
+STREAM_DAILY_ORDERS_WATERMARK_SQL = """
+WITH r AS (SELECT upper(trim(store_code)) AS store_code, order_id, order_created_utc AS c, loaded_at
+           FROM order_extract WHERE order_created_utc IS NOT NULL),
+b AS (SELECT loaded_at, max(c) AS m FROM r GROUP BY ALL),
+w AS (SELECT loaded_at, max(m) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 35 DAY AS wm
+      FROM b),
+j AS (SELECT r.*, coalesce(r.c < w.wm, false) AS late FROM r JOIN w USING (loaded_at)),
+k AS (SELECT store_code, order_id, arg_min(c, struct_pack(l := loaded_at, c := c)) AS c FROM j WHERE NOT late GROUP BY ALL),
+d AS (SELECT store_code, CAST(c AS DATE) AS day, count(*) AS orders FROM k GROUP BY ALL),
+x AS (SELECT store_code, count(*) FILTER (WHERE late) AS late_dropped_rows FROM j GROUP BY ALL)
+SELECT d.store_code, d.day, CAST(d.orders AS BIGINT) AS orders, CAST(coalesce(x.late_dropped_rows, 0) AS BIGINT) AS late_dropped_rows
+FROM d LEFT JOIN x USING (store_code)
+"""
+
+INCREMENTAL_MERGE_ORDERS_SQL = with_orders(
+    """
+, per_batch AS (
+  SELECT store_code, order_id, loaded_at,
+         count(DISTINCT (src_db, order_created_utc, order_created_gmt, status_raw, net_revenue, customer_key,
+                         billing_email, billing_phone, customer_ip)) AS nd
+  FROM oe GROUP BY ALL),
+ok AS (
+  SELECT DISTINCT oe.store_code, oe.src_db, oe.loaded_at, oe.order_id, oe.order_created_utc, oe.order_created_gmt,
+         oe.status_raw, oe.net_revenue, oe.customer_key
+  FROM oe JOIN per_batch p USING (store_code, order_id, loaded_at)
+  WHERE p.nd = 1 AND oe.store_code IN (SELECT store_code FROM dim_store) AND oe.order_id >= 0
+    AND oe.order_created_utc IS NOT NULL AND oe.net_revenue IS NOT NULL
+    AND coalesce(length(oe.src_db), 0) <= 80 AND coalesce(length(oe.status_raw), 0) <= 50
+    AND coalesce(length(oe.customer_key), 0) <= 100)
+SELECT store_code, src_db, loaded_at, order_id, order_created_utc, order_created_gmt, status_raw, net_revenue, customer_key
+FROM ok QUALIFY row_number() OVER (PARTITION BY store_code, order_id ORDER BY loaded_at DESC) = 1
+"""
+)

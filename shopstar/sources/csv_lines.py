@@ -131,22 +131,21 @@ def _store_code(code_field: Column) -> Column:
     return normalize_code(F.coalesce(code_field, F.col("file_code")))
 
 
-def _split_lines(parsed: DataFrame, typed_cols: list[Column], reasons: Column) -> CsvRead:
+def _split_lines(judged: DataFrame, typed_names: list[str]) -> CsvRead:
     """Exact repeats of a line in one file count once; every repeat of a
     rejected line is listed under its own line number."""
-    judged = parsed.withColumn("reasons", reasons)
     good = judged.filter(F.size("reasons") == 0)
     accepted = (
         good.groupBy("file_name", "line")
-        .agg(F.min("line_no").alias("line_no"), F.first(F.struct(*typed_cols)).alias("_row"))
+        .agg(F.first(F.struct(*[F.col(c) for c in typed_names])).alias("_row"))
         .select("file_name", "_row.*")
     )
     rejected = judged.filter(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
     return CsvRead(accepted, rejected)
 
 
-def read_order_csv(lines: DataFrame) -> CsvRead:
-    """Typed order rows from the order export files."""
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of the order files, typed, with its reasons."""
     parsed = data_lines(clean_lines(lines).filter(F.col("kind") == "orders"))
     order_id = plain_id(field("order_id"))
     revenue_text = field("net_revenue")
@@ -172,37 +171,37 @@ def read_order_csv(lines: DataFrame) -> CsvRead:
             ("long_store_code", F.coalesce(F.length(code) > 10, F.lit(False))),
         ]
     )
-    return _split_lines(parsed, typed, reasons)
+    return parsed.select("file_name", "line_no", "line", *typed, reasons.alias("reasons"))
 
 
-def read_item_csv(lines: DataFrame, orders: DataFrame) -> CsvRead:
-    """Typed line rows from the line export files; a line needs an order
-    (same shop and order id) among the accepted rows of ``orders``."""
+def finish_orders(parsed: DataFrame) -> CsvRead:
+    return _split_lines(parsed, list(ORDER_CSV_COLUMNS))
+
+
+def read_order_csv(lines: DataFrame) -> CsvRead:
+    """Typed order rows from the order export files."""
+    return finish_orders(parse_order_lines(lines))
+
+
+def parse_item_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of the line files, typed, with the reasons that need
+    no other file (the order check comes in ``finish_items``)."""
     parsed = data_lines(clean_lines(lines).filter(F.col("kind") == "order_items"))
-    item_id = plain_id(field("order_item_id"))
-    order_id = plain_id(field("order_id"))
-    product_id = plain_id(field("product_id"))
     variation_text = field("variation_id")
-    variation = plain_id(variation_text)
-    quantity = plain_decimal(field("quantity"), 9, 3)
-    total = plain_decimal(field("line_total"), 10, 2)
-    code = _store_code(field("store_code"))
-    typed_cols = {
-        "store_code": code,
+    typed = {
+        "store_code": _store_code(field("store_code")),
         "src_db": field("src_db"),
-        "order_item_id": item_id,
-        "order_id": order_id,
-        "product_id": product_id,
-        "variation_id": variation,
+        "order_item_id": plain_id(field("order_item_id")),
+        "order_id": plain_id(field("order_id")),
+        "product_id": plain_id(field("product_id")),
+        "variation_id": plain_id(variation_text),
         "sku": field("sku"),
-        "quantity": quantity,
-        "line_total": total,
+        "quantity": plain_decimal(field("quantity"), 9, 3),
+        "line_total": plain_decimal(field("line_total"), 10, 2),
     }
-    staged = parsed.select("file_name", "line_no", "line", *[c.alias(n) for n, c in typed_cols.items()])
-    known = orders.select("store_code", "order_id").distinct().withColumn("_has_order", F.lit(True))
-    staged = staged.join(known, ["store_code", "order_id"], "left")
-    raw = parsed.select("file_name", "line_no", variation_text.alias("_variation_text"))
-    staged = staged.join(raw, ["file_name", "line_no"])
+    staged = parsed.select(
+        "file_name", "line_no", "line", *[c.alias(n) for n, c in typed.items()], variation_text.alias("_variation_text")
+    )
     reasons = _reasons(
         [
             ("bad_item_id", F.col("order_item_id").isNull()),
@@ -212,10 +211,33 @@ def read_item_csv(lines: DataFrame, orders: DataFrame) -> CsvRead:
             ("bad_quantity", F.col("quantity").isNull()),
             ("bad_line_total", F.col("line_total").isNull()),
             ("long_store_code", F.coalesce(F.length("store_code") > 10, F.lit(False))),
-            ("orphan_order", F.col("order_id").isNotNull() & F.col("_has_order").isNull()),
         ]
     )
-    return _split_lines(staged, [F.col(n) for n in typed_cols], reasons)
+    return staged.withColumn("reasons", reasons).drop("_variation_text")
+
+
+def finish_items(parsed: DataFrame, orders: DataFrame) -> CsvRead:
+    """Add the order check -- (shop, order id) among the accepted rows of
+    ``orders`` -- and split accepted from rejected lines."""
+    known = orders.select("store_code", "order_id").distinct().withColumn("_has_order", F.lit(True))
+    checked = parsed.join(known, ["store_code", "order_id"], "left")
+    orphan = F.col("order_id").isNotNull() & F.col("_has_order").isNull()
+    reasons = F.array_sort(F.when(orphan, F.array_union(F.col("reasons"), F.array(F.lit("orphan_order")))).otherwise(F.col("reasons")))
+    return _split_lines(checked.withColumn("reasons", reasons).drop("_has_order"), list(ITEM_CSV_COLUMNS))
+
+
+def read_item_csv(lines: DataFrame, orders: DataFrame) -> CsvRead:
+    """Typed line rows from the line export files; a line needs an order
+    (same shop and order id) among the accepted rows of ``orders``."""
+    return finish_items(parse_item_lines(lines), orders)
+
+
+def data_line_counts(lines: DataFrame) -> DataFrame:
+    """Non-empty lines after the header, per file."""
+    cleaned = clean_lines(lines)
+    return cleaned.filter((F.col("line_no") > 1) & (F.col("line") != "")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines")
+    )
 
 
 def csv_reject_report(lines: DataFrame) -> DataFrame:
@@ -235,9 +257,7 @@ def csv_header_drift(lines: DataFrame) -> DataFrame:
     heads = headers(cleaned).withColumn("expected", expected)
     present_expected = F.filter(F.col("header"), lambda h: F.array_contains(F.col("expected"), h))
     expected_present = F.filter(F.col("expected"), lambda e: F.array_contains(F.col("header"), e))
-    counts = cleaned.filter((F.col("line_no") > 1) & (F.col("line") != "")).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines")
-    )
+    counts = data_line_counts(lines)
     return heads.join(counts, "file_name", "left").select(
         "file_name",
         "kind",
