@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -92,19 +92,15 @@ def reconcile_kpis(fact_orders: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _row(family: str, check: str, value_df: DataFrame, column: str, expected: str) -> DataFrame:
-    observed = F.col(column).cast("string")
-    if expected == "OK":
-        passed = F.coalesce(observed == F.lit("OK"), F.lit(False))
-    else:
-        passed = F.coalesce(F.col(column).cast("decimal(38,6)") == F.lit(0), F.lit(True))
-    return value_df.select(
-        F.lit(family).alias("family"),
-        F.lit(check).alias("check_name"),
-        observed.alias("observed"),
-        F.lit(expected).alias("expected"),
-        passed.alias("passed"),
-    )
+def _flag(df: DataFrame, parent: DataFrame, key: str, flag: str, broadcast_parent: bool) -> DataFrame:
+    marks = parent.select(key).distinct().withColumn(flag, F.lit(True))
+    if broadcast_parent:
+        marks = F.broadcast(marks)
+    return df.join(marks, key, "left")
+
+
+def _orphans(flag: str) -> Column:
+    return F.sum(F.when(F.col(flag).isNull(), 1).otherwise(0)).cast("long")
 
 
 def run_checks(
@@ -116,37 +112,88 @@ def run_checks(
     summary: DataFrame,
 ) -> DataFrame:
     """The thirteen warehouse checks as one report:
-    (family, check_name, observed, expected, passed).  A NULL sanity count
-    (empty table) passes."""
-    rows: list[DataFrame] = []
-    for check, df, keys in (
-        ("dup_store_code", dim_store, ["store_code"]),
-        ("dup_date_key", dim_date, ["date_key"]),
-        ("dup_fact_orders", fact_orders, ["store_key", "order_id"]),
-        ("dup_fact_items", fact_items, ["store_key", "order_item_id"]),
-    ):
-        rows.append(_row("uniqueness", check, duplicate_count(df, keys, "v"), "v", "0"))
-    for check, child, parent, keys, small in (
-        ("orphan_fact_orders_store", fact_orders, dim_store, ["store_key"], True),
-        ("orphan_fact_orders_date", fact_orders, dim_date, ["date_key"], True),
-        ("orphan_fact_items_store", fact_items, dim_store, ["store_key"], True),
-        ("orphan_fact_items_date", fact_items, dim_date, ["date_key"], True),
-        ("orphan_fact_items_product", fact_items, dim_product, ["product_key"], False),
-    ):
-        rows.append(_row("orphans", check, orphan_count(child, parent, keys, "v", small), "v", "0"))
-    order_sanity = order_measure_sanity(fact_orders)
-    for c in ("null_net_revenue", "neg_net_revenue"):
-        rows.append(_row("sanity", c, order_sanity, c, "0"))
-    item_sanity = item_measure_sanity(fact_items)
-    for c in ("null_qty", "neg_qty", "null_line_total", "neg_line_total"):
-        rows.append(_row("sanity", c, item_sanity, c, "0"))
-    rows.append(_row("coverage", "coverage_status", date_coverage(dim_date, fact_orders), "coverage_status", "OK"))
+    (family, check_name, observed, expected, passed).
+
+    Each table is scanned once: one aggregation per fact computes its
+    duplicate count, sanity counts and orphan counts (shop and calendar keys
+    are looked up in broadcast dimensions, product keys through a shuffle
+    join).  A NULL sanity count (empty table) passes.
+    """
+    stores = dim_store.agg((F.count(F.lit(1)) - F.count_distinct("store_code")).alias("dup_store_code"))
+    dates = dim_date.agg(
+        (F.count(F.lit(1)) - F.count_distinct("date_key")).alias("dup_date_key"),
+        F.min("date").alias("_dim_min"),
+        F.max("date").alias("_dim_max"),
+    )
+    o = _flag(_flag(fact_orders, dim_store, "store_key", "_store", True), dim_date, "date_key", "_date", True)
+    order_dates = F.to_date("order_created_utc")
+    orders = o.agg(
+        (F.count(F.lit(1)) - F.count_distinct("store_key", "order_id")).alias("dup_fact_orders"),
+        _orphans("_store").alias("orphan_fact_orders_store"),
+        _orphans("_date").alias("orphan_fact_orders_date"),
+        F.sum(F.when(F.col("net_revenue").isNull(), 1).otherwise(0)).cast("long").alias("null_net_revenue"),
+        F.sum(F.when(F.col("net_revenue") < 0, 1).otherwise(0)).cast("long").alias("neg_net_revenue"),
+        F.min(order_dates).alias("_fact_min"),
+        F.max(order_dates).alias("_fact_max"),
+    )
+    i = _flag(
+        _flag(_flag(fact_items, dim_store, "store_key", "_store", True), dim_date, "date_key", "_date", True),
+        dim_product,
+        "product_key",
+        "_product",
+        False,
+    )
+    items = i.agg(
+        (F.count(F.lit(1)) - F.count_distinct("store_key", "order_item_id")).alias("dup_fact_items"),
+        _orphans("_store").alias("orphan_fact_items_store"),
+        _orphans("_date").alias("orphan_fact_items_date"),
+        _orphans("_product").alias("orphan_fact_items_product"),
+        F.sum(F.when(F.col("quantity").isNull(), 1).otherwise(0)).cast("long").alias("null_qty"),
+        F.sum(F.when(F.col("quantity") < 0, 1).otherwise(0)).cast("long").alias("neg_qty"),
+        F.sum(F.when(F.col("line_total").isNull(), 1).otherwise(0)).cast("long").alias("null_line_total"),
+        F.sum(F.when(F.col("line_total") < 0, 1).otherwise(0)).cast("long").alias("neg_line_total"),
+    )
     recon = reconcile_kpis(fact_orders, summary).agg(
         F.max(F.abs("diff_orders")).alias("diff_orders"), F.max(F.abs("diff_net_revenue")).alias("diff_net_revenue")
     )
-    rows.append(_row("reconciliation", "diff_orders", recon, "diff_orders", "0"))
-    rows.append(_row("reconciliation", "diff_net_revenue", recon, "diff_net_revenue", "0"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    both = stores.crossJoin(dates).crossJoin(F.broadcast(orders)).crossJoin(F.broadcast(items)).crossJoin(F.broadcast(recon))
+    empty = F.col("_dim_min").isNull() | F.col("_fact_min").isNull()
+    covered = (F.col("_dim_min") <= F.col("_fact_min")) & (F.col("_dim_max") >= F.col("_fact_max"))
+    both = both.withColumn("coverage_status", F.when(empty, "FAIL").when(covered, "OK").otherwise("FAIL"))
+    entries = []
+    for family, names in CHECKS:
+        for name in names:
+            observed = F.col(name).cast("string")
+            if name == "coverage_status":
+                expected, passed = "OK", F.coalesce(observed == F.lit("OK"), F.lit(False))
+            else:
+                expected, passed = "0", F.coalesce(F.col(name).cast("decimal(38,6)") == F.lit(0), F.lit(True))
+            entries.append(
+                F.struct(
+                    F.lit(family).alias("family"),
+                    F.lit(name).alias("check_name"),
+                    observed.alias("observed"),
+                    F.lit(expected).alias("expected"),
+                    passed.alias("passed"),
+                )
+            )
+    return both.select(F.explode(F.array(*entries)).alias("c")).select("c.*")
+
+
+# Check names by family, in report order.
+CHECKS = (
+    ("uniqueness", ("dup_store_code", "dup_date_key", "dup_fact_orders", "dup_fact_items")),
+    (
+        "orphans",
+        (
+            "orphan_fact_orders_store",
+            "orphan_fact_orders_date",
+            "orphan_fact_items_store",
+            "orphan_fact_items_date",
+            "orphan_fact_items_product",
+        ),
+    ),
+    ("sanity", ("null_net_revenue", "neg_net_revenue", "null_qty", "neg_qty", "null_line_total", "neg_line_total")),
+    ("coverage", ("coverage_status",)),
+    ("reconciliation", ("diff_orders", "diff_net_revenue")),
+)

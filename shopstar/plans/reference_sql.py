@@ -718,3 +718,48 @@ SELECT store_code, src_db, loaded_at, order_id, order_created_utc, order_created
 FROM ok QUALIFY row_number() OVER (PARTITION BY store_code, order_id ORDER BY loaded_at DESC) = 1
 """
 )
+
+RUN_CHECKS_SQL = with_star(
+    """
+, o AS (SELECT store_key, count(*) AS orders, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+v AS (SELECT s.store_code, o.orders, o.net_revenue FROM dim_store s LEFT JOIN o ON o.store_key = s.store_key),
+f AS (SELECT store_code, count(*) AS orders, sum(net_revenue) AS net_revenue FROM fact_orders GROUP BY ALL),
+r AS (SELECT max(abs(f.orders - v.orders)) AS diff_orders,
+             CAST(max(abs(CAST(f.net_revenue - v.net_revenue AS DECIMAL(23,2)))) AS DECIMAL(23,2)) AS diff_net_revenue
+      FROM f JOIN v USING (store_code)),
+c AS (SELECT
+  (SELECT count(*) - count(DISTINCT store_code) FROM dim_store) AS dup_store_code,
+  (SELECT count(*) - count(DISTINCT date_key) FROM dim_date) AS dup_date_key,
+  (SELECT count(*) - count(DISTINCT (store_key, order_id)) FROM fact_orders) AS dup_fact_orders,
+  (SELECT count(*) - count(DISTINCT (store_key, order_item_id)) FROM fact_items) AS dup_fact_items,
+  (SELECT count(*) FROM fact_orders x WHERE x.store_key NOT IN (SELECT store_key FROM dim_store)) AS orphan_fact_orders_store,
+  (SELECT count(*) FROM fact_orders x WHERE x.date_key NOT IN (SELECT date_key FROM dim_date)) AS orphan_fact_orders_date,
+  (SELECT count(*) FROM fact_items x WHERE x.store_key NOT IN (SELECT store_key FROM dim_store)) AS orphan_fact_items_store,
+  (SELECT count(*) FROM fact_items x WHERE x.date_key NOT IN (SELECT date_key FROM dim_date)) AS orphan_fact_items_date,
+  (SELECT count(*) FROM fact_items x WHERE x.product_key NOT IN (SELECT product_key FROM dim_product)) AS orphan_fact_items_product,
+  (SELECT sum(CASE WHEN net_revenue IS NULL THEN 1 ELSE 0 END) FROM fact_orders) AS null_net_revenue,
+  (SELECT sum(CASE WHEN net_revenue < 0 THEN 1 ELSE 0 END) FROM fact_orders) AS neg_net_revenue,
+  (SELECT sum(CASE WHEN quantity IS NULL THEN 1 ELSE 0 END) FROM fact_items) AS null_qty,
+  (SELECT sum(CASE WHEN quantity < 0 THEN 1 ELSE 0 END) FROM fact_items) AS neg_qty,
+  (SELECT sum(CASE WHEN line_total IS NULL THEN 1 ELSE 0 END) FROM fact_items) AS null_line_total,
+  (SELECT sum(CASE WHEN line_total < 0 THEN 1 ELSE 0 END) FROM fact_items) AS neg_line_total,
+  (SELECT CASE WHEN min(d.date) IS NOT NULL AND min(CAST(x.order_created_utc AS DATE)) IS NOT NULL
+                AND min(d.date) <= min(CAST(x.order_created_utc AS DATE))
+                AND max(d.date) >= max(CAST(x.order_created_utc AS DATE)) THEN 'OK' ELSE 'FAIL' END
+   FROM (SELECT min(date) AS date FROM dim_date UNION ALL SELECT max(date) FROM dim_date) d,
+        (SELECT min(order_created_utc) AS order_created_utc FROM fact_orders
+         UNION ALL SELECT max(order_created_utc) FROM fact_orders) x) AS coverage_status,
+  r.diff_orders, r.diff_net_revenue
+  FROM r),
+u AS (UNPIVOT (SELECT * REPLACE (CAST(coverage_status AS VARCHAR) AS coverage_status) FROM
+                (SELECT COLUMNS(* EXCLUDE (coverage_status))::VARCHAR, coverage_status FROM c))
+      ON COLUMNS(*) INTO NAME check_name VALUE observed)
+SELECT CASE WHEN check_name LIKE 'dup_%' THEN 'uniqueness' WHEN check_name LIKE 'orphan_%' THEN 'orphans'
+            WHEN check_name = 'coverage_status' THEN 'coverage' WHEN check_name LIKE 'diff_%' THEN 'reconciliation'
+            ELSE 'sanity' END AS family,
+       check_name, observed, CASE WHEN check_name = 'coverage_status' THEN 'OK' ELSE '0' END AS expected,
+       CASE WHEN check_name = 'coverage_status' THEN observed = 'OK' ELSE coalesce(CAST(observed AS DECIMAL(38,6)) = 0, true) END
+         AS passed
+FROM u
+"""
+)

@@ -1,8 +1,10 @@
 """The warehouse built from one folder of extract tables.
 
-``Warehouse`` is lazy: each table is a DataFrame plan that is computed only
-when a job reads it.  The product dimension is the one eager step, because
-its surrogate keys need one fixed materialization of the sorted variants.
+````Warehouse`` builds each table on first use.  Tables read by several later
+steps (the shop dimension and both staging tables) are written once to the
+shared checkpoint folder; the product dimension is also materialized,
+because its surrogate keys need one fixed computation of the sorted
+variants.  Everything else stays a lazy DataFrame plan.
 """
 
 from __future__ import annotations
@@ -13,19 +15,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstar.operators import dimensions, facts, staging
+from shopstar.session import materialize
 from shopstar.sources.extracts import Extracts
 
 
 class Warehouse:
     """Staging, dimensions and facts of one refresh."""
 
-    def __init__(self, extracts: Extracts, as_of: _dt.datetime | None = None):
+    def __init__(self, extracts: Extracts, as_of: _dt.datetime | None = None, materialize_shared: bool = False):
         self.extracts = extracts
         self.as_of = as_of
+        self.materialize_shared = materialize_shared
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Tables read by several later steps are written once to the shared
+        checkpoint folder instead of being recomputed by each reader."""
+        return materialize(df, name) if self.materialize_shared else df
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, as_of: _dt.datetime | None = None) -> "Warehouse":
-        return cls(Extracts(spark, folder), as_of)
+    def from_folder(
+        cls, spark: SparkSession, folder: str, as_of: _dt.datetime | None = None, materialize_shared: bool = False
+    ) -> "Warehouse":
+        return cls(Extracts(spark, folder), as_of, materialize_shared)
 
     @property
     def spark(self) -> SparkSession:
@@ -35,25 +46,25 @@ class Warehouse:
     def store_dimension(self) -> dimensions.StoreDimension:
         return dimensions.upsert_dim_store(self.extracts.store_feed)
 
-    @property
+    @cached_property
     def dim_store(self) -> DataFrame:
-        return self.store_dimension.dim_store
+        return self._shared(self.store_dimension.dim_store, "dim_store")
 
     @cached_property
     def staged_orders(self) -> staging.Staged:
         return staging.stage_orders(self.extracts.order_extract, self.dim_store.select("store_code"))
 
-    @property
+    @cached_property
     def stg_orders(self) -> DataFrame:
-        return self.staged_orders.accepted
+        return self._shared(self.staged_orders.accepted, "stg_orders")
 
     @cached_property
     def staged_items(self) -> staging.Staged:
         return staging.stage_order_items(self.extracts.item_extract, self.stg_orders)
 
-    @property
+    @cached_property
     def stg_order_items(self) -> DataFrame:
-        return self.staged_items.accepted
+        return self._shared(self.staged_items.accepted, "stg_order_items")
 
     @cached_property
     def dim_date(self) -> DataFrame:

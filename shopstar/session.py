@@ -31,14 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and return
+    it read back, which cuts its lineage.
 
     Used where later steps must see one fixed computation of the rows (for
-    example sampled range bounds followed by per-partition numbering).
+    example sampled range bounds followed by per-partition numbering) and
+    where several consumers share one intermediate table.  Unlike an RDD
+    checkpoint, the rows are computed once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
