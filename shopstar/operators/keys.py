@@ -62,8 +62,10 @@ def running_sum(
     ``order_by`` order (rows up to and including the current one).
 
     A group may span many partitions: each partition sums its own rows, and
-    the totals of the earlier partitions of the same group come from a small
-    per-(partition, group) table.
+    the totals of the earlier partitions of the same group come from a
+    per-(partition, group) table that is broadcast.  That table has at most
+    partitions + groups rows (the data is sorted by group), so ``group``
+    should be a low-cardinality key such as the shop.
     """
     ordered = _sorted_with_position(df, [*[F.col(g) for g in group], *order_by])
     local = Window.partitionBy("_part", *group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
@@ -71,7 +73,11 @@ def running_sum(
     part_totals = ordered.groupBy("_part", *group).agg(F.sum(value).alias("_ptotal"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.withColumn("_before", F.sum("_ptotal").over(before)).drop("_ptotal")
-    joined = with_local.join(F.broadcast(offsets), ["_part", *group])
+    offsets = offsets.select(F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{g}") for g in group], "_before")
+    cond = F.col("_part") == F.col("_o_part")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = with_local.join(F.broadcast(offsets), cond).drop("_o_part", *[f"_o_{g}" for g in group])
     return joined.withColumn(
         name, F.when(F.col("_before").isNull(), F.col("_local")).otherwise(F.col("_before") + F.col("_local"))
     ).drop("_rid", "_part", "_pos", "_local", "_before")
