@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.numeric import ratio, share
@@ -109,12 +109,23 @@ def kpi_daily_store(dim_store: DataFrame, dim_date: DataFrame, fact_orders: Data
     )
 
 
-def share_of_total(df: DataFrame, measures: dict[str, str], within: Sequence[str], scale: int = 4) -> DataFrame:
+def share_of_total(
+    df: DataFrame, measures: dict[str, str], within: Sequence[str], scale: int = 4, bounded_groups: bool = False
+) -> DataFrame:
     """Add ``out = measure / group total`` for each ``measure -> out``.
 
-    Group totals are one row per group (per shop here), a bounded table that
-    is broadcast back; a window per group would put a whole shop in one task.
+    With ``bounded_groups`` the rows of a group are few by construction (a
+    shop's statuses, hours or basket sizes), so the totals come from a window
+    over the aggregated rows and the input is computed once.  Otherwise (a
+    shop's products, which grow with the data) the totals are one row per
+    group, broadcast back; a window would put a whole shop in one task.
     """
+    if bounded_groups:
+        group = Window.partitionBy(*within)
+        out = df
+        for m, name in measures.items():
+            out = out.withColumn(name, share(F.col(m), F.sum(m).over(group), scale))
+        return out
     totals = df.groupBy(*within).agg(*[F.sum(m).alias(f"_total_{m}") for m in measures])
     out = df.join(F.broadcast(totals), list(within))
     for m, name in measures.items():

@@ -174,7 +174,7 @@ def category_revenue_mix(fact_items: DataFrame, catalog_latest: DataFrame) -> Da
     per_cat = joined.groupBy("store_code", "category").agg(
         F.sum("units").cast("decimal(22,3)").alias("units"), F.sum("item_revenue").cast("decimal(22,2)").alias("item_revenue")
     )
-    return share_of_total(per_cat, {"item_revenue": "pct_store_item_revenue"}, ["store_code"]).select(
+    return share_of_total(per_cat, {"item_revenue": "pct_store_item_revenue"}, ["store_code"], bounded_groups=True).select(
         "store_code", "category", "units", "item_revenue", "pct_store_item_revenue"
     )
 

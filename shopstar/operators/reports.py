@@ -48,7 +48,7 @@ def status_mix_store(fact_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue")
     )
     with_dec = per_status.withColumn("_orders_dec", _count_dec("orders"))
-    return share_of_total(with_dec, {"_orders_dec": "pct_orders"}, ["store_code"]).select(
+    return share_of_total(with_dec, {"_orders_dec": "pct_orders"}, ["store_code"], bounded_groups=True).select(
         "store_code", "status_canonical", "orders", "net_revenue", "pct_orders"
     )
 
@@ -165,7 +165,9 @@ def hour_of_day_profile(fact_orders: DataFrame) -> DataFrame:
     per_hour = fact_orders.groupBy("store_code", F.hour("order_created_utc").cast("int").alias("hour_utc")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue")
     )
-    return share_of_total(per_hour.withColumn("_o", _count_dec("orders")), {"_o": "pct_orders"}, ["store_code"]).select(
+    return share_of_total(
+        per_hour.withColumn("_o", _count_dec("orders")), {"_o": "pct_orders"}, ["store_code"], bounded_groups=True
+    ).select(
         "store_code", "hour_utc", "orders", "net_revenue", "pct_orders"
     )
 
@@ -282,7 +284,9 @@ def basket_size_distribution(fact_orders: DataFrame, fact_items: DataFrame) -> D
     per_size = orders.groupBy("store_code", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue")
     )
-    return share_of_total(per_size.withColumn("_o", _count_dec("orders")), {"_o": "pct_orders"}, ["store_code"]).select(
+    return share_of_total(
+        per_size.withColumn("_o", _count_dec("orders")), {"_o": "pct_orders"}, ["store_code"], bounded_groups=True
+    ).select(
         "store_code", "lines", "orders", "net_revenue", "pct_orders"
     )
 
