@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstar.operators import dimensions, facts, staging
 from shopstar.session import materialize
+from shopstar.sources import sinks
 from shopstar.sources.extracts import Extracts
 
 
@@ -86,3 +87,47 @@ class Warehouse:
         return staging.reject_summary(self.staged_orders.rejected, "order_extract").unionByName(
             staging.reject_summary(self.staged_items.rejected, "item_extract")
         )
+
+
+class PublishedWarehouse(Warehouse):
+    """The star of the newest published refresh under ``root``.
+
+    Reports built on it read the written tables -- facts partitioned by shop
+    and sorted by date key, so shop and date filters prune files and row
+    groups -- instead of staging the extracts again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(Extracts(spark, root))
+        self.root = root
+
+    def _table(self, name: str) -> DataFrame:
+        return sinks.read_published(self.spark, self.root, name)
+
+    @cached_property
+    def dim_store(self) -> DataFrame:
+        return self._table("dim_store")
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return self._table("stg_orders")
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        return self._table("stg_order_items")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._table("dim_date")
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self._table("fact_orders")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self._table("dim_product")
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self._table("fact_order_items")

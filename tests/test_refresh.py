@@ -65,3 +65,17 @@ def test_publish_refuses_row_level_frames(spark, golden, tmp_dir):
         sinks.publish_aggregate(rows, f"{tmp_dir}/bad")
     with pytest.raises(Exception):
         spark.read.parquet(f"{tmp_dir}/bad").count()
+
+
+def test_reports_over_published_star_equal_lazy_ones(spark, golden, tmp_dir):
+    from shopstar.operators import metrics
+    from shopstar.plans.warehouse import PublishedWarehouse, Warehouse
+
+    root = f"{tmp_dir}/wh"
+    refresh.refresh_warehouse(spark, golden, root)
+    pub, lazy = PublishedWarehouse(spark, root), Warehouse.from_folder(spark, golden)
+
+    def mix(w):
+        return sorted(map(tuple, metrics.revenue_mix_store(w.dim_store, w.dim_product, w.fact_order_items).collect()))
+
+    assert mix(pub) == mix(lazy)
