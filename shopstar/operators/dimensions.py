@@ -27,9 +27,11 @@ def conform_store_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     Codes are trimmed and upper-cased; exact repeats count once; a batch that
     lists a code twice with different values loses both rows; over-long
     values are rejected.  The feed is a bounded master table, so a window per
-    (batch, code) is cheap.
+    (batch, code) is cheap; the whole feed is processed in one partition.
     """
-    normalized = feed.withColumn("store_code", normalize_code("store_code")).dropDuplicates()
+    # One shuffle into a single partition: every later window and aggregate
+    # over the (bounded) shop feed then runs without another exchange.
+    normalized = feed.repartition(1).withColumn("store_code", normalize_code("store_code")).dropDuplicates()
     per_batch_code = Window.partitionBy("batch_at", "store_code")
     counted = normalized.withColumn("_versions", F.count(F.lit(1)).over(per_batch_code))
     checks = [F.when(F.col("_versions") > 1, F.lit("duplicate_in_batch"))]
