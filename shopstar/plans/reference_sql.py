@@ -763,3 +763,77 @@ SELECT CASE WHEN check_name LIKE 'dup_%' THEN 'uniqueness' WHEN check_name LIKE
 FROM u
 """
 )
+
+STORE_CODE_VARIANTS_SQL = (
+    "WITH "
+    + STORE_CTES
+    + """
+, o AS (SELECT store_code AS raw_code, count(*) AS n FROM order_extract GROUP BY ALL),
+i AS (SELECT store_code AS raw_code, count(*) AS n FROM item_extract GROUP BY ALL),
+r AS (SELECT coalesce(o.raw_code, i.raw_code) AS raw_code, o.n AS order_rows, i.n AS item_rows
+      FROM o FULL OUTER JOIN i ON o.raw_code = i.raw_code)
+SELECT raw_code, upper(trim(raw_code)) AS normalized,
+       upper(trim(raw_code)) IN (SELECT store_code FROM dim_store) AS known,
+       CAST(coalesce(order_rows, 0) AS BIGINT) AS order_rows, CAST(coalesce(item_rows, 0) AS BIGINT) AS item_rows
+FROM r
+"""
+)
+
+EXTRACT_MEASURE_SANITY_SQL = """
+WITH o AS (
+  SELECT upper(trim(store_code)) AS store_code,
+         count(*) FILTER (WHERE net_revenue IS NULL) AS null_net_revenue,
+         count(*) FILTER (WHERE net_revenue < 0) AS neg_net_revenue,
+         count(*) FILTER (WHERE net_revenue = 0) AS zero_net_revenue
+  FROM order_extract GROUP BY ALL),
+i AS (
+  SELECT upper(trim(store_code)) AS store_code,
+         count(*) FILTER (WHERE quantity IS NULL) AS null_qty, count(*) FILTER (WHERE quantity < 0) AS neg_qty,
+         count(*) FILTER (WHERE quantity = 0) AS zero_qty, count(*) FILTER (WHERE quantity <> floor(quantity)) AS fractional_qty,
+         count(*) FILTER (WHERE line_total IS NULL) AS null_line_total, count(*) FILTER (WHERE line_total < 0) AS neg_line_total
+  FROM item_extract GROUP BY ALL)
+SELECT coalesce(o.store_code, i.store_code) AS store_code,
+       CAST(coalesce(null_net_revenue, 0) AS BIGINT) AS null_net_revenue, CAST(coalesce(neg_net_revenue, 0) AS BIGINT) AS neg_net_revenue,
+       CAST(coalesce(zero_net_revenue, 0) AS BIGINT) AS zero_net_revenue, CAST(coalesce(null_qty, 0) AS BIGINT) AS null_qty,
+       CAST(coalesce(neg_qty, 0) AS BIGINT) AS neg_qty, CAST(coalesce(zero_qty, 0) AS BIGINT) AS zero_qty,
+       CAST(coalesce(fractional_qty, 0) AS BIGINT) AS fractional_qty, CAST(coalesce(null_line_total, 0) AS BIGINT) AS null_line_total,
+       CAST(coalesce(neg_line_total, 0) AS BIGINT) AS neg_line_total
+FROM o FULL OUTER JOIN i ON o.store_code = i.store_code
+"""
+
+EXTRACT_ORPHAN_ITEMS_SQL = """
+WITH o AS (SELECT DISTINCT upper(trim(store_code)) AS store_code, order_id FROM order_extract),
+l AS (SELECT DISTINCT upper(trim(store_code)) AS store_code, order_item_id, order_id FROM item_extract),
+f AS (SELECT l.*, o.order_id IS NULL AS orphan FROM l LEFT JOIN o ON o.store_code = l.store_code AND o.order_id = l.order_id)
+SELECT store_code, CAST(count(DISTINCT order_item_id) AS BIGINT) AS lines,
+       CAST(count(DISTINCT order_item_id) FILTER (WHERE orphan) AS BIGINT) AS orphan_lines,
+       CAST(count(DISTINCT order_id) FILTER (WHERE orphan) AS BIGINT) AS orphan_orders
+FROM f GROUP BY ALL
+"""
+
+LOAD_BATCH_SUMMARY_SQL = """
+WITH r AS (SELECT upper(trim(store_code)) AS store_code, loaded_at, order_id, order_created_utc FROM order_extract),
+b AS (SELECT loaded_at, store_code, order_id, count(*) AS n, min(order_created_utc) AS created FROM r GROUP BY ALL),
+f AS (SELECT store_code, order_id, min(loaded_at) AS first_load FROM r GROUP BY ALL),
+j AS (SELECT b.*, b.loaded_at = f.first_load AS is_new,
+             CAST(date_trunc('month', timezone('UTC', b.loaded_at)) AS DATE) - INTERVAL 1 MONTH AS cutoff
+      FROM b JOIN f USING (store_code, order_id))
+SELECT loaded_at, store_code, CAST(sum(n) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_orders,
+       CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_orders,
+       CAST(count(*) FILTER (WHERE NOT is_new) AS BIGINT) AS resent_orders,
+       CAST(count(*) FILTER (WHERE is_new AND CAST(created AS DATE) < cutoff) AS BIGINT) AS late_orders
+FROM j GROUP BY ALL
+"""
+
+ORDER_LOAD_LAG_SQL = """
+WITH r AS (SELECT upper(trim(store_code)) AS store_code, loaded_at, order_id, order_created_utc FROM order_extract),
+p AS (SELECT store_code, order_id, loaded_at, min(order_created_utc) AS created FROM r GROUP BY ALL),
+m AS (SELECT store_code, order_id, min(loaded_at) AS first_load FROM p GROUP BY ALL),
+f AS (SELECT m.store_code, m.order_id, m.first_load, p.created FROM m
+      JOIN p ON p.store_code = m.store_code AND p.order_id = m.order_id AND p.loaded_at = m.first_load)
+SELECT store_code,
+       CAST((year(timezone('UTC', first_load)) - year(created)) * 12 + month(timezone('UTC', first_load)) - month(created) AS INTEGER)
+         AS lag_months,
+       CAST(count(*) AS BIGINT) AS orders
+FROM f WHERE created IS NOT NULL GROUP BY ALL
+"""

@@ -38,6 +38,11 @@ CASES = {
     "reconcile_kpis": (checks.reconcile_kpis, sql.RECONCILE_KPIS_SQL),
     "date_coverage": (checks.date_coverage, sql.DATE_COVERAGE_SQL),
     "unmapped_status_values": (profiling.unmapped_status_values, sql.UNMAPPED_STATUS_VALUES_SQL),
+    "store_code_variants": (profiling.store_code_variants, sql.STORE_CODE_VARIANTS_SQL),
+    "extract_measure_sanity": (profiling.extract_measure_sanity, sql.EXTRACT_MEASURE_SANITY_SQL),
+    "extract_orphan_items": (profiling.extract_orphan_items, sql.EXTRACT_ORPHAN_ITEMS_SQL),
+    "load_batch_summary": (profiling.load_batch_summary, sql.LOAD_BATCH_SUMMARY_SQL),
+    "order_load_lag": (profiling.order_load_lag, sql.ORDER_LOAD_LAG_SQL),
     "sku_spelling_variants": (profiling.sku_spelling_variants, sql.SKU_SPELLING_VARIANTS_SQL),
     "customer_order_frequency": (customers.customer_order_frequency, sql.CUSTOMER_ORDER_FREQUENCY_SQL),
     "monthly_cohort_retention": (customers.monthly_cohort_retention, sql.MONTHLY_COHORT_RETENTION_SQL),
@@ -61,6 +66,8 @@ ODD_CASES = (
     "kpi_daily_store",
     "revenue_mix_store",
     "run_checks",
+    "order_load_lag",
+    "load_batch_summary",
 )
 
 
