@@ -837,3 +837,39 @@ SELECT store_code,
        CAST(count(*) AS BIGINT) AS orders
 FROM f WHERE created IS NOT NULL GROUP BY ALL
 """
+
+
+def _duplicate_keys_sql(table: str, key: str, columns: str) -> str:
+    qualified = ", ".join(f"e.{c.strip()}" for c in columns.split(","))
+    return f"""
+SELECT '{table}' AS source_table, k.store_code, CAST(r.row_count AS BIGINT) AS row_count, CAST(k.key_count AS BIGINT) AS key_count,
+       CAST(r.row_count - k.key_count AS BIGINT) AS surplus_rows, CAST(r.row_count - r.distinct_rows AS BIGINT) AS exact_repeats,
+       CAST(k.versioned_keys AS BIGINT) AS versioned_keys, CAST(k.conflicting_keys AS BIGINT) AS conflicting_keys
+FROM (SELECT store_code, count(*) AS row_count, count(DISTINCT ({columns})) AS distinct_rows
+      FROM (SELECT upper(trim(store_code)) AS store_code, * EXCLUDE (store_code) FROM {table}) GROUP BY ALL) r
+JOIN (SELECT store_code, count(*) AS key_count, count(*) FILTER (WHERE loads > 1) AS versioned_keys,
+             count(*) FILTER (WHERE latest_versions > 1) AS conflicting_keys
+      FROM (SELECT e.store_code, e.{key}, count(DISTINCT e.loaded_at) AS loads,
+                   count(DISTINCT ({qualified})) FILTER (WHERE e.loaded_at = m.ml) AS latest_versions
+            FROM (SELECT upper(trim(store_code)) AS store_code, * EXCLUDE (store_code) FROM {table}) e
+            JOIN (SELECT upper(trim(store_code)) AS store_code, {key}, max(loaded_at) AS ml FROM {table} GROUP BY ALL) m
+              ON m.store_code = e.store_code AND m.{key} = e.{key}
+            GROUP BY ALL) GROUP BY ALL) k
+  ON k.store_code = r.store_code
+"""
+
+
+EXTRACT_DUPLICATE_KEYS_SQL = (
+    _duplicate_keys_sql(
+        "order_extract",
+        "order_id",
+        "src_db, loaded_at, order_id, order_created_utc, order_created_gmt, status_raw, net_revenue, customer_key, "
+        "billing_email, billing_phone, customer_ip",
+    )
+    + "UNION ALL"
+    + _duplicate_keys_sql(
+        "item_extract",
+        "order_item_id",
+        "src_db, loaded_at, order_item_id, order_id, product_id, variation_id, sku, item_name, quantity, line_total",
+    )
+)

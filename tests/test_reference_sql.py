@@ -43,6 +43,7 @@ CASES = {
     "extract_orphan_items": (profiling.extract_orphan_items, sql.EXTRACT_ORPHAN_ITEMS_SQL),
     "load_batch_summary": (profiling.load_batch_summary, sql.LOAD_BATCH_SUMMARY_SQL),
     "order_load_lag": (profiling.order_load_lag, sql.ORDER_LOAD_LAG_SQL),
+    "extract_duplicate_keys": (profiling.extract_duplicate_keys, sql.EXTRACT_DUPLICATE_KEYS_SQL),
     "sku_spelling_variants": (profiling.sku_spelling_variants, sql.SKU_SPELLING_VARIANTS_SQL),
     "customer_order_frequency": (customers.customer_order_frequency, sql.CUSTOMER_ORDER_FREQUENCY_SQL),
     "monthly_cohort_retention": (customers.monthly_cohort_retention, sql.MONTHLY_COHORT_RETENTION_SQL),
