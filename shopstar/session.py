@@ -1,34 +1,23 @@
-"""Session-level helpers: reliable checkpoints and size-checked broadcasts."""
+"""Session-level helpers: intermediate tables in the session's shared folder."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+_made: list[str] = []
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session.
+    """The folder for intermediate tables, which all executors must share.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local session
-    (tests, a laptop) without that setting gets a fresh folder of its own; a
-    cluster session without it is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``); where
+    that is unset, a folder below ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopstar-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -41,17 +30,21 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     checkpoint, the rows are computed once.
     """
     path = scratch_path(df.sparkSession, name)
+    _made.append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/shopstar-{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/shopstar-{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``max_rows`` leave the
-    join to a shuffle (AQE may still pick a broadcast from runtime sizes)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written, once no
+    result that reads them is needed any more; returns how many there were."""
+    jvm, count = spark.sparkContext._jvm, len(_made)
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count
