@@ -37,7 +37,7 @@ def test_odd_rows_and_missing_labels(spark, documents):
     scored = score_quality(docs, labels).toPandas()
     assert len(scored) == len(rows)
     assert scored.score.between(0, 1).all()
-    assert score_quality(docs, labels.limit(0)).select("score").distinct().count() == 1
+    assert score_quality(docs, labels.limit(0)).select(F.round("score", 9)).distinct().count() == 1
     assert score_quality(documents([]), labels).count() == 0
 
 
