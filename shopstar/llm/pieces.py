@@ -214,12 +214,13 @@ def decode_tokens(tokens: DataFrame, model_file: str, ids_col: str = "token_ids"
     """Add ``text`` to ``tokens``: what ``ids_col`` stands for; null gives an empty text."""
     model = tokens.sparkSession.sparkContext.broadcast(PieceModel(model_file))
     rows = tokens.drop("text")
-    at = rows.columns.index(ids_col)
+    names = [*rows.columns, "text"]
+    at = names.index(ids_col)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _small(batches):
             texts = [model.value.decode(ids or []) for ids in part.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*rows.columns, "text"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
     return rows.mapInArrow(decode, rows.withColumn("text", F.lit("")).schema)
 

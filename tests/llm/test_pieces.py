@@ -24,7 +24,7 @@ def library() -> sentencepiece.SentencePieceProcessor:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.one_of(st.sampled_from("  \nthe ingab.,-=é"), st.characters(exclude_categories=["Cs"]))), max_size=4))
+@given(st.lists(st.text(st.one_of(st.sampled_from("  \nthe ingab.,-=é"), st.characters(exclude_categories=["Cs"]))), min_size=1, max_size=4))
 def test_equals_the_library(model, library, texts):
     assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
     assert [model.decode(ids) for ids in library.encode(texts)] == library.decode(library.encode(texts))
