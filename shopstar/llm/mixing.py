@@ -11,7 +11,7 @@ down to half.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.columns import word_count
@@ -50,6 +50,62 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return levels.withColumn("target", target.cast("double")).select("source", "source_size", "target")
 
 
+def _drawn(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Add ``mix``: a document's ``id``, ``source``, ``size`` and its random number between 0 and 1."""
+    text = F.col(text_col).cast("string")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), text), 11) + 0.5) / float(1 << 53)
+    parts = {"id": F.col(id_col), "source": F.col(source_col).cast("string"), "size": word_count(text), "uniform": uniform}
+    return docs.withColumn("mix", F.struct(*(value.alias(name) for name, value in parts.items())))
+
+
+def _rank() -> Column:
+    """Random odds over inclusion odds of a document next to its source's plan."""
+    preference = F.greatest(F.lit(0.5), F.least(F.lit(2.0), F.col("size") / F.greatest("mean_size", F.lit(1.0))))
+    inclusion_odds = F.greatest("ratio", F.lit(1e-9)) / (1 - F.col("ratio")) * preference
+    return F.col("uniform") / (1 - F.col("uniform")) / inclusion_odds
+
+
+def plan_mix(sized: DataFrame, weights: tuple[float, ...], share: float, max_copies: float) -> DataFrame:
+    """One row per source of ``sized`` (``id``, ``source``, ``size``,
+    ``uniform``): its ``target``, the ``copies`` that every document gets, and
+    ``last_rank``, up to which documents get one more."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
+    # One row per source: a catalogue that people weigh by hand, not data that grows with the documents.
+    targets = source_targets(totals.select("source", "source_size"), weights, share, max_copies)
+    times = F.col("target") / F.greatest("source_size", F.lit(1))
+    plan = targets.join(totals.select(F.col("source").alias("named"), "mean_size"), F.col("source").eqNullSafe(F.col("named")))
+    plan = plan.withColumn("copies", F.floor(times)).withColumn("ratio", times - F.col("copies"))
+    plan = materialize(plan.withColumnRenamed("source", "planned").drop("named"), "mix-plan")
+
+    # rank / (1 + rank) lies between 0 and 1 and keeps the order.
+    place = F.col("rank") / (1 + F.col("rank"))
+    ranked = (
+        sized.join(plan, F.col("source").eqNullSafe(F.col("planned")))
+        .withColumn("rank", _rank())
+        .withColumn("bin", F.least(F.floor(place * BINS), F.lit(BINS - 1)).cast("int"))
+        .select("source", "id", "size", "rank", "bin", (F.col("ratio") * F.col("source_size")).alias("rest"))
+    )
+    # The bin in which each source's rest runs out.
+    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.max("rest").alias("rest"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
+    last_bins = (
+        bins.withColumn("before", upto - F.col("words"))
+        .filter(F.col("before") + F.col("words") > F.col("rest"))
+        .groupBy(F.col("source").alias("ending"))
+        .agg(F.min(F.struct("bin", "before")).alias("last"))
+    )
+    inside = ranked.join(last_bins, F.col("source").eqNullSafe(F.col("ending")) & (F.col("bin") == F.col("last.bin")))
+    # There, take the documents whose middle still lies in the rest.
+    so_far = Window.partitionBy("source").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("last.before") + F.sum("size").over(so_far) - F.col("size") / 2
+    fits = F.when(middle <= F.col("rest"), F.col("rank"))
+    # Where none of them fits, everything up to the bin's begin is taken.
+    begin = F.max(F.col("last.bin") / BINS / (1 - F.col("last.bin") / BINS))
+    cuts = inside.withColumn("fits", fits).groupBy("source").agg(F.coalesce(F.max("fits"), begin - 1e-12).alias("last_rank"))
+    joined = plan.join(cuts, F.col("source").eqNullSafe(F.col("planned")), "left").drop("source")
+    return joined.withColumn("last_rank", F.coalesce("last_rank", F.lit(float("inf"))))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -64,73 +120,38 @@ def mix_sources(
 
     Returns the id, ``source``, ``size`` (words of the text), ``source_size``,
     ``target`` and ``taken``; ``taken`` is a whole number of copies times
-    ``size``.  Each source ends within one document of its target.
+    ``size``.  Each source ends within about one document of its target.
 
-    The draw depends on ``seed``, the id and the text only, so reruns agree.
-    A null source is a source of its own.  Null and empty texts have size 0
-    and nothing taken.  Repeated rows are drawn one by one.  An empty table
-    gives no rows.
+    The draw depends on ``seed``, the id and the text only, so reruns agree
+    and repeated rows are drawn alike.  A null source is a source of its own.
+    Null and empty texts have size 0 and nothing taken.  An empty table gives
+    no rows.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id"), F.col("text")), 11) + 0.5) / float(1 << 53)
-    sized = materialize(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).cast("string").alias("source"),
-            F.col(text_col).cast("string").alias("text"),
-        ).select("id", "source", word_count(F.col("text")).alias("size"), uniform.alias("uniform")),
-        "word-counts",
-    )
-    # One row per source: a catalogue that people weigh by hand, not data that grows with the documents.
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
-    targets = source_targets(totals.select("source", "source_size"), weights, share, max_copies)
-    plan = targets.join(
-        totals.select(F.col("source").alias("named"), "mean_size"), F.col("source").eqNullSafe(F.col("named"))
-    ).select(
-        F.col("source").alias("planned"),
-        "source_size",
-        "mean_size",
-        "target",
-        F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).alias("copies"),
-    )
-    ratio = F.col("target") / F.greatest("source_size", F.lit(1)) - F.col("copies")
-    preference = F.greatest(F.lit(0.5), F.least(F.lit(2.0), F.col("size") / F.greatest("mean_size", F.lit(1.0))))
-    inclusion_odds = F.greatest(ratio, F.lit(1e-9)) / (1 - ratio) * preference
-    rank = F.col("uniform") / (1 - F.col("uniform")) / inclusion_odds
-    ranked = (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("planned")))
-        .withColumn("rank", rank)
-        # rank / (1 + rank) lies between 0 and 1 and keeps the order.
-        .withColumn("bin", F.least(F.floor(F.col("rank") / (1 + F.col("rank")) * BINS), F.lit(BINS - 1)).cast("int"))
-        .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-        .drop("planned", "mean_size", "uniform")
+    sized = materialize(_drawn(docs, seed, id_col, text_col, source_col).select("mix.*"), "word-counts")
+    plan = plan_mix(sized, weights, share, max_copies)
+    copies = F.col("copies") + (_rank() <= F.col("last_rank")).cast("int")
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("planned"))).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", (copies * F.col("size")).cast("long").alias("taken")
     )
 
-    # The bin in which each source's rest runs out; at most one row per source.
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.max("rest").alias("rest"))
-    upto = Window.partitionBy("source").orderBy("bin")
-    last_bins = (
-        bins.withColumn("before", F.sum("words").over(upto) - F.col("words"))
-        .filter(F.col("before") + F.col("words") > F.col("rest"))
-        .groupBy("source")
-        .agg(F.min_by(F.struct("bin", "before"), "bin").alias("last"))
-        .select(F.col("source").alias("ending"), "last.*")
-        .withColumnRenamed("bin", "last_bin")
-    )
-    placed = ranked.join(last_bins, F.col("source").eqNullSafe(F.col("ending")), "left").drop("ending")
-    taken_whole = F.col("last_bin").isNull() | (F.col("bin") < F.col("last_bin"))
-    outside = placed.filter(~F.col("bin").eqNullSafe(F.col("last_bin"))).withColumn("drawn", taken_whole.cast("int"))
-    # Within the last bin, take the documents whose middle still lies in the rest.
-    by_rank = Window.partitionBy("source").orderBy("rank", "id", "size")
-    reached = F.col("before") + F.sum("size").over(by_rank.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    inside = placed.filter(F.col("bin") == F.col("last_bin")).withColumn("drawn", (reached <= F.col("rest")).cast("int"))
-    return outside.unionByName(inside).select(
-        F.col("id").alias(id_col),
-        "source",
-        "size",
-        "source_size",
-        "target",
-        ((F.col("copies") + F.col("drawn")) * F.col("size")).cast("long").alias("taken"),
-    )
+
+def repeat_by_mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (5.0, 2.0, 1.0),
+    share: float = 1.5,
+    max_copies: float = 2.0,
+    seed: int = 17,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources`
+    takes it.  Texts are read where they lie and aren't shuffled."""
+    drawn = _drawn(docs.select(F.struct("*").alias("row"), "*"), seed, id_col, text_col, source_col).select("row", "mix.*")
+    plan = plan_mix(materialize(drawn.drop("row"), "word-counts"), weights, share, max_copies)
+    copies = F.col("copies") + (_rank() <= F.col("last_rank")).cast("int")
+    planned = drawn.join(plan, F.col("source").eqNullSafe(F.col("planned"))).withColumn("times", copies.cast("int"))
+    return planned.filter("times > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

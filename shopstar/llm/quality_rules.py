@@ -115,12 +115,14 @@ def judge_quality(
     threshold: float = THRESHOLD,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_rows: bool = False,
 ) -> DataFrame:
     """Judge every row of ``docs``; ``trusted`` lists ids of good documents.
 
     Returns the id, the counts of :func:`count_rules`, ``base_failed`` (fewer
     than 50 words, or over half of them in repeated windows), ``score`` (mean
-    log-likelihood ratio; 0 for texts under four bytes) and ``kept``.
+    log-likelihood ratio; 0 for texts under four bytes) and ``kept``; on request
+    also ``row``, the judged row itself.
 
     A null text counts as an empty one and fails.  Repeated rows are judged
     alike.  An empty table gives no rows.
@@ -131,20 +133,25 @@ def judge_quality(
     model = spark.sparkContext.broadcast(ratios)
     id_type = texts.schema["id"].dataType.simpleString()
 
+    rows = [F.struct("*").alias("row")] if with_rows else []
+    judged = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *rows)
+    names = ["id", *_COUNTS, "score", *judged.columns[2:]]
+
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            found = []
             for _, text in _texts([batch]):
                 grams = gram_buckets(text)
-                rows.append((*count_rules(text), float(model.value[grams].mean(dtype=np.float64)) if len(grams) else 0.0))
-            columns = list(zip(*rows)) or [[]] * 6
+                found.append((*count_rules(text), float(model.value[grams].mean(dtype=np.float64)) if len(grams) else 0.0))
+            columns = list(zip(*found)) or [[]] * 6
             arrays = [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.float64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", *_COUNTS, "score"])
+            yield pa.RecordBatch.from_arrays([*arrays, *batch.columns[2:]], names)
 
     schema = f"id {id_type}, {', '.join(f'{c} bigint' for c in _COUNTS)}, score double"
+    schema += "".join(f", row {judged.schema['row'].dataType.simpleString()}" for _ in rows)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        texts.mapInArrow(judge, schema)
+        judged.mapInArrow(judge, schema)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
         .withColumnRenamed("id", id_col)

@@ -240,7 +240,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+    names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "others"]
     for whole in batches:
         for start in range(0, whole.num_rows, 500):
             batch, rows = whole.slice(start, 500), []
@@ -253,19 +253,19 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     covered, spans = covered_bytes(raw, starts)
                     removed, kept = int(covered.sum()), raw[~covered].tobytes()
                 kept = raw.tobytes() if kept is None else kept
-                rows.append((len(raw), removed, spans, sha256(kept).hexdigest(), kept))
+                rows.append((len(raw), removed, spans, sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
             columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))], names)
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types)), batch.column(3)], names)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
     """Remove each byte of ``docs`` that lies in a string of 200 bytes which
     also starts anywhere else, in the same or another text.
 
     Returns for every row the id, ``n_bytes``, ``n_removed``, ``n_spans``
-    (unbroken runs of removed bytes), ``kept_sha256`` and ``kept``, the bytes
-    left.  Every copy of a string is removed, the first one too.
+    (unbroken runs of removed bytes), ``kept_sha256``, ``kept`` (the text
+    left, without remains of characters that were cut apart) and ``others``, a struct of the columns asked for.  Every copy of a string is removed, the first one too.
 
     A null text counts as an empty one.  Texts under 200 bytes stay whole.
     Repeated rows are copies and lose everything from 200 bytes on.  An empty
@@ -296,10 +296,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # As many as the text has pieces; copies of a text agree on them.
     spans = again.distinct().groupBy("key").agg(F.collect_list(F.struct("at", "mask")).alias("found"))
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-    return texts.join(spans, "key", "left").select("id", "text", "found").mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string"
+    whole = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    schema += f", others {whole.schema['others'].dataType.simpleString()}"
+    found = whole.withColumn("key", F.unhex(F.md5("text"))).join(spans, "key", "left").select("id", "text", "found", "others")
+    return found.mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
 
 
 def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Remove repeated strings from all documents; returns what was removed where."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept", "others")
