@@ -40,11 +40,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/shopstar-{name}-{uuid.uuid4().hex}"
 
 
-def remove_scratch(spark: SparkSession) -> int:
-    """Delete the intermediate tables that this process has written, once no
-    result that reads them is needed any more; returns how many there were."""
-    jvm, count = spark.sparkContext._jvm, len(_made)
-    while _made:
-        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    return count
+def scratch_tables() -> list[str]:
+    """The intermediate tables that this process has written and not removed."""
+    return list(_made)
+
+
+def remove_scratch(spark: SparkSession, paths: list[str] | None = None) -> None:
+    """Delete intermediate tables that this process has written (``paths``, or
+    all), once no result that reads them is needed any more."""
+    jvm, configuration = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for made in [p for p in _made if paths is None or p in paths]:
+        path = jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(configuration).delete(path, True)
+        _made.remove(made)
