@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Characters in one index, and words and pairs that a task remembers; they bound memory only.
-INDEX_CHARS, REMEMBERED = 400_000, 400_000
+INDEX_CHARS, REMEMBERED = 1_000_000, 300_000
 #: Rows sent back at a time.
 ROWS = 500
 
@@ -54,7 +55,10 @@ class PieceModel:
         if any(SPACE in p.lstrip(SPACE) for p in longer) or any(c not in self.scores for p in longer for c in p):
             raise ValueError("pieces must not span words, and each of their characters must be a piece")
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in longer))
-        self.words = re.compile(f" +[^ {alone}]*|[^ {alone}]+" + (f"|[{alone}]" if alone else ""))
+        steps = {(a, b) for p in longer for a, b in pairwise(p)}
+        marks = "".join(c for c in ".,;:!?%#|" if not any(b == c and a.isalnum() for a, b in steps))
+        before_mark = rf" *[^\W_]++(?=[{marks}])|" if marks else ""
+        self.words = re.compile(rf"{before_mark} +[^ {alone}]*|[^ {alone}]+" + (f"|[{alone}]" if alone else ""))
 
         self.alphabet = np.array(sorted(map(ord, {c for p in self.scores for c in p})), np.uint32)
         self.longest = max(map(len, self.scores))
@@ -71,7 +75,9 @@ class PieceModel:
         #: Stands for a character that is no piece; nothing merges with it.
         self.raw = len(self.pieces)
         self.sizes = np.array([*map(len, self.pieces), 1])
+        #: Encoded words: those used lately, and those used before them.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.neighbours: dict[int, bool] = {}
         self.recent = np.full(1 << 20, -1, np.int64)
 
@@ -169,12 +175,15 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         if len(self.neighbours) > 4 * REMEMBERED:
             self.neighbours.clear()
         split = [self.words.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
         new, size = [], 0
         for word in set().union(*split).difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
             new.append(word)
             size += len(word) + 1
             if size > INDEX_CHARS:
@@ -219,7 +228,8 @@ def decode_tokens(tokens: DataFrame, model_file: str, ids_col: str = "token_ids"
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _small(batches):
-            texts = [model.value.decode(ids or []) for ids in part.column(at).to_pylist()]
+            ids, ends = part.column(at).values.to_numpy(), part.column(at).offsets.tolist()
+            texts = [model.value.decode(ids[low:high].tolist()) for low, high in pairwise(ends)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
     return rows.mapInArrow(decode, rows.withColumn("text", F.lit("")).schema)
