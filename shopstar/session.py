@@ -53,3 +53,9 @@ def remove_scratch(spark: SparkSession, paths: list[str] | None = None) -> None:
         path = jvm.org.apache.hadoop.fs.Path(made)
         path.getFileSystem(configuration).delete(path, True)
         _made.remove(made)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.  It does so when
+    the driver collects its garbage, which a job of many steps can't wait for."""
+    spark.sparkContext._jvm.System.gc()
