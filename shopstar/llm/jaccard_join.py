@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.rolling import RangeHashes
 from shopstar.operators.components import connected_components
-from shopstar.session import materialize
+from shopstar.session import materialize, release_shuffles
 
 WORDS = 5
 #: Tokens in a sketch.
@@ -183,13 +183,17 @@ def propose_links(sketches: DataFrame, runs: int = RUNS) -> DataFrame:
         ones = sketches.select(F.col("node").alias("one"), F.col("sketch").alias("one_sketch"))
         ones = ones.join(buckets.filter(F.col("size") > SMALL).select("one").distinct(), "one")
         same = F.size(F.filter(F.zip_with("sketch", "one_sketch", lambda x, y: x == y), lambda x: x)) / TOKENS
-        compared = materialize(large.join(ones, "one").withColumn("same", same).drop("one_sketch"), "large-buckets")
+        # A set meets the same one in many buckets; once is enough.
+        pairs = large.select("node", "one", "sketch").distinct().join(ones, "one")
+        compared = materialize(pairs.withColumn("same", same).drop("one_sketch"), "large-buckets")
         near = compared.filter((F.col("same") >= NEAR_ONE) & (F.col("node") != F.col("one")))
         found = found.unionByName(near.select(F.col("node").alias("a"), F.col("one").alias("b")))
         found = materialize(found.distinct(), "proposed")
         proposed = found if proposed is None else proposed.unionByName(found)
-        left = compared.filter((F.col("same") < DONE) & (F.col("node") != F.col("one")))
+        unfinished = compared.filter((F.col("same") < DONE) & (F.col("node") != F.col("one")))
+        left = large.select("node", "one", "path").join(unfinished.select("node", "one", "sketch"), ["node", "one"])
         members = materialize(left.select("node", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path")), "paths")
+        release_shuffles(sketches.sparkSession)
         if members.isEmpty():
             return proposed
 
@@ -249,6 +253,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     packed = full.withColumn("pack", _packs("component", groups.count()))
     compared = packed.groupBy("pack", "alone", "low", "high").applyInArrow(_compare, "node bigint, root bigint, links bigint")
     compared = materialize(compared, "compared")
+    release_shuffles(docs.sparkSession)
 
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")

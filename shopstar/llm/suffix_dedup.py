@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm.rolling import RangeHashes
-from shopstar.session import materialize
+from shopstar.session import materialize, release_shuffles, remove_scratch, scratch_tables
 
 #: Length in bytes of the strings that are sought.
 LENGTH = 200
@@ -271,6 +271,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Repeated rows are copies and lose everything from 200 bytes on.  An empty
     table gives no rows.
     """
+    before = scratch_tables()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("key", F.unhex(F.md5("text")))
     schema = "key binary, first int, count int, lead int, core bigint, region bigint"
@@ -284,8 +285,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # As many as the text has regions.
     by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("core", "region", "times", "crowd", "first", "count", "lead")).alias("regions"))
     schema = "core bigint, region bigint, skip int, shared bigint, times bigint, bytes binary"
-    cut = texts.join(by_text, "key").select("text", "regions").mapInArrow(_cut, schema)
-    cut = materialize(cut.withColumn("piece", F.xxhash64("shared", "bytes")).distinct(), "pieces")
+    release_shuffles(docs.sparkSession)
+    cut = texts.join(by_text, "key").dropDuplicates(["key"]).select("text", "regions").mapInArrow(_cut, schema)
+    cut = materialize(cut.withColumn("piece", F.xxhash64("shared", "bytes")), "pieces")
+    release_shuffles(docs.sparkSession)
     distinct_pieces = cut.groupBy("shared", "piece", "bytes").agg(F.sum("times").alias("times"))
     shards = (cut.agg(F.sum(F.length("bytes"))).first()[0] or 0) // SHARD + 1
     sharded = distinct_pieces.withColumn("shard", F.pmod("shared", F.lit(shards)))
@@ -295,6 +298,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = regions.join(masks, ["core", "region"]).select("key", (F.col("first") + F.col("skip")).alias("at"), "mask")
     # As many as the text has pieces; copies of a text agree on them.
     spans = again.distinct().groupBy("key").agg(F.collect_list(F.struct("at", "mask")).alias("found"))
+    spans = materialize(spans, "spans")
+    remove_scratch(docs.sparkSession, [t for t in scratch_tables()[:-1] if t not in before])
+    release_shuffles(docs.sparkSession)
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string"
     whole = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("others"))
