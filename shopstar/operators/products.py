@@ -3,11 +3,14 @@ catalog."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.functions.numeric import share
 from shopstar.functions.text import sku_match_key
+from shopstar.operators.components import connected_components
 from shopstar.operators.dimensions import product_variants
 from shopstar.operators.keys import running_sum, top_k_per_group
 from shopstar.operators.metrics import share_of_total
@@ -31,7 +34,7 @@ def top_products_per_store(mix: DataFrame, k: int = 10) -> DataFrame:
     return top.select("store_code", F.col("rank").cast("int"), "product_id", "variation_id", "sku", "units", "item_revenue")
 
 
-def abc_product_classes(mix: DataFrame, a_limit: float = 0.80, b_limit: float = 0.95) -> DataFrame:
+def abc_product_classes(mix: DataFrame, a_limit: Decimal = Decimal("0.80"), b_limit: Decimal = Decimal("0.95")) -> DataFrame:
     """A/B/C class by cumulative share of shop line revenue, in the ranking
     order of the top-products report.  The running sum is distributed, so a
     shop with a huge catalog is not ranked in one task."""
@@ -194,35 +197,23 @@ def sku_spelling_variants(stg_items: DataFrame) -> DataFrame:
     )
 
 
-def cross_store_sku_groups(dim_product: DataFrame, max_rounds: int = 50) -> DataFrame:
+def cross_store_sku_groups(dim_product: DataFrame) -> DataFrame:
     """Connected components of variants linked by (shop, product_id) or by
-    a non-empty sku equal after trimming and ignoring case.
+    a non-empty sku equal after trimming and ignoring case, taken to closure.
 
-    Min-label propagation through hub nodes: every round, each hub takes the
-    smallest label of its members and each variant the smallest label of its
-    hubs.  Labels are materialized each round, and the loop stops when no
-    label changes (one count per round).
+    Variants of one product or one sku are each linked to the smallest of them.
     """
     nodes = dim_product.select("product_key", "store_code", "product_id", "sku")
-    sku_hub = F.lower(F.trim("sku"))
-    membership = nodes.select(
-        "product_key", F.concat(F.lit("p|"), F.col("store_code"), F.lit("|"), F.col("product_id").cast("string")).alias("hub")
-    ).unionByName(
-        nodes.filter(sku_hub != "").select("product_key", F.concat(F.lit("s|"), sku_hub).alias("hub"))
-    )
-    membership = materialize(membership)
-    labels = materialize(nodes.select("product_key", F.col("product_key").alias("label")))
-    for _ in range(max_rounds):
-        hub_labels = membership.join(labels, "product_key").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        proposed = membership.join(hub_labels, "hub").groupBy("product_key").agg(F.min("hub_label").alias("new_label"))
-        updated = labels.join(proposed, "product_key", "left").select(
-            "product_key", F.least("label", F.coalesce("new_label", "label")).alias("label"), (F.col("new_label") < F.col("label")).alias("_moved")
-        )
-        updated = materialize(updated)
-        moved = updated.filter(F.col("_moved")).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
+    sku = F.lower(F.trim("sku"))
+    product = F.concat(F.lit("p|"), F.col("store_code"), F.lit("|"), F.col("product_id").cast("string"))
+    shared = nodes.select("product_key", product.alias("by")).unionByName(
+        nodes.filter(sku != "").select("product_key", F.concat(F.lit("s|"), sku).alias("by"))
+    )
+    shared = materialize(shared)
+    smallest = shared.groupBy("by").agg(F.min("product_key").alias("first_key"))
+    links = shared.join(smallest, "by").select("product_key", "first_key")
+    components = connected_components(links, "product_key", "first_key")
+    labels = components.select(F.col("node").alias("product_key"), F.col("component").alias("label"))
     grouped = nodes.join(labels, "product_key")
     stats = grouped.groupBy("label").agg(
         F.count(F.lit(1)).alias("group_size"), F.count_distinct("store_code").alias("group_stores")

@@ -62,19 +62,17 @@ def kpi_rollup_month(fact_orders: DataFrame) -> DataFrame:
         F.month("order_created_utc").cast("int").alias("month"),
         "net_revenue",
     )
-    sets = [["store_code", "year", "month"], ["store_code"], ["year", "month"], []]
+    sets = [["store_code", "year", "month"], ["store_code"], ["year", "month"]]
     agg = base.groupingSets(sets, "store_code", "year", "month").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"),
     )
-    level = (
-        F.when(F.col("_gid") == 0, "store_month")
-        .when(F.col("_gid") == 3, "store")
-        .when(F.col("_gid") == 4, "month")
-        .otherwise("all")
-    )
-    return agg.select(level.alias("level"), "store_code", "year", "month", "orders", "net_revenue")
+    level = F.when(F.col("_gid") == 0, "store_month").when(F.col("_gid") == 3, "store").otherwise("month")
+    rows = agg.select(level.alias("level"), "store_code", "year", "month", "orders", "net_revenue")
+    # Without groups, so that the total appears even where there are no orders.
+    total = base.agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"))
+    return rows.unionByName(total.withColumn("level", F.lit("all")), allowMissingColumns=True)
 
 
 def monthly_order_totals(fact_orders: DataFrame) -> DataFrame:

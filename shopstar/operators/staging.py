@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.functions.codes import normalize_code
-from shopstar.schemas import ITEM_COLUMNS, ITEM_KEY, ITEM_WIDTHS, ORDER_COLUMNS, ORDER_KEY, ORDER_WIDTHS
+from shopstar.schemas import ITEM_COLUMNS, ITEM_KEY, ITEM_WIDTHS, ORDER_COLUMNS, ORDER_KEY, ORDER_WIDTHS, PERSONAL_COLUMNS
 
 REASONS = (
     "duplicate_key",
@@ -163,7 +163,8 @@ def reject_summary(rejected: DataFrame, source_table: str) -> DataFrame:
 
 def quarantine_rows(extract: DataFrame, rejected: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rejected source rows themselves with their reasons: every row of a
-    conflicting key, the latest-loaded rows of any other rejected key."""
+    conflicting key, the latest-loaded rows of any other rejected key.  Columns
+    with personal data are left out."""
     src = normalize_codes(extract)
     marks = rejected.select(
         *key,
@@ -173,4 +174,4 @@ def quarantine_rows(extract: DataFrame, rejected: DataFrame, key: Sequence[str])
     joined = src.join(marks, list(key), "inner")
     return joined.filter(
         F.col("_latest_loaded_at").isNull() | (F.col("loaded_at") == F.col("_latest_loaded_at"))
-    ).drop("_latest_loaded_at")
+    ).drop("_latest_loaded_at", *PERSONAL_COLUMNS)

@@ -26,7 +26,7 @@ def last_applied(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]
 
 
 def apply_pending_batches(
-    spark: SparkSession, extracts: Extracts, root: str, batches_per_step: int = 1, max_steps: int | None = None
+    spark: SparkSession, extracts: Extracts, root: str, batches_per_step: int = 1
 ) -> DataFrame:
     """Apply every extract batch newer than the last applied one, in
     ascending ``loaded_at`` order, ``batches_per_step`` at a time.
@@ -47,9 +47,7 @@ def apply_pending_batches(
     # One value per extract batch: a short, bounded list.
     batches = [r["loaded_at"] for r in pending.orderBy("loaded_at").collect()]
     epoch = -1 if epoch is None else epoch
-    for step, start in enumerate(range(0, len(batches), batches_per_step)):
-        if max_steps is not None and step >= max_steps:
-            break
+    for start in range(0, len(batches), batches_per_step):
         epoch += 1
         chunk = spark.createDataFrame([(t,) for t in batches[start : start + batches_per_step]], BATCH_SCHEMA)
         batch_rows = orders.join(F.broadcast(chunk), "loaded_at", "left_semi")

@@ -42,7 +42,8 @@ def reload_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sor
     """Truncate and load: a rerun with the same rows gives the same table."""
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        # By range, so that a large shop is written by several tasks.
+        out = out.repartitionByRange(*partition_by, *sort_within)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite")
@@ -121,6 +122,8 @@ def publish_aggregate(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 
 CSV_WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -138,7 +141,7 @@ def export_store_csv(df: DataFrame, path: str, columns: Sequence[str]) -> DataFr
     export dialect; ``store_code`` stays inside the files.  Returns rows
     written per shop."""
     out = df.select(*columns).withColumn("shop", F.col("store_code"))
-    out.repartition("shop").write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("shop").csv(path)
+    out.repartitionByRange("shop", *columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("shop").csv(path)
     return df.groupBy("store_code").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
