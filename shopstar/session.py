@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made: list[str] = []
 
 
@@ -29,10 +30,18 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     where several consumers share one intermediate table.  Unlike an RDD
     checkpoint, the rows are computed once.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     _made.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Nothing reads the shuffle files of this write again; else they stay
+    # until the driver happens to collect its garbage.
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -53,9 +62,3 @@ def remove_scratch(spark: SparkSession, paths: list[str] | None = None) -> None:
         path = jvm.org.apache.hadoop.fs.Path(made)
         path.getFileSystem(configuration).delete(path, True)
         _made.remove(made)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.  It does so when
-    the driver collects its garbage, which a job of many steps can't wait for."""
-    spark.sparkContext._jvm.System.gc()
