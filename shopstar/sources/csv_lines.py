@@ -61,8 +61,9 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     ).filter(F.col("kind") != "")
 
 
-# A comma outside double quotes: an even number of quotes follows it.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field behind its comma: quoted, with doubled quotes inside, or plain.
+# Possessive repeats never look back, so a line takes time linear in its length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def _unquote(v: Column) -> Column:
@@ -74,7 +75,7 @@ def _unquote(v: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1)), _unquote)
 
 
 def headers(cleaned: DataFrame) -> DataFrame:
@@ -131,12 +132,17 @@ def _store_code(code_field: Column) -> Column:
     return normalize_code(F.coalesce(code_field, F.col("file_code")))
 
 
+def _line_hash() -> Column:
+    """Tells repeats of a line without keeping its text."""
+    return F.sha2("line", 256).alias("line_hash")
+
+
 def _split_lines(judged: DataFrame, typed_names: list[str]) -> CsvRead:
     """Exact repeats of a line in one file count once; every repeat of a
     rejected line is listed under its own line number."""
     good = judged.filter(F.size("reasons") == 0)
     accepted = (
-        good.groupBy("file_name", "line")
+        good.groupBy("file_name", "line_hash")
         .agg(F.first(F.struct(*[F.col(c) for c in typed_names])).alias("_row"))
         .select("file_name", "_row.*")
     )
@@ -171,7 +177,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
             ("long_store_code", F.coalesce(F.length(code) > 10, F.lit(False))),
         ]
     )
-    return parsed.select("file_name", "line_no", "line", *typed, reasons.alias("reasons"))
+    return parsed.select("file_name", "line_no", "line", _line_hash(), *typed, reasons.alias("reasons"))
 
 
 def finish_orders(parsed: DataFrame) -> CsvRead:
@@ -200,7 +206,7 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
         "line_total": plain_decimal(field("line_total"), 10, 2),
     }
     staged = parsed.select(
-        "file_name", "line_no", "line", *[c.alias(n) for n, c in typed.items()], variation_text.alias("_variation_text")
+        "file_name", "line_no", "line", _line_hash(), *[c.alias(n) for n, c in typed.items()], variation_text.alias("_variation_text")
     )
     reasons = _reasons(
         [

@@ -1,9 +1,11 @@
 """Continuous order staging and daily KPIs from a stream of extract rows.
 
-State is one row per order key: the latest ``loaded_at``, the rows seen at
-it, their greatest and least whole-row values and the count of all rows.
-Merging two such states is associative and commutative, so the drained
-stream equals batch staging however the rows were split into micro-batches.
+State is a summary per order key and load: the number of rows and their
+greatest and least value.  Merging summaries is associative and commutative,
+so the drained stream equals batch staging however the rows were split into
+micro-batches.  Summaries hold the staging columns and a SHA-256 of the whole
+row, which tells rows apart that differ in other columns; personal data never
+reach the state.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstar.functions.calendar import date_key
@@ -19,37 +22,41 @@ from shopstar.operators import staging
 from shopstar.schemas import ORDER_COLUMNS, ORDER_KEY
 from shopstar.streaming import state
 
-STATE = "order_versions"
+VERSIONS = "order_versions"
 DAILY = "daily_store_kpis"
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("store_code", T.StringType()),
+        T.StructField("date_key", T.IntegerType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("net_revenue", T.DecimalType(22, 2)),
+    ]
+)
 
 
 def version_summary(rows: DataFrame) -> DataFrame:
-    """Per (key, loaded_at): row count and greatest and least whole row."""
+    """Per (key, loaded_at): row count and greatest and least row."""
     src = staging.normalize_codes(rows)
-    whole = F.struct(*[F.col(c) for c in src.columns])
+    values = F.array(*[F.col(c).cast("string") for c in sorted(src.columns)])
+    row = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.sha2(F.to_json(values), 256).alias("row_hash"))
     return src.groupBy(*ORDER_KEY, "loaded_at").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(whole).alias("hi"), F.min(whole).alias("lo"), F.count(F.lit(1)).alias("all_rows")
+        F.count(F.lit(1)).alias("rows"), F.max(row).alias("hi"), F.min(row).alias("lo")
     )
 
 
-def merge_versions(parts: DataFrame) -> DataFrame:
-    """Fold version summaries into one state row per key."""
-    per_version = parts.groupBy(*ORDER_KEY, "loaded_at").agg(
-        F.sum("rows").alias("rows"), F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.sum("all_rows").alias("all_rows")
+def staged_from_versions(versions: DataFrame, store_codes: DataFrame) -> staging.Staged:
+    """Accepted and rejected orders under the batch staging rules."""
+    per_version = versions.groupBy(*ORDER_KEY, "loaded_at").agg(
+        F.sum("rows").alias("rows"), F.max("hi").alias("hi"), F.min("lo").alias("lo")
     )
     per_key = per_version.groupBy(*ORDER_KEY).agg(
-        F.max(F.struct("loaded_at", "rows", "hi", "lo")).alias("_v"), F.sum("all_rows").alias("all_rows")
+        F.max(F.struct("loaded_at", "rows", "hi", "lo")).alias("_v"), F.sum("rows").alias("all_rows")
     )
-    return per_key.select(*ORDER_KEY, "_v.loaded_at", "_v.rows", "_v.hi", "_v.lo", F.col("all_rows").cast("long"))
-
-
-def staged_from_state(versions: DataFrame, store_codes: DataFrame) -> staging.Staged:
-    """Accepted and rejected orders under the batch staging rules."""
-    resolved = versions.select(
+    resolved = per_key.select(
         *ORDER_KEY,
-        F.col("hi").alias("latest"),
-        (~F.col("hi").eqNullSafe(F.col("lo"))).alias("conflict"),
-        F.col("rows").alias("latest_rows"),
+        F.col("_v.hi").alias("latest"),
+        (F.col("_v.hi") != F.col("_v.lo")).alias("conflict"),
+        F.col("_v.rows").alias("latest_rows"),
         "all_rows",
     )
     return staging.judge_orders(resolved, store_codes)
@@ -57,49 +64,31 @@ def staged_from_state(versions: DataFrame, store_codes: DataFrame) -> staging.St
 
 def _daily_contribution(staged: DataFrame, sign: int) -> DataFrame:
     return staged.groupBy("store_code", date_key("order_created_utc").alias("date_key")).agg(
-        (F.count(F.lit(1)) * sign).alias("orders"), (F.sum("net_revenue") * sign).alias("net_revenue")
+        (F.count(F.lit(1)) * sign).alias("orders"), (F.sum("net_revenue") * sign).cast("decimal(22,2)").alias("net_revenue")
     )
 
 
 def make_batch_handler(spark: SparkSession, store_codes: DataFrame, state_root: str, with_daily: bool = False) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: merge the micro-batch into the key
-    state, and (with ``with_daily``) update daily totals by the change in
-    accepted orders of the keys the batch touched."""
+    """The ``foreachBatch`` function: write the micro-batch's summaries, and
+    (with ``with_daily``) by how much daily totals change through the orders
+    that the batch touches."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        incoming = version_summary(batch.select(*ORDER_COLUMNS, *[c for c in batch.columns if c not in ORDER_COLUMNS]))
-        incoming = incoming.persist()
-        if incoming.isEmpty():
-            incoming.unpersist()
-            return
-        previous = state.read_state(spark, state_root, STATE, _state_schema(spark, incoming), before=epoch)
-        merged = merge_versions(previous.unionByName(incoming))
-        current = state.write_state(spark, merged, state_root, STATE, epoch)
+        incoming = version_summary(batch)
+        state.write_changes(incoming, state_root, VERSIONS, epoch)
         if not with_daily:
-            incoming.unpersist()
             return
-        touched = incoming.select(*ORDER_KEY).distinct()
-        before = staged_from_state(previous.join(touched, list(ORDER_KEY), "left_semi"), store_codes).accepted
-        after = staged_from_state(current.join(touched, list(ORDER_KEY), "left_semi"), store_codes).accepted
-        daily_schema = "store_code string, date_key int, orders bigint, net_revenue decimal(22,2)"
-        prev_daily = state.read_state(spark, state_root, DAILY, spark.createDataFrame([], daily_schema).schema, before=epoch)
-        delta = _daily_contribution(before, -1).unionByName(_daily_contribution(after, 1))
-        updated = (
-            prev_daily.unionByName(delta.select("store_code", "date_key", "orders", "net_revenue"))
-            .groupBy("store_code", "date_key")
-            .agg(F.sum("orders").cast("long").alias("orders"), F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"))
-            .filter(F.col("orders") != 0)
-        )
-        state.write_state(spark, updated, state_root, DAILY, epoch)
-        incoming.unpersist()
+        versions = state.read_changes(spark, state_root, VERSIONS, incoming.schema, before=epoch + 1)
+        touched = versions.filter(F.col(state.EPOCH) == epoch).select(*ORDER_KEY).distinct()
+        versions = versions.join(touched, list(ORDER_KEY), "left_semi")
+        before = staged_from_versions(versions.filter(F.col(state.EPOCH) < epoch), store_codes).accepted
+        after = staged_from_versions(versions, store_codes).accepted
+        change = _daily_contribution(before, -1).unionByName(_daily_contribution(after, 1))
+        state.write_changes(change, state_root, DAILY, epoch)
 
     return handle
 
 
-def _state_schema(spark: SparkSession, incoming: DataFrame):
-    return merge_versions(incoming.limit(0)).schema
-
-
 def start_order_staging(
     orders: DataFrame, store_codes: DataFrame, state_root: str, checkpoint: str, with_daily: bool = False, available_now: bool = True
 ) -> StreamingQuery:
@@ -115,10 +104,16 @@ def start_order_staging(
 
 
 def current_staged_orders(spark: SparkSession, state_root: str, store_codes: DataFrame, schema_of: DataFrame) -> staging.Staged:
-    versions = state.read_state(spark, state_root, STATE, _state_schema(spark, version_summary(schema_of.limit(0))))
-    return staged_from_state(versions, store_codes)
+    """Staging as of the last finished batch; ``schema_of`` is any frame with
+    the columns of the extract."""
+    schema = version_summary(schema_of.limit(0)).schema
+    return staged_from_versions(state.read_changes(spark, state_root, VERSIONS, schema), store_codes)
 
 
 def current_daily(spark: SparkSession, state_root: str) -> DataFrame:
-    schema = spark.createDataFrame([], "store_code string, date_key int, orders bigint, net_revenue decimal(22,2)").schema
-    return state.read_state(spark, state_root, DAILY, schema)
+    """Orders and revenue per shop and day with at least one staged order."""
+    changes = state.read_changes(spark, state_root, DAILY, DAILY_SCHEMA)
+    totals = changes.groupBy("store_code", "date_key").agg(
+        F.sum("orders").cast("long").alias("orders"), F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue")
+    )
+    return totals.filter(F.col("orders") != 0)

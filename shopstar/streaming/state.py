@@ -1,9 +1,11 @@
-"""Epoch-versioned state for ``foreachBatch`` sinks.
-
-State of epoch ``n`` is written to slot ``n % 2`` and computed from the
-other slot, which holds epoch ``n - 1``.  When Spark re-runs an epoch after
-a restart (same id, same rows), the previous slot is untouched, so the rerun
-writes the same state: no row is lost or counted twice.
+"""State of ``foreachBatch`` sinks, kept as one folder of changes per epoch.
+
+An epoch writes only what its own rows add, to its own folder, and computes
+it from folders of earlier epochs alone.  When Spark re-runs an epoch after a
+restart (same id, same rows), it replaces that one folder with the same
+content: no row is lost or counted twice.  Earlier state is never written
+again, so idle batches and interrupted writes cannot harm it.  Readers merge
+the folders with an aggregation.
 """
 
 from __future__ import annotations
@@ -11,64 +13,24 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-
-def slot_path(root: str, name: str, slot: int) -> str:
-    return f"{root.rstrip('/')}/{name}/slot={slot}"
-
-
-def read_marker(spark: SparkSession, root: str, name: str, slot: int):
-    """The marker row of a slot (its epoch and any extra fields), or None."""
-    try:
-        return spark.read.parquet(slot_path(root, f"{name}_epoch", slot)).first()
-    except AnalysisException:
-        return None
-
-
-def _epoch_of(spark: SparkSession, root: str, name: str, slot: int) -> int | None:
-    row = read_marker(spark, root, name, slot)
-    return None if row is None else int(row["epoch"])
+from pyspark.sql.types import LongType, StructType
 
+EPOCH = "epoch"
 
-def latest_slot(spark: SparkSession, root: str, name: str, before: int | None = None) -> int | None:
-    """The slot holding the newest epoch (below ``before`` if given)."""
-    best = None
-    for slot in (0, 1):
-        epoch = _epoch_of(spark, root, name, slot)
-        if epoch is None or (before is not None and epoch >= before):
-            continue
-        if best is None or epoch > best[0]:
-            best = (epoch, slot)
-    return None if best is None else best[1]
 
+def write_changes(df: DataFrame, root: str, name: str, epoch: int) -> None:
+    """Write (or, on a re-run, replace) the changes of one epoch."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/{EPOCH}={epoch}")
 
-def read_state(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-    slot = latest_slot(spark, root, name, before)
-    if slot is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(slot_path(root, name, slot))
 
-
-def write_state(spark: SparkSession, df: DataFrame, root: str, name: str, epoch: int, marker: DataFrame | None = None) -> DataFrame:
-    """Write the state of ``epoch`` and return it read back from its files.
-
-    The slot's marker (its epoch, plus the columns of a one-row ``marker``)
-    is written last, so a slot whose write was cut short is never taken for
-    a finished one.
-    """
-    slot = epoch % 2
-    df.write.mode("overwrite").parquet(slot_path(root, name, slot))
-    mark = spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"))
-    if marker is not None:
-        mark = mark.crossJoin(marker)
-    mark.coalesce(1).write.mode("overwrite").parquet(slot_path(root, f"{name}_epoch", slot))
-    return spark.read.parquet(slot_path(root, name, slot))
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_epoch(df: DataFrame, epoch: int) -> DataFrame:
-    return df.withColumn("_epoch", F.lit(epoch).cast("long"))
+def read_changes(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The changes of all epochs (below ``before`` if given), with their
+    ``epoch``; no rows where nothing has been written yet."""
+    with_epoch = StructType(schema.fields).add(EPOCH, LongType())
+    try:
+        changes = spark.read.schema(with_epoch).parquet(f"{root.rstrip('/')}/{name}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], with_epoch)
+    return changes if before is None else changes.filter(F.col(EPOCH) < before)

@@ -5,9 +5,10 @@ Batches are the distinct ``loaded_at`` values.  The watermark of a batch is
 the greatest ``order_created_utc`` of all earlier batches minus the delay;
 a row created before its batch's watermark is late and dropped.  Among kept
 rows each order counts once, on the UTC day of its first kept row.  A
-micro-batch may hold several extract batches: their watermarks come from a
-small per-batch table, so the result does not depend on how the stream was
-cut into micro-batches (as long as extract batches arrive in order).
+micro-batch may hold several extract batches, or part of one: watermarks come
+from a small table with the greatest creation time of each extract batch, so
+the result does not depend on how the stream was cut into micro-batches (as
+long as extract batches arrive in order).
 """
 
 from __future__ import annotations
@@ -22,63 +23,54 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstar.functions.codes import normalize_code
 from shopstar.streaming import state
 
-KEYS = "seen_orders"
-DAYS = "daily_new_orders"
+KEPT = "kept_orders"
 DROPS = "late_rows"
-CLOCK = "max_created"
+CLOCK = "load_clock"
 
-KEYS_SCHEMA = T.StructType([T.StructField("store_code", T.StringType()), T.StructField("order_id", T.LongType())])
-DAYS_SCHEMA = T.StructType(
-    [T.StructField("store_code", T.StringType()), T.StructField("day", T.DateType()), T.StructField("orders", T.LongType())]
+KEPT_SCHEMA = T.StructType(
+    [
+        T.StructField("store_code", T.StringType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("order_created_utc", T.TimestampNTZType()),
+    ]
 )
 DROPS_SCHEMA = T.StructType([T.StructField("store_code", T.StringType()), T.StructField("late_dropped_rows", T.LongType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("max_created", T.TimestampNTZType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()), T.StructField("max_created", T.TimestampNTZType())])
+
+
+def watermarks(clock: DataFrame, delay_days: int) -> DataFrame:
+    """The watermark of each extract batch, from the greatest creation time of
+    every batch (one row per ``loaded_at``, so the window is short)."""
+    per_load = clock.groupBy("loaded_at").agg(F.max("max_created").alias("max_created"))
+    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.max("max_created").over(earlier)
+    return per_load.select("loaded_at", (seen - F.expr(f"INTERVAL {delay_days} DAYS")).alias("_watermark"))
 
 
 def make_batch_handler(spark: SparkSession, state_root: str, delay_days: int = 35) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(
             normalize_code("store_code").alias("store_code"), "order_id", "order_created_utc", "loaded_at"
-        ).filter(F.col("order_created_utc").isNotNull()).persist()
-        if rows.isEmpty():
-            rows.unpersist()
-            return
-        clock = state.read_state(spark, state_root, CLOCK, CLOCK_SCHEMA, before=epoch)
-        per_load = rows.groupBy("loaded_at").agg(F.max("order_created_utc").alias("_load_max"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = clock.agg(F.max("max_created").alias("_prior"))
-        marks = (
-            per_load.crossJoin(prior)
-            .withColumn("_seen_max", F.greatest(F.max("_load_max").over(earlier), F.col("_prior")))
-            .withColumn("_watermark", F.col("_seen_max") - F.expr(f"INTERVAL {delay_days} DAYS"))
-        )
-        judged = rows.join(F.broadcast(marks.select("loaded_at", "_watermark")), "loaded_at")
+        ).filter(F.col("order_created_utc").isNotNull())
+        loads = rows.groupBy("loaded_at").agg(F.max("order_created_utc").alias("max_created"))
+        state.write_changes(loads, state_root, CLOCK, epoch)
+        clock = state.read_changes(spark, state_root, CLOCK, CLOCK_SCHEMA, before=epoch + 1)
+        judged = rows.join(F.broadcast(watermarks(clock, delay_days)), "loaded_at")
         late = F.coalesce(F.col("order_created_utc") < F.col("_watermark"), F.lit(False))
         dropped = judged.filter(late).groupBy("store_code").agg(F.count(F.lit(1)).alias("late_dropped_rows"))
-        first_kept = judged.filter(~late).groupBy("store_code", "order_id").agg(
-            F.min(F.struct("loaded_at", "order_created_utc")).alias("_first")
-        )
-        seen = state.read_state(spark, state_root, KEYS, KEYS_SCHEMA, before=epoch)
-        new = first_kept.join(seen, ["store_code", "order_id"], "left_anti")
-        new_days = new.groupBy("store_code", F.to_date("_first.order_created_utc").alias("day")).agg(
-            F.count(F.lit(1)).alias("orders")
-        )
-        days = state.read_state(spark, state_root, DAYS, DAYS_SCHEMA, before=epoch).unionByName(new_days)
-        days = days.groupBy("store_code", "day").agg(F.sum("orders").cast("long").alias("orders"))
-        drops = state.read_state(spark, state_root, DROPS, DROPS_SCHEMA, before=epoch).unionByName(dropped)
-        drops = drops.groupBy("store_code").agg(F.sum("late_dropped_rows").cast("long").alias("late_dropped_rows"))
-        state.write_state(spark, seen.unionByName(new.select("store_code", "order_id")), state_root, KEYS, epoch)
-        state.write_state(spark, days, state_root, DAYS, epoch)
-        state.write_state(spark, drops, state_root, DROPS, epoch)
-        new_clock = clock.unionByName(rows.select(F.col("order_created_utc").alias("max_created"))).agg(
-            F.max("max_created").alias("max_created")
-        )
-        state.write_state(spark, new_clock, state_root, CLOCK, epoch)
-        rows.unpersist()
+        state.write_changes(dropped, state_root, DROPS, epoch)
+        state.write_changes(first_rows(judged.filter(~late)), state_root, KEPT, epoch)
 
     return handle
 
 
+def first_rows(kept: DataFrame) -> DataFrame:
+    """The first kept row of every order."""
+    first = kept.groupBy("store_code", "order_id").agg(F.min(F.struct("loaded_at", "order_created_utc")).alias("_first"))
+    return first.select("store_code", "order_id", "_first.*")
+
+
 def start_daily_orders_watermark(orders: DataFrame, state_root: str, checkpoint: str, delay_days: int = 35) -> StreamingQuery:
     spark = orders.sparkSession
     return (
@@ -91,8 +83,10 @@ def start_daily_orders_watermark(orders: DataFrame, state_root: str, checkpoint:
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """One row per shop and day with new orders, and the shop's late rows."""
-    days = state.read_state(spark, state_root, DAYS, DAYS_SCHEMA)
-    drops = state.read_state(spark, state_root, DROPS, DROPS_SCHEMA)
+    orders = first_rows(state.read_changes(spark, state_root, KEPT, KEPT_SCHEMA))
+    days = orders.groupBy("store_code", F.to_date("order_created_utc").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    drops = state.read_changes(spark, state_root, DROPS, DROPS_SCHEMA)
+    drops = drops.groupBy("store_code").agg(F.sum("late_dropped_rows").alias("late_dropped_rows"))
     return days.join(drops, "store_code", "left").select(
         "store_code", "day", "orders", F.coalesce(F.col("late_dropped_rows"), F.lit(0)).cast("long").alias("late_dropped_rows")
     )

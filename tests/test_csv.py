@@ -116,3 +116,11 @@ def test_export_round_trip(spark, golden, tmp_dir):
     staged_items = staging.stage_order_items(spark, golden).select(*items.columns)
     key = lambda t: tuple((v is not None, v) for v in t)
     assert sorted(map(tuple, items.collect()), key=key) == sorted(map(tuple, staged_items.collect()), key=key)
+
+
+def test_long_line_of_doubled_quotes(spark):
+    quotes = '""' * 20_000
+    line = f'1,2025-01-02 00:00:00,1.00,"{quotes}"'
+    rows = [("orders_AA_1.csv", 1, "order_id,order_created_utc,net_revenue,customer_key"), ("orders_AA_1.csv", 2, line)]
+    read = csv_lines.read_order_csv(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert [r["customer_key"] for r in read.accepted.collect()] == ['"' * 20_000]

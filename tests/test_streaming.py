@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstar.operators import dimensions
 from shopstar.plans import staging
-from shopstar.streaming import staging_stream, watermark_stream
+from shopstar.streaming import csv_stream, staging_stream, watermark_stream
 from tests import golden as g
 
 
@@ -88,3 +88,36 @@ def test_watermark_drops_rows_behind_earlier_batches(spark, tmp_dir):
         ("AA", dt.date(2023, 12, 20), 1, 1),
         ("BB", dt.date(2024, 1, 29), 1, 1),
     ]
+
+
+def test_idle_batches_and_split_loads_keep_the_watermark(spark, tmp_dir):
+    l1, l2 = dt.datetime(2024, 1, 1, 3), dt.datetime(2024, 2, 1, 3)
+    t = dt.datetime(2023, 12, 20, 12)
+    schema = "store_code string, order_id bigint, order_created_utc timestamp_ntz, loaded_at timestamp"
+    first = spark.createDataFrame([("AA", 1, t, l1)], schema)
+    # The same extract batch goes on in a later step, behind its own latest row.
+    rest = spark.createDataFrame([("AA", 2, t - dt.timedelta(days=60), l1)], schema)
+    idle = spark.createDataFrame([("AA", 9, None, l1)], schema)
+    last = spark.createDataFrame([("AA", 1, t, l2), ("AA", 3, t - dt.timedelta(days=36), l2)], schema)
+    handle = watermark_stream.make_batch_handler(spark, f"{tmp_dir}/state")
+    for epoch, batch in enumerate([first, idle, rest, idle, last, idle]):
+        handle(batch, epoch)
+    got = sorted(map(tuple, watermark_stream.current_counts(spark, f"{tmp_dir}/state").collect()))
+    assert got == [("AA", dt.date(2023, 10, 21), 1, 1), ("AA", dt.date(2023, 12, 20), 1, 1)]
+
+
+def test_state_holds_no_personal_data(spark, golden, tmp_dir):
+    orders = spark.read.parquet(f"{golden}/order_extract.parquet").withColumn("billing_email", F.lit("made-up@shop.example"))
+    codes = orders.select("store_code").distinct()
+    staging_stream.make_batch_handler(spark, codes, f"{tmp_dir}/state", with_daily=True)(orders, 0)
+    lines = [("orders_AA_1.csv", 1, "order_id,billing_email,order_created_utc,net_revenue"), ("orders_BB_1.csv", 1, "order_id")]
+    lines += [("orders_AA_1.csv", 2, "1,made-up@shop.example,2025-01-02 00:00:00,1.00")]
+    frame = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    csv_stream.make_batch_handler(spark, f"{tmp_dir}/csv")(frame, 0)
+    stored = spark.read.option("recursiveFileLookup", True).format("binaryFile")
+    for root in ("state", "csv"):
+        files = stored.load(f"{tmp_dir}/{root}")
+        assert files.count() > 0
+        assert files.filter(F.col("content").cast("string").contains("made-up@")).count() == 0
+    per_file = sorted(map(tuple, csv_stream.ingested(spark, f"{tmp_dir}/csv")[2].collect()))
+    assert per_file == [("orders_AA_1.csv", 1, 0), ("orders_BB_1.csv", 0, 0)]
