@@ -24,6 +24,13 @@ def build_fact_orders(stg_orders: DataFrame, dim_store: DataFrame) -> DataFrame:
     )
 
 
+def build_order_lines(stg_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Staged lines with their order's shop key, time and date key: all that
+    reports need which do not look at product keys."""
+    orders = fact_orders.select("store_code", "order_id", "store_key", "order_created_utc", "date_key")
+    return product_variants(stg_items).join(orders, ["store_code", "order_id"])
+
+
 def build_fact_order_items(stg_items: DataFrame, fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Staged lines with their order's shop key, time and date key, and the
     key and spelling of their product variant.
@@ -32,8 +39,7 @@ def build_fact_order_items(stg_items: DataFrame, fact_orders: DataFrame, dim_pro
     hot variant (say gift wrap on a tenth of all lines) is split by AQE's
     skew-join handling rather than sent to one task.
     """
-    orders = fact_orders.select("store_code", "order_id", "store_key", "order_created_utc", "date_key")
-    lines = product_variants(stg_items).join(orders, ["store_code", "order_id"])
+    lines = build_order_lines(stg_items, fact_orders)
     products = dim_product.select(
         "store_key",
         "product_id",

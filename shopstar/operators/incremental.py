@@ -33,13 +33,12 @@ def accepted_batch_rows(batches: DataFrame, store_codes: DataFrame) -> DataFrame
         F.col("latest_rows").alias("all_rows"),
     )
     accepted = staging.judge_orders(resolved, store_codes).accepted
-    newest = accepted.groupBy(*ORDER_KEY).agg(F.max(F.struct("loaded_at", *[c for c in ORDER_COLUMNS if c not in ORDER_KEY and c != "loaded_at"])).alias("_r"))
-    return newest.select(*[F.col(c) if c in ORDER_KEY else F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS])
+    return newest_rows(accepted)
 
 
-def upsert_orders(staged: DataFrame, batches: DataFrame, store_codes: DataFrame) -> DataFrame:
-    """Staging after applying ``batches`` (all later than every batch already
-    applied to ``staged``)."""
-    incoming = accepted_batch_rows(batches, store_codes)
-    kept = staged.join(incoming.select(*ORDER_KEY), list(ORDER_KEY), "left_anti")
-    return kept.select(*ORDER_COLUMNS).unionByName(incoming.select(*ORDER_COLUMNS))
+def newest_rows(accepted: DataFrame) -> DataFrame:
+    """Staging after applying all batches of ``accepted``: each key's row of
+    the latest batch in which it was accepted."""
+    values = [c for c in ORDER_COLUMNS if c not in (*ORDER_KEY, "loaded_at")]
+    newest = accepted.groupBy(*ORDER_KEY).agg(F.max(F.struct("loaded_at", *values)).alias("_r"))
+    return newest.select(*[F.col(c) if c in ORDER_KEY else F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS])

@@ -71,6 +71,15 @@ def densify(entities: DataFrame, calendar: DataFrame) -> DataFrame:
     return F.broadcast(entities).crossJoin(calendar)
 
 
+def daily_orders(dim_store: DataFrame, dim_date: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Gap-free daily orders and revenue per shop, without reading any lines."""
+    grid = densify(dim_store.select("store_key", "store_code"), dim_date)
+    joined = drill_across(grid, [order_totals(fact_orders, ["store_key", "date_key"])], ["store_key", "date_key"])
+    return joined.withColumn("orders", F.coalesce(F.col("orders"), F.lit(0)).cast("long")).withColumn(
+        "net_revenue", F.coalesce(F.col("net_revenue"), F.lit(0)).cast("decimal(22,2)")
+    )
+
+
 def kpi_daily_store(dim_store: DataFrame, dim_date: DataFrame, fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Gap-free daily KPIs: every shop on every calendar day, measures zero
     filled before the ratios."""

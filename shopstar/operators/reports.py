@@ -96,6 +96,11 @@ def store_rank_by_month(fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue(daily: DataFrame) -> DataFrame:
+    """Net revenue per shop and calendar month, months without orders included."""
+    return daily.groupBy("store_code", "year", "month").agg(F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"))
+
+
 def year_over_year_monthly(monthly: DataFrame) -> DataFrame:
     cur = monthly.select("store_code", "year", "month", "net_revenue")
     prev = monthly.select(
@@ -344,8 +349,21 @@ def store_revenue_trend(daily: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def weekly_revenue_forecast(weekly: DataFrame, horizon: int = 8, level_weeks: int = 13) -> DataFrame:
-    """Forecast the next ``horizon`` ISO weeks per shop.
+def full_trading_weeks(daily: DataFrame) -> DataFrame:
+    """Revenue of the ISO weeks that the calendar covers whole, from each
+    shop's first order on.  A week cut short, or one before the shop opened,
+    says nothing about what the shop sells in a week."""
+    opened = daily.filter("orders > 0").groupBy("store_code").agg(F.min("date").alias("_opened"))
+    weeks = daily.groupBy("store_code", "iso_yearweek", "week_start_date").agg(
+        F.count(F.lit(1)).alias("_days"), F.sum("net_revenue").alias("net_revenue")
+    )
+    whole = weeks.join(F.broadcast(opened), "store_code").filter("_days = 7 and week_start_date >= _opened")
+    return whole.drop("_days", "_opened")
+
+
+def weekly_revenue_forecast(daily: DataFrame, horizon: int = 8, level_weeks: int = 13) -> DataFrame:
+    """Forecast the ``horizon`` ISO weeks after each shop's last full week.
+    Shops without a full trading week have no forecast.
 
     Multiplicative seasonal model from sufficient statistics: a seasonal
     index per ISO week number (mean revenue of that week number over the
@@ -353,7 +371,7 @@ def weekly_revenue_forecast(weekly: DataFrame, horizon: int = 8, level_weeks: in
     weeks) and a trend (least-squares slope of the de-seasonalized series).
     Everything is a grouped aggregate over the per-shop weekly series.
     """
-    w = weekly.select(
+    w = full_trading_weeks(daily).select(
         "store_code",
         "week_start_date",
         (F.col("iso_yearweek") % 100).cast("int").alias("iso_week"),

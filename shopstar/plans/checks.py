@@ -17,7 +17,7 @@ def run_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_kpis(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    summary = metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.fact_order_items)
+    summary = metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.order_lines)
     return checks.reconcile_kpis(w.fact_orders, summary)
 
 

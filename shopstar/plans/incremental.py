@@ -12,49 +12,35 @@ from shopstar.session import materialize, scratch_path
 from shopstar.sources.extracts import Extracts
 from shopstar.streaming import state
 
-STAGING = "stg_orders"
+ACCEPTED = "accepted_orders"
+APPLIED = "applied_batches"
 BATCH_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType())])
 
 
-def last_applied(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]:
-    """Epoch of the newest staging slot and the last batch applied to it."""
-    slot = state.latest_slot(spark, root, STAGING)
-    if slot is None:
-        return None, spark.createDataFrame([], BATCH_SCHEMA)
-    marker = state.read_marker(spark, root, STAGING, slot)
-    return int(marker["epoch"]), spark.read.parquet(state.slot_path(root, f"{STAGING}_epoch", slot)).select("loaded_at")
-
-
-def apply_pending_batches(
-    spark: SparkSession, extracts: Extracts, root: str, batches_per_step: int = 1
-) -> DataFrame:
+def apply_pending_batches(spark: SparkSession, extracts: Extracts, root: str) -> DataFrame:
     """Apply every extract batch newer than the last applied one, in
-    ascending ``loaded_at`` order, ``batches_per_step`` at a time.
+    ascending ``loaded_at`` order, and return the staged orders.
 
-    Each step writes the new staging table and then its marker, which
-    records the last applied batch.  A stop between steps resumes after that
-    batch; a step cut short is redone from the previous slot, so applying a
-    batch twice changes nothing.
+    A step reads one batch and writes its accepted rows to a folder of their
+    own, then notes the batch as applied.  A stop resumes after the last noted
+    batch; a step cut short is written again, so nothing is applied twice.
+    Reading takes each order's newest accepted row.
     """
     store_codes = materialize(dimensions.upsert_dim_store(extracts.store_feed).dim_store.select("store_code"))
     orders = extracts.order_extract
-    staged_schema = orders.select(*ORDER_COLUMNS).schema
-    epoch, done = last_applied(spark, root)
-    through = done.agg(F.max("loaded_at").alias("m"))
-    pending = orders.select("loaded_at").distinct().crossJoin(through).filter(
-        F.col("m").isNull() | (F.col("loaded_at") > F.col("m"))
-    )
+    applied = state.read_changes(spark, root, APPLIED, BATCH_SCHEMA)
+    last, steps = applied.agg(F.unix_micros(F.max("loaded_at")), F.count(F.lit(1))).first()
+    batches = orders.select(F.unix_micros("loaded_at").alias("at")).distinct()
+    if last is not None:
+        batches = batches.filter(F.col("at") > last)
     # One value per extract batch: a short, bounded list.
-    batches = [r["loaded_at"] for r in pending.orderBy("loaded_at").collect()]
-    epoch = -1 if epoch is None else epoch
-    for start in range(0, len(batches), batches_per_step):
-        epoch += 1
-        chunk = spark.createDataFrame([(t,) for t in batches[start : start + batches_per_step]], BATCH_SCHEMA)
-        batch_rows = orders.join(F.broadcast(chunk), "loaded_at", "left_semi")
-        staged = state.read_state(spark, root, STAGING, staged_schema, before=epoch)
-        updated = incremental.upsert_orders(staged, batch_rows, store_codes)
-        state.write_state(spark, updated, root, STAGING, epoch, chunk.agg(F.max("loaded_at").alias("loaded_at")))
-    return state.read_state(spark, root, STAGING, staged_schema)
+    for step, row in enumerate(batches.orderBy("at").collect(), start=steps):
+        batch = orders.filter(F.col("loaded_at") == F.timestamp_micros(F.lit(row["at"])))
+        state.write_changes(incremental.accepted_batch_rows(batch, store_codes), root, ACCEPTED, step)
+        noted = spark.range(1).select(F.timestamp_micros(F.lit(row["at"])).alias("loaded_at"))
+        state.write_changes(noted, root, APPLIED, step)
+    accepted = state.read_changes(spark, root, ACCEPTED, orders.select(*ORDER_COLUMNS).schema)
+    return incremental.newest_rows(accepted)
 
 
 def incremental_merge_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def cross_store_sku_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_line_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return products.approx_line_total_quantiles(Warehouse.from_folder(spark, folder).fact_order_items)
+    return products.approx_line_total_quantiles(Warehouse.from_folder(spark, folder).order_lines)
 
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,8 @@ WAREHOUSE_TABLES = (
     "fact_orders",
     "fact_order_items",
 )
+# Returns and refunds are negative in valid data: reported, but no reason to keep readers on old tables.
+REPORTED_ONLY = ("neg_net_revenue", "neg_qty", "neg_line_total")
 KPI_VIEWS = ("kpi_store_summary", "kpi_daily_store", "revenue_mix_store")
 
 
@@ -115,10 +117,11 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 def refresh(spark: SparkSession, extracts: Extracts, root: str, as_of: _dt.datetime | None = None, require_checks: bool = False) -> RefreshResult:
     """Full, repeatable refresh.  Publishes the new version (all tables at
     once, by one manifest row) unless ``require_checks`` is set and a check
-    fails; failing checks are reported either way."""
+    fails other than those for negative amounts; failing checks are reported
+    either way."""
     as_of = as_of or refresh_as_of(extracts)
     version, tables, report = build_version(spark, extracts, root, as_of)
-    passed = report.filter(~F.col("passed")).count() == 0
+    passed = report.filter(~F.col("passed") & ~F.col("check_name").isin(*REPORTED_ONLY)).count() == 0
     published = passed or not require_checks
     if published:
         sinks.publish_version(spark, root, version, WAREHOUSE_TABLES, as_of)
@@ -159,8 +162,8 @@ def publish_bi_extracts(spark: SparkSession, folder: str, out: str | None = None
     out = out or scratch_path(spark, "bi")
     w = Warehouse.from_folder(spark, folder)
     views = {
-        "kpi_store_summary": metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.fact_order_items),
-        "kpi_daily_store": metrics.kpi_daily_store(w.dim_store, w.dim_date, w.fact_orders, w.fact_order_items),
+        "kpi_store_summary": metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.order_lines),
+        "kpi_daily_store": metrics.kpi_daily_store(w.dim_store, w.dim_date, w.fact_orders, w.order_lines),
         "revenue_mix_store": metrics.revenue_mix_store(w.dim_store, w.dim_product, w.fact_order_items),
     }
     for df in views.values():

@@ -9,23 +9,33 @@ from shopstar.plans.warehouse import Warehouse
 
 
 def _daily(w: Warehouse) -> DataFrame:
-    return metrics.kpi_daily_store(w.dim_store, w.dim_date, w.fact_orders, w.fact_order_items)
+    return metrics.kpi_daily_store(w.dim_store, w.dim_date, w.fact_orders, w.order_lines)
+
+
+def _daily_orders(w: Warehouse) -> DataFrame:
+    return metrics.daily_orders(w.dim_store, w.dim_date, w.fact_orders)
+
+
+def _named(view: DataFrame, name: str) -> DataFrame:
+    """Let SQL users of the session query the view by its name."""
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def kpi_store_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All-time orders, revenue, AOV, units, ASP and units per order per shop."""
     w = Warehouse.from_folder(spark, folder)
-    return metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.fact_order_items)
+    return _named(metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.order_lines), "kpi_store_summary")
 
 
 def kpi_daily_store(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free daily KPIs for every shop and calendar day."""
-    return _daily(Warehouse.from_folder(spark, folder))
+    return _named(_daily(Warehouse.from_folder(spark, folder)), "kpi_daily_store")
 
 
 def revenue_mix_store(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return metrics.revenue_mix_store(w.dim_store, w.dim_product, w.fact_order_items)
+    return _named(metrics.revenue_mix_store(w.dim_store, w.dim_product, w.fact_order_items), "revenue_mix_store")
 
 
 def status_mix_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,19 +59,19 @@ def store_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_over_year_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.year_over_year_monthly(reports.kpi_monthly_store(_daily(Warehouse.from_folder(spark, folder))))
+    return reports.year_over_year_monthly(reports.monthly_revenue(_daily_orders(Warehouse.from_folder(spark, folder))))
 
 
 def running_revenue_store(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_revenue_store(_daily(Warehouse.from_folder(spark, folder)))
+    return reports.running_revenue_store(_daily_orders(Warehouse.from_folder(spark, folder)))
 
 
 def seven_day_moving_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.seven_day_moving_revenue(_daily(Warehouse.from_folder(spark, folder)))
+    return reports.seven_day_moving_revenue(_daily_orders(Warehouse.from_folder(spark, folder)))
 
 
 def day_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.day_of_week_profile(_daily(Warehouse.from_folder(spark, folder)))
+    return reports.day_of_week_profile(_daily_orders(Warehouse.from_folder(spark, folder)))
 
 
 def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,27 +98,27 @@ def store_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return reports.orders_without_items(w.fact_orders, w.fact_order_items)
+    return reports.orders_without_items(w.fact_orders, w.order_lines)
 
 
 def order_item_revenue_gap(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return reports.order_item_revenue_gap(w.fact_orders, w.fact_order_items)
+    return reports.order_item_revenue_gap(w.fact_orders, w.order_lines)
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return reports.basket_size_distribution(w.fact_orders, w.fact_order_items)
+    return reports.basket_size_distribution(w.fact_orders, w.order_lines)
 
 
 def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_revenue_anomalies(_daily(Warehouse.from_folder(spark, folder)))
+    return reports.daily_revenue_anomalies(_daily_orders(Warehouse.from_folder(spark, folder)))
 
 
 def store_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
-    return reports.store_revenue_trend(_daily(w), w.dim_date)
+    return reports.store_revenue_trend(_daily_orders(w), w.dim_date)
 
 
 def weekly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekly_revenue_forecast(reports.kpi_weekly_store(_daily(Warehouse.from_folder(spark, folder))))
+    return reports.weekly_revenue_forecast(_daily_orders(Warehouse.from_folder(spark, folder)))

@@ -79,6 +79,11 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return dimensions.build_dim_product(self.stg_order_items, self.dim_store, self.as_of)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """The line fact without product keys, which needs no product dimension."""
+        return facts.build_order_lines(self.stg_order_items, self.fact_orders)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return facts.build_fact_order_items(self.stg_order_items, self.fact_orders, self.dim_product)
@@ -131,3 +136,7 @@ class PublishedWarehouse(Warehouse):
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return self._table("fact_order_items")
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return self.fact_order_items

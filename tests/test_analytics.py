@@ -3,7 +3,9 @@ their defining properties."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -119,6 +121,24 @@ def test_daily_sums_equal_summary_and_trend_fits(spark, data_dir):
         slope = sum((t - mt) * (y - my) for t, y in pts) / sum((t - mt) ** 2 for t, _ in pts)
         assert math.isclose(trend[code]["slope"], slope, rel_tol=1e-6, abs_tol=1e-9)
         assert trend[code]["days"] == n
-    forecast = reports.weekly_revenue_forecast(reports.kpi_weekly_store(daily))
+    forecast = reports.weekly_revenue_forecast(daily)
     assert forecast.groupBy("store_code").count().filter("count != 8").count() == 0
     assert forecast.filter("forecast_net_revenue < 0").count() == 0
+
+
+def test_forecast_learns_from_full_trading_weeks_only(spark):
+    monday = dt.date(2024, 1, 1)
+    days = [monday + dt.timedelta(days=d) for d in range(7 * 6 + 2)]
+    rows = []
+    for day in days:
+        iso = day.isocalendar()
+        opened = day >= monday + dt.timedelta(days=14)
+        for code, trades in (("AA", True), ("BB", opened), ("CC", False)):
+            start = day - dt.timedelta(days=day.weekday())
+            rows.append((code, day, iso[0] * 100 + iso[1], start, int(trades), D("10.00") if trades else D(0)))
+    daily = spark.createDataFrame(
+        rows, "store_code string, date date, iso_yearweek int, week_start_date date, orders bigint, net_revenue decimal(22,2)"
+    )
+    got = {(r["store_code"], r["step"]): (r["week_start_date"], r["forecast_net_revenue"]) for r in reports.weekly_revenue_forecast(daily).collect()}
+    # Steady sales of 70 a week go on, whenever the shop opened; the week cut short comes first.
+    assert got == {(c, n): (monday + dt.timedelta(weeks=5 + n), D("70.00")) for c in ("AA", "BB") for n in range(1, 9)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstar.plans import refresh
 from shopstar.sources import sinks
@@ -53,6 +54,19 @@ def test_swap_waits_for_checks(spark, golden, tmp_dir):
     assert sinks.current_version(spark, root) == 2
 
 
+def test_swap_reports_negative_amounts_but_stops_at_other_faults(spark, golden, tmp_dir, monkeypatch):
+    real = refresh.checks.run_checks
+
+    def failing(name):
+        return lambda *tables: real(*tables).withColumn("passed", F.col("passed") & (F.col("check_name") != name))
+
+    monkeypatch.setattr(refresh.checks, "run_checks", failing("neg_qty"))
+    assert {r["live_version"] for r in refresh.load_and_swap_refresh(spark, golden, f"{tmp_dir}/wh").collect()} == {1}
+    monkeypatch.setattr(refresh.checks, "run_checks", failing("dup_fact_orders"))
+    out = refresh.load_and_swap_refresh(spark, golden, f"{tmp_dir}/wh").collect()
+    assert {(r["loaded_version"], r["live_version"], r["swapped"]) for r in out} == {(2, 1, False)}
+
+
 def test_publish_refuses_row_level_frames(spark, golden, tmp_dir):
     out = refresh.publish_bi_extracts(spark, golden, f"{tmp_dir}/bi")
     assert sorted((r["view_name"], r["grain"], r["rows_written"]) for r in out.collect()) == [
