@@ -7,6 +7,10 @@ and blocks of one parent element, are tied together the more strongly the
 closer they are in the document tree.  The maximum flow through the network
 shows the cheapest way to part them, so a doubtful block goes with its
 surroundings.
+
+Names such as ``has-sidebar`` also stand on elements that wrap a whole page, and
+some sites put every page into one form.  So a form or a telling name marks
+boilerplate only where most of the page's text is elsewhere.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +39,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold a page's article, and those that surround it.
 CONTENT_TAGS = frozenset("article main".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 #: Words in a class, id or role that mark boilerplate.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments consent "
@@ -41,6 +47,8 @@ BOILERPLATE_WORDS = frozenset(
     "notices pagination popup promo promoted related replies reply respond search share sharing sidebar signup "
     "skyscraper social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+#: Those of them that name texts which can be far longer than the article.
+LONG_WORDS = frozenset("comment comments consent cookie cookies disqus gdpr related replies reply respond".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Classifier weights: evidence for content is positive.
@@ -49,41 +57,71 @@ PER_LOG_WORD = 0.6
 LINKED = -4.0
 IN_CONTENT_TAG = 6.0
 IN_BOILERPLATE = -14.0
+#: A form or named element wraps the page if it holds so many times the text
+#: outside all such elements; the second figure is for ``LONG_WORDS``.
+WRAPS, LONG_WRAPS = 1, 50
+#: Words in an article or main element count so many times in that comparison.
+ARTICLE_WORD = 4
 #: Strength of the tie between two blocks that share their parent.
 TIE = 1.5
 
 
+@dataclass
+class Element:
+    """An element of a page; those inside it are the next ones, up to ``end``."""
+
+    tag: str
+    parent: int
+    names: frozenset[str] = frozenset()
+    #: Whether it is boilerplate wherever it stands, or unless it wraps the page.
+    surely: bool = False
+    maybe: bool = False
+    #: What a word in it counts when elements are compared, and the sum for its own words.
+    word: int = 1
+    weight: int = 0
+    end: int = 0
+
+
 @dataclass
 class Block:
     """A run of text between two block boundaries."""
 
     elements: tuple[int, ...]
-    evidence: float
+    inside: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    evidence: float = 0.0
 
 
 class _BlockReader(HTMLParser):
-    """Splits a page into blocks.  Open elements are kept as (tag, number,
-    evidence that it gives to what it holds)."""
+    """Splits a page into blocks.  Open elements are kept as (tag, number);
+    number 0 is the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, float]] = []
+        self.elements = [Element("", 0)]
+        self.open: list[tuple[str, int]] = []
         self.current: Block | None = None
-        self.count = self.silent = self.links = 0
+        self.silent = self.links = 0
 
-    def _evidence(self, tag: str, attrs: list[tuple[str, str | None]]) -> float:
-        outer = self.open[-1][2] if self.open else 0.0
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
+        parent = self.open[-1][1] if self.open else 0
         named = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        words = {word.lower() for word in _NAME_WORDS.findall(named)}
-        if tag in BOILERPLATE_TAGS or (tag == "header" and outer <= 0) or any(key == "hidden" for key, _ in attrs):
-            return min(outer, 0.0) + IN_BOILERPLATE
-        if words & BOILERPLATE_WORDS and tag not in ("html", "body", *CONTENT_TAGS) and not (outer > 0 and "header" in words):
-            return min(outer, 0.0) + IN_BOILERPLATE
-        return IN_CONTENT_TAG if tag in CONTENT_TAGS and outer >= 0 else outer
+        names = BOILERPLATE_WORDS.intersection(word.lower() for word in _NAME_WORDS.findall(named))
+        surely = tag in BOILERPLATE_TAGS or any(key == "hidden" for key, _ in attrs)
+        maybe = tag == "form" or (bool(names) and tag not in ("html", "body", *CONTENT_TAGS))
+        word = self.elements[parent].word
+        if surely or (tag == "header" and word == 1):
+            word = 0
+        elif word and tag in CONTENT_TAGS:
+            word = ARTICLE_WORD
+        if tag == "main":
+            # A page has one main element, so what holds it wraps the page.
+            for _, outer in self.open:
+                self.elements[outer].maybe = False
+        return Element(tag, parent, names, surely, maybe, word)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and self.current:
@@ -94,8 +132,8 @@ class _BlockReader(HTMLParser):
                 self._close_paragraph()
         if tag in VOID:
             return
-        self.count += 1
-        self.open.append((tag, self.count, self._evidence(tag, attrs)))
+        self.elements.append(self._element(tag, attrs))
+        self.open.append((tag, len(self.elements) - 1))
         self.silent += tag in SILENT
         self.links += tag == "a"
 
@@ -109,7 +147,8 @@ class _BlockReader(HTMLParser):
                 return
 
     def _leave(self, depth: int) -> None:
-        for tag, _, _ in self.open[depth:]:
+        for tag, number in self.open[depth:]:
+            self.elements[number].end = len(self.elements)
             self.silent -= tag in SILENT
             self.links -= tag == "a"
         del self.open[depth:]
@@ -131,12 +170,56 @@ class _BlockReader(HTMLParser):
             if not data.strip():
                 return
             outer = [o for o in self.open if o[0] not in INLINE]
-            self.current = Block(tuple(o[1] for o in outer), self.open[-1][2] if self.open else 0.0)
+            self.current = Block(tuple(o[1] for o in outer), self.open[-1][1] if self.open else 0)
             self.blocks.append(self.current)
         self.current.pieces.append(data)
         if self.links:
             self.current.linked += len(data.split())
 
+    def close(self) -> None:
+        super().close()
+        self._leave(0)
+        self.elements[0].end = len(self.elements)
+
+
+def element_evidence(elements: list[Element]) -> list[float]:
+    """The evidence that each element gives to its text.
+
+    The page is walked without its forms and named elements first.  Of these,
+    the one with the most text is then taken as a wrapper, and walked as well,
+    as long as it holds more than what has been walked so far.
+    """
+    upto = [0, *accumulate(e.weight for e in elements)]
+    found = [IN_BOILERPLATE] * len(elements)
+    found[0] = 0.0
+    walked = elements[0].weight
+    waiting: list[tuple[bool, int, int]] = []
+
+    def walk(at: int, end: int) -> int:
+        weight = 0
+        while at < end:
+            element = elements[at]
+            outer = found[element.parent]
+            in_article = outer > 0
+            if element.surely or (element.tag == "header" and not in_article):
+                at = element.end
+            elif element.maybe and not (in_article and "header" in element.names):
+                heappush(waiting, (bool(element.names & LONG_WORDS), upto[at] - upto[element.end], at))
+                at = element.end
+            else:
+                found[at] = IN_CONTENT_TAG if element.tag in CONTENT_TAGS else outer
+                weight += element.weight
+                at += 1
+        return weight
+
+    walked += walk(1, len(elements))
+    while waiting:
+        long, held, at = heappop(waiting)
+        if -held > (LONG_WRAPS if long else WRAPS) * walked:
+            found[at] = found[elements[at].parent]
+            walked += elements[at].weight + walk(at + 1, elements[at].end)
+    return found
+
 
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, white space turned into single spaces."""
@@ -145,6 +228,11 @@ def read_blocks(html: str) -> list[Block]:
     reader.close()
     for block in reader.blocks:
         block.text = " ".join("".join(block.pieces).split())
+        inside = reader.elements[block.inside]
+        inside.weight += inside.word * max(len(block.text.split()) - block.linked, 0)
+    evidence = element_evidence(reader.elements)
+    for block in reader.blocks:
+        block.evidence = evidence[block.inside]
     return [block for block in reader.blocks if block.text]
 
 

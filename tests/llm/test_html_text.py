@@ -63,6 +63,27 @@ def test_pages_without_an_article_element():
     assert main_text(page + '<div class="footer">Imprint</div>') == f"{story.strip()}\nYes.\n{story.strip()}"
 
 
+STORY = "<p>The mill was sold in spring, and its new owners want to grind rye again.</p>" * 4
+TEXT = "\n".join(["The mill was sold in spring, and its new owners want to grind rye again."] * 4)
+AROUND = '<div class="menu"><p>All parts of this site</p></div>'
+TALK = '<div class="comments">' + "<article><p>I have been there and did not like it at all.</p></article>" * 40 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<form id="aspnetForm">{AROUND}<div>{STORY}</div><form class="search">Find a page</form></form>',
+        f'<form id="aspnetForm"><div class="layout has-sidebar">{AROUND}{STORY}{TALK}</div></form>',
+        f'<div class="layout has-sidebar"><article>{STORY}</article>{AROUND}</div>{TALK}',
+        f'<div class="with-header"><main>{STORY}</main></div>{TALK}',
+        f'<article><div class="text share">{STORY}</div></article>{TALK}',
+        f'<div class="story">{STORY}</div>{AROUND}{TALK}',
+    ],
+)
+def test_wrappers_of_a_page_are_no_boilerplate_but_what_they_hold_can_be(page):
+    assert main_text(page) == TEXT
+
+
 @pytest.mark.parametrize("html", ["", " ", "<", "<p", "&amp", "<html></html>", "</p></div>", "<nav>x</nav>", "<!--"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
