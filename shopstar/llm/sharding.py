@@ -3,7 +3,8 @@
 The texts are laid out in one line, ordered by a hash, and the line is cut
 into contiguous shards.  The cuts come from the smallest shard capacity that
 still fits all texts: a binary search over capacities, each tried by filling
-shard after shard greedily.
+shard after shard greedily.  A text whose copies exceed an even share gets a
+shard of its own first, so that it doesn't set the capacity of the others.
 
 The line is made of atoms that a cut never splits.  An atom is a range of the
 hash, so it holds whole groups of equal texts, and there are at most
@@ -29,11 +30,13 @@ NUMBERED_PARTS = 512
 
 def cuts_for(sizes: list[int], capacity: int, shards: int) -> list[int] | None:
     """Where greedy filling up to ``capacity`` starts each shard after the
-    first, or None if ``shards`` shards do not hold all of ``sizes``."""
+    first, or None if ``shards`` shards do not hold all of ``sizes``.  No shard
+    stays empty if there are enough sizes."""
     upto = [0, *accumulate(sizes)]
     starts, at = [], 0
-    for _ in range(shards):
-        at = bisect_right(upto, upto[at] + capacity) - 1
+    for later in reversed(range(shards)):
+        full = bisect_right(upto, upto[at] + capacity) - 1
+        at = min(full, max(len(sizes) - later, at))
         starts.append(at)
     return starts[:-1] if at == len(sizes) else None
 
@@ -50,6 +53,28 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return low
 
 
+def shards_of(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each of ``sizes``.  One above the even share of what is
+    left has the shard to itself; the others are cut into the remaining shards."""
+    alone: list[int] = []
+    left = sum(sizes)
+    for at in sorted(range(len(sizes)), key=lambda at: -sizes[at]):
+        if sizes[at] * (shards - len(alone)) <= left:
+            break
+        alone.append(at)
+        left -= sizes[at]
+    own = set(alone)
+    line = [at for at in range(len(sizes)) if at not in own]
+    rest = [sizes[at] for at in line]
+    cuts = cuts_for(rest, smallest_capacity(rest, shards - len(alone)), shards - len(alone)) or []
+    found = [0] * len(sizes)
+    for place, at in enumerate(line):
+        found[at] = bisect_right(cuts, place)
+    for shard, at in enumerate(alone, shards - len(alone)):
+        found[at] = shard
+    return found
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every row of ``docs`` to one of ``shards`` shards.
 
@@ -73,9 +98,10 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
     )
     atoms = [(r.atom, r.bytes) for r in sized.groupBy("atom").agg(F.sum("size").alias("bytes")).orderBy("atom").collect()]
     sizes = [size for _, size in atoms]
-    cuts = cuts_for(sizes, smallest_capacity(sizes, shards), shards) or []
-    first_atoms = [atoms[at][0] for at in cuts if at < len(atoms)]
-    shard = sum((F.when(F.col("atom") >= first, 1).otherwise(0) for first in first_atoms), F.lit(0))
+    placed = shards_of(sizes, shards)
+    # Runs of atoms with one shard: at most two for each shard.
+    starts = [(atoms[at][0], placed[at]) for at in range(len(atoms)) if not at or placed[at] != placed[at - 1]]
+    shard = F.coalesce(*(F.when(F.col("atom") >= first, of) for first, of in reversed(starts)), F.lit(0))
 
     parted = sized.withColumn("shard", shard.cast("int")).withColumn(
         "part", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(NUMBERED_PARTS)).cast("int")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopstar.llm.sharding import cuts_for, shard_by_bytes, smallest_capacity
+from shopstar.llm.sharding import cuts_for, shard_by_bytes, shards_of, smallest_capacity
 
 
 @settings(max_examples=60, deadline=None)
@@ -21,6 +21,24 @@ def test_smallest_capacity_equals_trying_all_cuts(sizes, shards):
     assert cuts_for(sizes, best, shards) is not None
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=30), st.integers(1, 6))
+def test_no_shard_stays_empty_where_there_are_enough_sizes(sizes, shards):
+    placed = shards_of(sizes, shards)
+    assert len(set(placed)) == min(len(sizes), shards)
+    assert all(0 <= shard < shards for shard in placed)
+
+
+def test_a_text_above_the_even_share_leaves_the_others_even(documents):
+    rows = [(i, f"note {i} " * 20) for i in range(3000)] + [(5000 + i, "the same long text " * 50) for i in range(300)]
+    placed = shard_by_bytes(documents(rows), 16).toPandas()
+    held = placed.groupby("shard")["size"].sum()
+    hot = placed[placed.doc_id >= 5000].shard.unique()
+    assert len(held) == 16 and len(hot) == 1
+    others = held.drop(hot)
+    assert others.max() < 1.05 * others.min()
+
+
 def test_equal_texts_share_a_shard_and_slots_are_gapless(documents):
     rows = [(i, f"text {i % 40} " * (1 + i % 7)) for i in range(400)]
     rows += [(500, None), (501, ""), (None, "no id"), (7, "again"), (7, "again"), (900, "ä" * 30_000)]
