@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from shopstar.session import materialize
 
-#: A segment stays as it is if it has this share of its branch's addresses, and so many of them.
-MIN_SHARE, MIN_PAGES = 0.02, 5
-#: Segments after so many are one wildcard together.
-MAX_DEPTH = 6
+#: A segment stays as it is if so many addresses of its branch have it.
+MIN_PAGES = 5
 #: A branch is its own if its share of good pages is so many standard errors off its parent's.
 APART = 2.5
 #: Weight of the parent's share, in pages.
@@ -56,28 +54,30 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def add_templates(addresses: DataFrame) -> DataFrame:
     """Add ``templates`` to ``addresses`` (``host``, ``path``): the branches of
-    the host's tree that a path runs through, from the root on."""
+    the host's tree that a path runs through, from the root on.
+
+    The tree grows level by level while any branch has ``MIN_PAGES`` addresses
+    that go on; what is left of a path then is one wildcard.
+    """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     walked = addresses.withColumn("segments", segments).withColumn("templates", F.array(F.lit("/")))
-    depth = walked.agg(F.max(F.size("segments"))).first()[0] or 0
-    for at in range(min(depth, MAX_DEPTH)):
-        here = F.element_at("templates", -1)
-        inside = walked.filter(F.size("segments") > at).select("host", here.alias("branch"), F.get("segments", F.lit(at)).alias("segment"))
-        children = inside.groupBy("host", "branch", "segment").agg(F.count(F.lit(1)).alias("pages"))
-        totals = children.groupBy("host", "branch").agg(F.sum("pages").alias("all_pages"))
-        # At most 1 / MIN_SHARE segments of a branch stay as they are.
-        fixed = children.filter(F.col("pages") >= MIN_PAGES).join(totals, ["host", "branch"])
-        fixed = fixed.filter(F.col("pages") >= MIN_SHARE * F.col("all_pages")).select(
-            F.col("host").alias("of_host"), F.col("branch").alias("of_branch"), "segment"
-        )
-        on = (F.col("host") == F.col("of_host")) & (here == F.col("of_branch")) & (F.get("segments", F.lit(at)) == F.col("segment"))
-        rest = F.lit("**" if at == MAX_DEPTH - 1 else "*")
-        child = F.concat(here, F.coalesce("segment", rest), F.lit("/"))
-        grown = F.when(F.size("segments") > at, F.concat("templates", F.array(child))).otherwise(F.col("templates"))
+    here, at = F.element_at("templates", -1), 0
+    while True:
+        goes_on, segment = F.size("segments") > at, F.get("segments", F.lit(at))
+        inside = walked.filter(goes_on).select("host", here.alias("branch"), segment.alias("segment"))
+        largest = inside.groupBy("host", "branch").count().agg(F.max("count")).first()[0] or 0
+        if largest < MIN_PAGES:
+            rest = F.array(F.concat(here, F.lit("**/")))
+            return walked.withColumn("templates", F.when(goes_on, F.concat("templates", rest)).otherwise(F.col("templates"))).drop("segments")
+        fixed = inside.groupBy("host", "branch", "segment").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= MIN_PAGES)
+        fixed = fixed.select(F.col("host").alias("of_host"), F.col("branch").alias("of_branch"), "segment")
+        on = (F.col("host") == F.col("of_host")) & (here == F.col("of_branch")) & (segment == F.col("segment"))
+        child = F.concat(here, F.coalesce("segment", F.lit("*")), F.lit("/"))
+        grown = F.when(goes_on, F.concat("templates", F.array(child))).otherwise(F.col("templates"))
         walked = materialize(
             walked.join(fixed, on, "left").withColumn("templates", grown).drop("of_host", "of_branch", "segment"), "templates"
         )
-    return walked.drop("segments")
+        at += 1
 
 
 def template_purity(addresses: DataFrame) -> DataFrame:
@@ -102,6 +102,7 @@ def template_purity(addresses: DataFrame) -> DataFrame:
         differs = F.abs(F.col("n_good") / F.col("n") - base) > APART * error
         smoothed = (F.col("n_good") + SMOOTHING * base) / (F.col("n") + SMOOTHING)
         level = own.withColumn("purity", F.when(differs, smoothed).otherwise(base)).drop("parent_purity")
+        level = materialize(level, "template-purity")
         levels.append(level.select("host", "template", "purity"))
     empty = counts.select("host", "template", F.lit(1.0).alias("purity")).limit(0)
     return reduce(DataFrame.unionByName, levels, empty)

@@ -58,6 +58,18 @@ def test_poor_branch_is_blocked_and_similar_ones_merge(site):
     assert set(found.template) == {"/tag/*/", "/news/*/", "/blog/*/"}
 
 
+def test_small_sections_and_deep_branches_are_judged_on_their_own(spark):
+    # An invented host with 100 sections of 1% each, and one whose paths part after seven segments.
+    wide = [(f"http://wide.com/part{part}/{i}", int(part != 7)) for part in range(100) for i in range(30)]
+    deep = [(f"http://deep.com/a/b/c/d/e/f/g/{kind}/{i}", int(kind == "fine")) for kind in ("fine", "poor") for i in range(40)]
+    labels = spark.createDataFrame(wide + deep, "url string, good int")
+    pages = labels.select(F.monotonically_increasing_id().alias("page_id"), "url")
+    found = judge_urls(pages, labels, {"none.example/": "allow"}).toPandas()
+    poor = found.path.str.startswith("/part7/") | found.path.str.contains("/poor/")
+    assert (found.verdict[poor] == "block").all()
+    assert (found.verdict[~poor] == "allow").all()
+
+
 def test_all_pages_of_a_folder_get_a_verdict(spark, data_dir):
     found = judge_pages(spark, f"{data_dir}/sf0.01").toPandas()
     assert len(found) == 250 and found.page_id.is_unique
