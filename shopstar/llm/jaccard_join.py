@@ -33,19 +33,46 @@ from shopstar.session import materialize
 WORDS = 5
 #: Tokens in a sketch.
 TOKENS = 64
-#: A pair at the threshold is found with this chance at least; one run finds it with ``RUN_RECALL``.
-RECALL, RUN_RECALL = 0.9999, 0.6
-RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - RUN_RECALL))
+#: Similarity of near copies, and the chance at least with which a pair that has just that is found.
+SIMILAR, RECALL = 0.8, 0.9999
+#: So many of four buckets split by two tokens, the others by one.  Two sets then stay
+#: together at any depth if they share more than 4/7 of their sketches.
+TWICE_OF_4 = 3
 #: Buckets up to this size are compared pair by pair.
 SMALL = 40
 #: Shared part of the sketches from which a pair is proposed; it leaves room for a sketch's error.
-PROPOSED = 0.6
+PROPOSED = 0.55
 #: The same for pairs with the one set that a large bucket is compared with, and
 #: the part from which a set is done: what is 0.8 similar to it is then proposed too.
 NEAR_ONE, DONE = 0.3, 0.75
 #: Sets that meet in one task for the final comparison.
 BLOCK = 600
 
+
+def run_recall(shared: float) -> float:
+    """The least chance, over all depths, that one run keeps two sets together
+    that share this part of their sketches.
+
+    A pair in one bucket shares ``shared`` of the buckets below it.  The chance
+    ``r`` that it never parts solves r = 1 - (1 - t) (1 - shared r) - t (1 - shared r)^2,
+    where t is the part of buckets with two tokens.
+    """
+    twice = TWICE_OF_4 / 4
+    return max(0.0, ((1 + twice) * shared - 1) / (twice * shared**2)) if shared else 0.0
+
+
+def missed(runs: int) -> float:
+    """The chance that ``runs`` runs miss a pair at the threshold, over all
+    sketches that it can have."""
+    total = 0.0
+    for same in range(TOKENS + 1):
+        chance = math.comb(TOKENS, same) * SIMILAR**same * (1 - SIMILAR) ** (TOKENS - same)
+        total += chance * ((1 - run_recall(same / TOKENS)) ** runs if same >= PROPOSED * TOKENS else 1)
+    return total
+
+
+RUNS = next(runs for runs in range(1, 100) if missed(runs) <= 1 - RECALL)
+
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _FACTORS = np.random.default_rng(6).integers(1, 1 << 63, (2, TOKENS), dtype=np.uint64) | np.uint64(1)
 
@@ -150,13 +177,13 @@ def _compare(table: pa.Table) -> pa.Table:
 
 def _children(path: Column, sketch: Column) -> Column:
     """The buckets below ``path`` that a set with ``sketch`` falls into: one,
-    and in every fourth bucket a second one."""
+    and in three of four buckets a second one."""
 
     def child(nth: int) -> Column:
         at = F.pmod(F.xxhash64(path, F.lit(nth)), F.lit(TOKENS)).cast("int") + 1
         return F.xxhash64(path, at, F.element_at(sketch, at))
 
-    return F.when(F.pmod(path, F.lit(4)) == 0, F.array(child(0), child(1))).otherwise(F.array(child(0)))
+    return F.when(F.pmod(path, F.lit(4)) < TWICE_OF_4, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
 
 def _packs(key: str, rows: int) -> Column:

@@ -58,6 +58,25 @@ def test_equals_comparing_all_pairs(documents, monkeypatch, small, block):
     assert found == slowly(rows)
 
 
+def test_pairs_at_the_threshold_stay_together_in_deep_trees(spark):
+    tokens = jaccard_join.TOKENS
+    draw = random.Random(8)
+    pairs = []
+    for pair in range(1000):
+        one = [draw.getrandbits(31) for _ in range(tokens)]
+        other = list(one)
+        for at in draw.sample(range(tokens), round(0.2 * tokens)):
+            other[at] = -1 - one[at]
+        pairs.append((pair, pair * 7919, one, other))
+    together = spark.createDataFrame(pairs, "pair int, path bigint, one array<int>, other array<int>")
+    together = together.withColumn("path", F.xxhash64("path"))
+    for _ in range(8):
+        below = [jaccard_join._children(F.col("path"), F.col(side)) for side in ("one", "other")]
+        together = together.withColumn("path", F.explode(F.array_intersect(*below)))
+    kept = together.select("pair").distinct().count() / len(pairs)
+    assert (1 - kept) ** jaccard_join.RUNS < 1e-4
+
+
 def test_repeated_rows_and_empty_table(documents):
     found = join_similar(documents([(3, "a b"), (3, "a b"), (None, "a b"), (None, None)])).collect()
     assert sorted((r.doc_id or -1, r.class_id or -1, r.n_links) for r in found) == [(-1, -1, 0), (-1, 3, 2), (3, 3, 2), (3, 3, 2)]
