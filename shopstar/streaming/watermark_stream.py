@@ -4,11 +4,12 @@ behind the latest creation time of earlier extract batches.
 Batches are the distinct ``loaded_at`` values.  The watermark of a batch is
 the greatest ``order_created_utc`` of all earlier batches minus the delay;
 a row created before its batch's watermark is late and dropped.  Among kept
-rows each order counts once, on the UTC day of its first kept row.  A
-micro-batch may hold several extract batches, or part of one: watermarks come
-from a small table with the greatest creation time of each extract batch, so
-the result does not depend on how the stream was cut into micro-batches (as
-long as extract batches arrive in order).
+rows each order counts once, on the UTC day of its first kept row.
+
+The stream only sums up its rows by order, creation time and extract batch.
+Which of them are late is decided when the counts are read, from all extract
+batches seen by then, so the result does not depend on how the stream was cut
+into micro-batches or in which order its files arrived.
 """
 
 from __future__ import annotations
@@ -23,29 +24,26 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstar.functions.codes import normalize_code
 from shopstar.streaming import state
 
-KEPT = "kept_orders"
-DROPS = "late_rows"
-CLOCK = "load_clock"
+ROWS = "order_rows"
 
-KEPT_SCHEMA = T.StructType(
+ROWS_SCHEMA = T.StructType(
     [
         T.StructField("store_code", T.StringType()),
         T.StructField("order_id", T.LongType()),
-        T.StructField("loaded_at", T.TimestampType()),
         T.StructField("order_created_utc", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("delay_days", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
     ]
 )
-DROPS_SCHEMA = T.StructType([T.StructField("store_code", T.StringType()), T.StructField("late_dropped_rows", T.LongType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()), T.StructField("max_created", T.TimestampNTZType())])
 
 
-def watermarks(clock: DataFrame, delay_days: int) -> DataFrame:
-    """The watermark of each extract batch, from the greatest creation time of
-    every batch (one row per ``loaded_at``, so the window is short)."""
-    per_load = clock.groupBy("loaded_at").agg(F.max("max_created").alias("max_created"))
+def latest_before(rows: DataFrame) -> DataFrame:
+    """The greatest creation time before each extract batch (one row per
+    ``loaded_at``, so the window is short)."""
+    per_load = rows.groupBy("loaded_at").agg(F.max("order_created_utc").alias("max_created"))
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("max_created").over(earlier)
-    return per_load.select("loaded_at", (seen - F.expr(f"INTERVAL {delay_days} DAYS")).alias("_watermark"))
+    return per_load.select("loaded_at", F.max("max_created").over(earlier).alias("_latest"))
 
 
 def make_batch_handler(spark: SparkSession, state_root: str, delay_days: int = 35) -> Callable[[DataFrame, int], None]:
@@ -53,14 +51,8 @@ def make_batch_handler(spark: SparkSession, state_root: str, delay_days: int = 3
         rows = batch.select(
             normalize_code("store_code").alias("store_code"), "order_id", "order_created_utc", "loaded_at"
         ).filter(F.col("order_created_utc").isNotNull())
-        loads = rows.groupBy("loaded_at").agg(F.max("order_created_utc").alias("max_created"))
-        state.write_changes(loads, state_root, CLOCK, epoch)
-        clock = state.read_changes(spark, state_root, CLOCK, CLOCK_SCHEMA, before=epoch + 1)
-        judged = rows.join(F.broadcast(watermarks(clock, delay_days)), "loaded_at")
-        late = F.coalesce(F.col("order_created_utc") < F.col("_watermark"), F.lit(False))
-        dropped = judged.filter(late).groupBy("store_code").agg(F.count(F.lit(1)).alias("late_dropped_rows"))
-        state.write_changes(dropped, state_root, DROPS, epoch)
-        state.write_changes(first_rows(judged.filter(~late)), state_root, KEPT, epoch)
+        summed = rows.groupBy("store_code", "order_id", "order_created_utc", "loaded_at").agg(F.count(F.lit(1)).alias("rows"))
+        state.write_changes(summed.withColumn("delay_days", F.lit(delay_days)), state_root, ROWS, epoch)
 
     return handle
 
@@ -83,10 +75,13 @@ def start_daily_orders_watermark(orders: DataFrame, state_root: str, checkpoint:
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """One row per shop and day with new orders, and the shop's late rows."""
-    orders = first_rows(state.read_changes(spark, state_root, KEPT, KEPT_SCHEMA))
+    rows = state.read_changes(spark, state_root, ROWS, ROWS_SCHEMA)
+    judged = rows.join(F.broadcast(latest_before(rows)), "loaded_at")
+    watermark = F.col("_latest") - F.make_dt_interval(days="delay_days")
+    late = F.coalesce(F.col("order_created_utc") < watermark, F.lit(False))
+    orders = first_rows(judged.filter(~late))
     days = orders.groupBy("store_code", F.to_date("order_created_utc").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
-    drops = state.read_changes(spark, state_root, DROPS, DROPS_SCHEMA)
-    drops = drops.groupBy("store_code").agg(F.sum("late_dropped_rows").alias("late_dropped_rows"))
+    drops = judged.filter(late).groupBy("store_code").agg(F.sum("rows").alias("late_dropped_rows"))
     return days.join(drops, "store_code", "left").select(
         "store_code", "day", "orders", F.coalesce(F.col("late_dropped_rows"), F.lit(0)).cast("long").alias("late_dropped_rows")
     )

@@ -106,6 +106,18 @@ def test_idle_batches_and_split_loads_keep_the_watermark(spark, tmp_dir):
     assert got == [("AA", dt.date(2023, 10, 21), 1, 1), ("AA", dt.date(2023, 12, 20), 1, 1)]
 
 
+def test_order_of_arrival_does_not_change_what_is_late(spark, tmp_dir):
+    l1, l2, l3 = (dt.datetime(2024, m, 1, 3) for m in (1, 2, 3))
+    t = dt.datetime(2023, 12, 20, 12)
+    rows = [("AA", 1, t, l1), ("AA", 2, t + dt.timedelta(days=40), l2), ("AA", 3, t, l3), ("AA", 3, t, l3)]
+    df = spark.createDataFrame(rows, "store_code string, order_id bigint, order_created_utc timestamp_ntz, loaded_at timestamp")
+    handle = watermark_stream.make_batch_handler(spark, f"{tmp_dir}/state")
+    for epoch, load in enumerate([l3, l1, l2]):
+        handle(df.filter(F.col("loaded_at") == load), epoch)
+    got = sorted(map(tuple, watermark_stream.current_counts(spark, f"{tmp_dir}/state").collect()))
+    assert got == [("AA", dt.date(2023, 12, 20), 1, 2), ("AA", dt.date(2024, 1, 29), 1, 2)]
+
+
 def test_state_holds_no_personal_data(spark, golden, tmp_dir):
     orders = spark.read.parquet(f"{golden}/order_extract.parquet").withColumn("billing_email", F.lit("made-up@shop.example"))
     codes = orders.select("store_code").distinct()
