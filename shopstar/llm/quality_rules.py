@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 #: Hash buckets for n-grams: the size of the model that goes to every task.
 BUCKETS = 1 << 16
-#: At most so many trusted documents are read to learn what good text looks like.
-MAX_TRUSTED = 20_000
 #: Documents whose mean log-likelihood ratio is lower are rejected.
 THRESHOLD = -0.35
 MIN_WORDS = 50
@@ -67,16 +65,16 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, str]]:
             yield key.as_py(), text.as_py() or ""
 
 
-def gram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def gram_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log ratio of its probability in trusted documents to
     that in all of ``docs`` (``id``, ``text``).
 
-    ``trusted`` holds ids.  At most ``max_trusted`` of them are used, chosen by
-    hash; the corpus side counts every document.  Without trusted documents
-    all ratios are 0.
+    ``trusted`` holds ids.  Both sides count every document that they have.
+    Without trusted documents all ratios are 0.
     """
-    chosen = trusted.select(F.col(trusted.columns[0]).alias("id")).dropna().distinct()
-    ids = frozenset(r.id for r in chosen.orderBy(F.xxhash64("id"), "id").limit(max_trusted).collect())
+    ids = trusted.select(F.col(trusted.columns[0]).alias("id")).dropna().distinct()
+    marked = docs.select("id", "text").join(ids.withColumn("good", F.lit(True)), "id", "left")
+    marked = marked.select(F.coalesce("good", F.lit(False)).alias("good"), "text")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
@@ -87,8 +85,8 @@ def gram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_
                 totals[which] += np.bincount(np.concatenate(waiting[which]), minlength=BUCKETS)
                 waiting[which].clear()
 
-        for key, text in _texts(batches):
-            which = int(key in ids)
+        for good, text in _texts(batches):
+            which = int(good)
             waiting[which].append(gram_buckets(text))
             if len(waiting[which]) == 256:
                 add(which)
@@ -99,7 +97,7 @@ def gram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_
             ["bucket", "corpus", "trusted"],
         )
 
-    partial = docs.select("id", "text").mapInArrow(count, "bucket int, corpus bigint, trusted bigint")
+    partial = marked.mapInArrow(count, "bucket int, corpus bigint, trusted bigint")
     counts = np.zeros((2, BUCKETS))
     for r in partial.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).collect():
         counts[:, r.bucket] = r.corpus, r.trusted

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopstar.llm.quality_rules import count_rules, gram_buckets, judge_quality
+from shopstar.llm.quality_rules import count_rules, gram_buckets, gram_log_ratios, judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,6 +54,17 @@ def test_junk_is_rejected_and_clean_text_kept(spark, documents):
     assert judged.base_failed[judged.doc_id.isin([200, 201, 202, 203])].all()
 
 
+def test_every_trusted_document_counts(spark):
+    # Each document has one run of four bytes, so each trusted one can be told from the ratios.
+    docs = spark.range(45_000).select("id", F.lpad(F.hex("id"), 4, "0").alias("text"))
+    ratios = gram_log_ratios(docs, docs.filter("id < 30000").select("id"))
+    texts = [f"{i:04X}" for i in range(45_000)]
+    buckets = [int(gram_buckets(text)[0]) for text in texts]
+    others = set(buckets[30_000:])
+    good = [b for b in buckets[:30_000] if b not in others]
+    assert min(ratios[good]) > 0 > max(ratios[list(others.difference(buckets[:30_000]))])
+
+
 def test_without_trusted_documents_only_the_counts_decide(spark, documents):
     none = spark.createDataFrame([], "doc_id bigint")
     text = " ".join(f"w{i}" for i in range(80))
