@@ -27,9 +27,11 @@ from shopstar.session import materialize
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Texts are read in stretches of about so many bytes, cut where a piece ends.
-STRETCH = 1 << 22
+STRETCH = 1 << 20
+#: Hashes that a task sorts at once.
+HELD_HASHES = 1 << 21
 #: Leaves of one tree.
-TREE_LEAVES = 1 << 19
+TREE_LEAVES = 1 << 18
 #: Frequent words and pairs are kept as bits of a table of fixed size (8 MB).  Where
 #: different ones share a bit, more suffixes are kept than needed; none is lost.
 FILTER_BITS = 26
@@ -110,7 +112,7 @@ def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, words in _words(batch):
             held += [_singles(words), _pairs(words)[1]]
-            if sum(map(len, held)) > STRETCH:
+            if sum(map(len, held)) > HELD_HASHES:
                 yield counts()
     if held:
         yield counts()
