@@ -122,15 +122,15 @@ def _frequent_bits(counted: DataFrame, least: int) -> np.ndarray:
     """The table of bits: at most 2**(FILTER_BITS - 6) rows come to the driver."""
     place = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
-    rows = (
+    rows = materialize(
         counted.groupBy("hash")
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= least)
         .select(place.alias("place"))
         .groupBy(F.shiftright("place", 6).alias("at"))
-        .agg(F.bit_or(bit).alias("bits"))
-        .toArrow()
-    )
+        .agg(F.bit_or(bit).alias("bits")),
+        "frequent",
+    ).toArrow()
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return table.view(np.uint64)
