@@ -44,16 +44,15 @@ def conform_store_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def upsert_dim_store(feed: DataFrame, existing: DataFrame | None = None) -> StoreDimension:
-    """Apply shop master batches in ``batch_at`` order.
-
-    A batch's accepted row sets all attributes of its code; codes absent from
-    a batch keep their values.  Known shops (in ``existing``) keep their key
-    and ``created_at``; new codes are numbered after them by first accepted
-    ``batch_at``, then code.  ``updated_at`` is the latest batch that changed
-    an attribute.
+def shop_history(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The shop dimension's row of each shop after each of its accepted batches,
+    with the batch's time as ``at``.
+
+    A batch's row sets all attributes of its code.  Known shops (in
+    ``existing``) keep their key and ``created_at``; new codes are numbered after
+    them by first accepted ``batch_at``, then code.  ``updated_at`` is the latest
+    batch that changed an attribute.
     """
-    accepted, rejected = conform_store_feed(feed)
     rows = accepted.select(
         "store_code",
         F.col("batch_at").alias("at"),
@@ -73,37 +72,30 @@ def upsert_dim_store(feed: DataFrame, existing: DataFrame | None = None) -> Stor
             F.col("created_at").alias("known_created_at"),
         ).unionByName(rows)
     attrs = F.struct(*STORE_ATTRIBUTES)
-    by_code = Window.partitionBy("store_code").orderBy("at")
-    history = rows.withColumn("_prev", F.lag(attrs).over(by_code)).withColumn(
-        "_changed", F.col("_prev").isNotNull() & ~attrs.eqNullSafe(F.col("_prev"))
-    )
-    state = history.groupBy("store_code").agg(
-        F.max_by(attrs, "at").alias("_attrs"),
-        F.min("at").alias("_first_at"),
-        F.max(F.when(F.col("_changed"), F.col("at"))).alias("_changed_at"),
-        F.max("known_key").alias("known_key"),
-        F.max("known_created_at").alias("known_created_at"),
-    )
-    created = F.coalesce(F.col("known_created_at"), F.col("_first_at"))
-    state = state.withColumn("created_at", created).withColumn(
-        "updated_at", F.coalesce(F.col("_changed_at"), F.col("created_at"))
-    )
-    # New codes numbered after the known keys; the shop list is a small,
-    # bounded master table, so one ordered window over it is cheap.
-    max_known = F.max("known_key").over(Window.partitionBy(F.lit(1)))
-    new_rank = F.row_number().over(Window.partitionBy(F.col("known_key").isNull()).orderBy("created_at", "store_code"))
-    keyed = state.withColumn("_max_known", F.coalesce(max_known, F.lit(0))).withColumn("_rank", new_rank)
-    keyed = keyed.withColumn(
-        "store_key", F.coalesce(F.col("known_key"), F.col("_max_known") + F.col("_rank")).cast("int")
+    of_code = Window.partitionBy("store_code")
+    in_order = of_code.orderBy("at")
+    history = rows.withColumn("_prev", F.lag(attrs).over(in_order)).withColumns(
+        {
+            "_changed_at": F.when(F.col("_prev").isNotNull() & ~attrs.eqNullSafe(F.col("_prev")), F.col("at")),
+            "known_key": F.max("known_key").over(of_code),
+            "created_at": F.coalesce(F.max("known_created_at").over(of_code), F.min("at").over(of_code)),
+        }
     )
-    dim = keyed.select(
-        "store_key",
-        "store_code",
-        *[F.col(f"_attrs.{a}").alias(a) for a in STORE_ATTRIBUTES],
-        "created_at",
-        "updated_at",
-    ).select(*STORE_COLUMNS)
-    return StoreDimension(dim, rejected)
+    history = history.withColumn("updated_at", F.coalesce(F.max("_changed_at").over(in_order), F.col("created_at")))
+    # The shop list is a small, bounded master table, so one ordered window over it is cheap.
+    max_known = F.coalesce(F.max("known_key").over(Window.partitionBy(F.lit(1))), F.lit(0))
+    new_rank = F.dense_rank().over(Window.partitionBy(F.col("known_key").isNull()).orderBy("created_at", "store_code"))
+    keyed = history.withColumn("_max_known", max_known).withColumn("_rank", new_rank)
+    key = F.coalesce(F.col("known_key"), F.col("_max_known") + F.col("_rank")).cast("int")
+    return keyed.withColumn("store_key", key).select("at", *STORE_COLUMNS)
+
+
+def upsert_dim_store(feed: DataFrame, existing: DataFrame | None = None) -> StoreDimension:
+    """Apply shop master batches in ``batch_at`` order (see ``shop_history``).
+    Codes absent from a batch keep their values."""
+    accepted, rejected = conform_store_feed(feed)
+    newest = shop_history(accepted, existing).groupBy("store_code").agg(F.max_by(F.struct(*STORE_COLUMNS), "at").alias("s"))
+    return StoreDimension(newest.select("s.*"), rejected)
 
 
 def build_dim_date(stg_orders: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:

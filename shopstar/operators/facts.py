@@ -12,18 +12,21 @@ from shopstar.operators.dimensions import product_variants
 from shopstar.schemas import FACT_ITEM_COLUMNS, FACT_ORDER_COLUMNS
 
 
-def build_fact_orders(stg_orders: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Staged orders with shop key, date key and canonical status; the
-    customer token and the legacy GMT time are left out."""
-    stores = F.broadcast(dim_store.select("store_code", "store_key"))
+def with_order_keys(orders: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Orders of known shops with shop key, date key and canonical status."""
     return (
-        stg_orders.join(stores, "store_code")
+        orders.join(F.broadcast(dim_store.select("store_code", "store_key")), "store_code")
         .withColumn("date_key", date_key("order_created_utc"))
         .withColumn("status_canonical", canonical_status("status_raw"))
-        .select(*FACT_ORDER_COLUMNS)
     )
 
 
+def build_fact_orders(stg_orders: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Staged orders with shop key, date key and canonical status; the
+    customer token and the legacy GMT time are left out."""
+    return with_order_keys(stg_orders, dim_store).select(*FACT_ORDER_COLUMNS)
+
+
 def build_order_lines(stg_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Staged lines with their order's shop key, time and date key: all that
     reports need which do not look at product keys."""

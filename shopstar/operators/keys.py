@@ -19,7 +19,7 @@ _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def _sorted_with_position(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def sorted_with_position(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Globally sort ``df`` and record (partition, row-in-partition), then
     materialize so every later read sees the same partitioning."""
     ordered = df.orderBy(*order_by).withColumn("_rid", F.monotonically_increasing_id())
@@ -36,7 +36,7 @@ def assign_surrogate_keys(
 
     Equals a global ``row_number`` but never moves the table into one task.
     """
-    ordered = _sorted_with_position(df, order_by)
+    ordered = sorted_with_position(df, order_by)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -67,7 +67,7 @@ def running_sum(
     partitions + groups rows (the data is sorted by group), so ``group``
     should be a low-cardinality key such as the shop.
     """
-    ordered = _sorted_with_position(df, [*[F.col(g) for g in group], *order_by])
+    ordered = sorted_with_position(df, [*[F.col(g) for g in group], *order_by])
     local = Window.partitionBy("_part", *group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     with_local = ordered.withColumn("_local", F.sum(value).over(local))
     part_totals = ordered.groupBy("_part", *group).agg(F.sum(value).alias("_ptotal"))
@@ -116,7 +116,7 @@ def previous_in_order(
     partitions: the last row of each partition is handed to the next one
     through a table with one row per partition.
     """
-    ordered = _sorted_with_position(df, [*[F.col(g) for g in group], *order_by])
+    ordered = sorted_with_position(df, [*[F.col(g) for g in group], *order_by])
     tracked = [*group, *carry]
     row = F.struct(*[F.col(c) for c in tracked])
     local = Window.partitionBy("_part").orderBy("_pos")

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.functions.numeric import share
+from shopstar.functions.calendar import utc_wall_clock
+from shopstar.functions.codes import normalize_code
+from shopstar.functions.numeric import ratio, share
 from shopstar.functions.text import sku_match_key
+from shopstar.operators.asof import as_of_join
 from shopstar.operators.components import connected_components
 from shopstar.operators.dimensions import product_variants
 from shopstar.operators.keys import running_sum, top_k_per_group
@@ -133,34 +136,62 @@ def clean_category(col: str = "category"):
     return F.lower(F.regexp_replace(F.trim(F.col(col)), " +", " "))
 
 
+CATALOG_KEY = ["store_code", "product_id", "variation_id"]
+
+
+def _tie_order() -> list[Column]:
+    """Which of several catalog rows with one time counts: the smallest, NULLs last."""
+    names = ["product_name", "category", "regular_price", "sku"]
+    return [column for c in names for column in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+
+
+def catalog_versions(catalog: DataFrame) -> DataFrame:
+    """One row per catalog variant and ``updated_at`` with its attributes."""
+    rows = catalog.withColumn("store_code", normalize_code("store_code"))
+    chosen = rows.groupBy(*CATALOG_KEY, "updated_at").agg(F.min(F.struct(*_tie_order())).alias("c"))
+    return chosen.select(*CATALOG_KEY, "updated_at", *[f"c.{c}" for c in ("sku", "product_name", "category", "regular_price")])
+
+
+def realized_discount_monthly(order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How far below list price each shop sells, per month.
+
+    A line's list price is that of the catalog version in force when it was
+    ordered; later versions never count.  Lines without one are ``unpriced`` and
+    stay out of both revenues.
+    """
+    lines = order_lines.select(*CATALOG_KEY, "order_created_utc", "quantity", "line_total")
+    prices = catalog_versions(catalog)
+    priced = as_of_join(
+        lines, prices, CATALOG_KEY, F.col("order_created_utc"), utc_wall_clock("updated_at"), ["regular_price"]
+    )
+    listed = F.col("regular_price").isNotNull()
+    sums = priced.groupBy("store_code", F.trunc("order_created_utc", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(~listed, 1)).alias("unpriced_lines"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("regular_price")), F.lit(0)).cast("decimal(35,5)").alias("list_revenue"),
+        F.coalesce(F.sum(F.when(listed, F.col("line_total"))), F.lit(0)).cast("decimal(22,2)").alias("line_revenue"),
+    )
+    # In hundredths, the list revenue has three decimal places.
+    below = (F.col("list_revenue") - F.col("line_revenue")) * 100
+    return sums.withColumn("discount", ratio(below, F.col("list_revenue") * 100, 4))
+
+
 def product_catalog_latest(catalog: DataFrame) -> DataFrame:
     """Latest attributes per catalog variant: greatest updated_at, ties
     broken by the smallest (product_name, category, regular_price) with
     NULLs last; versions counts distinct rows."""
     c = catalog
-    pick = F.struct(
-        (-F.unix_micros("updated_at")).alias("_t"),
-        F.col("product_name").isNull().alias("_n0"),
-        F.col("product_name").alias("_n"),
-        F.col("category").isNull().alias("_c0"),
-        F.col("category").alias("_c"),
-        F.col("regular_price").isNull().alias("_p0"),
-        F.col("regular_price").alias("_p"),
-        F.col("sku").isNull().alias("_s0"),
-        F.col("sku").alias("sku"),
-        F.col("updated_at").alias("updated_at"),
-    )
-    key = ["store_code", "product_id", "variation_id"]
-    latest = c.groupBy(*key).agg(
+    pick = F.struct((-F.unix_micros("updated_at")).alias("_t"), *_tie_order(), "updated_at")
+    latest = c.groupBy(*CATALOG_KEY).agg(
         F.min(pick).alias("_w"),
         F.count_distinct(F.struct(*[F.col(x) for x in c.columns])).alias("versions"),
     )
     return latest.select(
-        *key,
+        *CATALOG_KEY,
         F.col("_w.sku").alias("sku"),
-        F.col("_w._n").alias("product_name"),
-        F.lower(F.regexp_replace(F.trim(F.col("_w._c")), " +", " ")).alias("category"),
-        F.col("_w._p").alias("regular_price"),
+        F.col("_w.product_name").alias("product_name"),
+        F.lower(F.regexp_replace(F.trim(F.col("_w.category")), " +", " ")).alias("category"),
+        F.col("_w.regular_price").alias("regular_price"),
         F.col("_w.updated_at").alias("updated_at"),
         "versions",
     )

@@ -29,6 +29,7 @@ REASONS = (
     "too_long",
     "null_created",
     "null_revenue",
+    "null_product",
     "null_quantity",
     "null_line_total",
     "orphan_order",
@@ -79,13 +80,35 @@ def _latest(name: str) -> Column:
     return F.col(f"latest.{name}")
 
 
+def order_rules() -> list[tuple[str, Column]]:
+    """What an order version must not be, whatever else is loaded."""
+    return [
+        ("negative_id", F.col("order_id") < 0),
+        ("too_long", _latest_too_long(ORDER_WIDTHS)),
+        ("null_created", _latest("order_created_utc").isNull()),
+        ("null_revenue", _latest("net_revenue").isNull()),
+    ]
+
+
+def item_rules() -> list[tuple[str, Column]]:
+    """What a line version must not be, whatever else is loaded."""
+    return [
+        ("too_long", _latest_too_long(ITEM_WIDTHS)),
+        ("null_product", _latest("product_id").isNull()),
+        ("null_quantity", _latest("quantity").isNull()),
+        ("null_line_total", _latest("line_total").isNull()),
+    ]
+
+
+def reasons_of(checks: Sequence[tuple[str, Column]]) -> Column:
+    """The reasons that apply; differing rows of one load are judged no further."""
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in checks]))
+    return F.when(F.col("conflict"), F.array(F.lit("duplicate_key"))).otherwise(found)
+
+
 def _split(resolved: DataFrame, key: Sequence[str], columns: Sequence[str], checks: Sequence[tuple[str, Column]]) -> Staged:
     """Turn resolved versions plus rule columns into accepted and rejected."""
-    reason_array = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in checks]))
-    judged = resolved.withColumn(
-        "reasons",
-        F.when(F.col("conflict"), F.array(F.lit("duplicate_key"))).otherwise(reason_array),
-    )
+    judged = resolved.withColumn("reasons", reasons_of(checks))
     accepted = judged.filter(F.size("reasons") == 0).select(
         *[F.col(c) if c in key else _latest(c).alias(c) for c in columns]
     )
@@ -107,14 +130,7 @@ def _flag_membership(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: st
 def judge_orders(resolved: DataFrame, store_codes: DataFrame) -> Staged:
     """Apply the order rules to resolved versions (see ``resolve_versions``)."""
     known = _flag_membership(resolved, F.broadcast(store_codes.select("store_code").distinct()), ["store_code"], "_known")
-    checks = [
-        ("unknown_store", ~F.col("_known")),
-        ("negative_id", F.col("order_id") < 0),
-        ("too_long", _latest_too_long(ORDER_WIDTHS)),
-        ("null_created", _latest("order_created_utc").isNull()),
-        ("null_revenue", _latest("net_revenue").isNull()),
-    ]
-    return _split(known, ORDER_KEY, ORDER_COLUMNS, checks)
+    return _split(known, ORDER_KEY, ORDER_COLUMNS, [("unknown_store", ~F.col("_known")), *order_rules()])
 
 
 def stage_orders(order_extract: DataFrame, store_codes: DataFrame) -> Staged:
@@ -142,13 +158,7 @@ def stage_order_items(item_extract: DataFrame, staged_orders: DataFrame) -> Stag
     resolved = resolve_versions(src, ITEM_KEY)
     with_order = resolved.withColumn("order_id", F.col("latest.order_id"))
     flagged = _flag_membership(with_order, staged_orders.select(*ORDER_KEY), list(ORDER_KEY), "_has_order").drop("order_id")
-    checks = [
-        ("too_long", _latest_too_long(ITEM_WIDTHS)),
-        ("null_quantity", _latest("quantity").isNull()),
-        ("null_line_total", _latest("line_total").isNull()),
-        ("orphan_order", ~F.col("_has_order")),
-    ]
-    return _split(flagged, ITEM_KEY, ITEM_COLUMNS, checks)
+    return _split(flagged, ITEM_KEY, ITEM_COLUMNS, [*item_rules(), ("orphan_order", ~F.col("_has_order"))])
 
 
 def reject_summary(rejected: DataFrame, source_table: str) -> DataFrame:

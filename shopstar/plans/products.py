@@ -52,3 +52,9 @@ def approx_line_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.approx_heavy_products(Warehouse.from_folder(spark, folder).fact_order_items)
+
+
+def realized_discount_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How far below list price each shop sells, per month."""
+    w = Warehouse.from_folder(spark, folder)
+    return products.realized_discount_monthly(w.order_lines, w.extracts.product_catalog)

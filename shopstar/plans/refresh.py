@@ -18,6 +18,8 @@ from shopstar.session import scratch_path
 from shopstar.sources import sinks
 from shopstar.sources.csv_lines import ITEM_CSV_COLUMNS, ORDER_CSV_COLUMNS
 from shopstar.sources.extracts import Extracts
+from shopstar.sources.tables import declaration_report, empty_table
+from shopstar.plans import kpi_views
 from shopstar.plans.warehouse import Warehouse
 
 WAREHOUSE_TABLES = (
@@ -31,7 +33,6 @@ WAREHOUSE_TABLES = (
 )
 # Returns and refunds are negative in valid data: reported, but no reason to keep readers on old tables.
 REPORTED_ONLY = ("neg_net_revenue", "neg_qty", "neg_line_total")
-KPI_VIEWS = ("kpi_store_summary", "kpi_daily_store", "revenue_mix_store")
 
 
 def refresh_as_of(extracts: Extracts) -> _dt.datetime:
@@ -52,7 +53,7 @@ class RefreshResult:
 
 def _write_read(spark: SparkSession, df: DataFrame, root: str, version: int, name: str) -> DataFrame:
     sinks.write_version({name: df}, root, version)
-    return spark.read.parquet(sinks.version_path(root, version, name))
+    return sinks.read_version(spark, root, version, name)
 
 
 def build_version(spark: SparkSession, extracts: Extracts, root: str, as_of: _dt.datetime | None = None) -> tuple[int, dict[str, DataFrame], DataFrame]:
@@ -95,20 +96,6 @@ def build_version(spark: SparkSession, extracts: Extracts, root: str, as_of: _dt
     return version, t, report
 
 
-def register_kpi_views(spark: SparkSession, root: str) -> None:
-    """Expose the three KPI views by name over the published star."""
-    t = {name: sinks.read_published(spark, root, name) for name in WAREHOUSE_TABLES}
-    metrics.kpi_store_summary(t["dim_store"], t["fact_orders"], t["fact_order_items"]).createOrReplaceTempView(
-        "kpi_store_summary"
-    )
-    metrics.kpi_daily_store(t["dim_store"], t["dim_date"], t["fact_orders"], t["fact_order_items"]).createOrReplaceTempView(
-        "kpi_daily_store"
-    )
-    metrics.revenue_mix_store(t["dim_store"], t["dim_product"], t["fact_order_items"]).createOrReplaceTempView(
-        "revenue_mix_store"
-    )
-
-
 def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     rows = [(name, tables[name].count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -125,7 +112,7 @@ def refresh(spark: SparkSession, extracts: Extracts, root: str, as_of: _dt.datet
     published = passed or not require_checks
     if published:
         sinks.publish_version(spark, root, version, WAREHOUSE_TABLES, as_of)
-        register_kpi_views(spark, root)
+        kpi_views.register_views(spark, root)
     return RefreshResult(root, version, published, _counts(spark, tables), report)
 
 
@@ -136,6 +123,28 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None)
     return refresh(spark, Extracts(spark, folder), root).counts
 
 
+def create_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the seven tables, empty and typed, where they are missing.
+    Existing tables and their rows stay as they are.  Returns the new ones."""
+    live = sinks.published_versions(spark, root).filter("size(tables) > 0").orderBy(F.desc("version")).first()
+    missing = [t for t in WAREHOUSE_TABLES if live is None or t not in live["tables"]]
+    if missing:
+        version = live["version"] if live else 1
+        sinks.write_version({t: empty_table(spark, t) for t in missing}, root, version)
+        if live is None:
+            sinks.publish_version(spark, root, version, WAREHOUSE_TABLES, _dt.datetime(1970, 1, 1))
+    return missing
+
+
+def create_warehouse_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Create and load the warehouse; how its stored rows keep the declared
+    types, widths and required values."""
+    root = root or scratch_path(spark, "warehouse")
+    create_tables(spark, root)
+    refresh(spark, Extracts(spark, folder), root)
+    return declaration_report({t: sinks.read_published(spark, root, t) for t in WAREHOUSE_TABLES})
+
+
 def load_and_swap_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load a refresh beside the live tables and switch readers over only if
     every check passes.  One row per table with the version that readers

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.operators import metrics, reports
+from shopstar.operators import history, metrics, reports
 from shopstar.plans.warehouse import Warehouse
 
 
@@ -122,3 +122,9 @@ def store_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekly_revenue_forecast(_daily_orders(Warehouse.from_folder(spark, folder)))
+
+
+def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How later refreshes revised monthly figures that were already published."""
+    w = Warehouse.from_folder(spark, folder)
+    return history.kpi_restatements(w.extracts.order_extract, w.dim_store.select("store_code"))

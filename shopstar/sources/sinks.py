@@ -1,7 +1,8 @@
 """Writers: idempotent table reloads, versioned publishing and CSV export.
 
-A refresh writes every table of a new version under ``<root>/v<version>/``
-and publishes the version by appending one row to ``<root>/_manifest``.
+A refresh writes every table of a new version under
+``<root>/<table>/version=<version>/`` and publishes the version by appending
+one row to ``<root>/_manifest``.
 Readers take the newest published version, so a failed or stopped refresh
 never exposes partial tables, and the previous version stays readable.
 This assumes one writer at a time; it is not a multi-table transaction
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.schemas import PERSONAL_COLUMNS, ROW_LEVEL_COLUMNS
+from shopstar.schemas import PERSONAL_COLUMNS, ROW_LEVEL_COLUMNS, TABLES
+from shopstar.sources.tables import conform, table_schema
 
+#: Partition column that tells the versions of a table apart.
+VERSION = "version"
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -52,14 +56,16 @@ def reload_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sor
     writer.parquet(path)
 
 
-def _manifest_path(root: str) -> str:
+def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
 def published_versions(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(root))
-    except AnalysisException:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
@@ -68,9 +74,20 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None or row["v"] is None else int(row["v"])
 
 
-def version_path(root: str, version: int, table: str | None = None) -> str:
-    base = f"{root.rstrip('/')}/v{version:06d}"
-    return base if table is None else f"{base}/{table}"
+def table_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}"
+
+
+def version_path(root: str, version: int, table: str) -> str:
+    return f"{table_path(root, table)}/{VERSION}={version}"
+
+
+def read_version(spark: SparkSession, root: str, version: int, table: str) -> DataFrame:
+    """A table of one version; a warehouse table has its declared columns, in order."""
+    path = version_path(root, version, table)
+    if table not in TABLES:
+        return spark.read.parquet(path)
+    return spark.read.schema(table_schema(table)).parquet(path).select(*[rule.name for rule in TABLES[table]])
 
 
 def next_version(spark: SparkSession, root: str) -> int:
@@ -80,23 +97,25 @@ def next_version(spark: SparkSession, root: str) -> int:
 
 def write_version(tables: Mapping[str, DataFrame], root: str, version: int) -> None:
     """Write every table of one version beside the live ones (overwrite, so
-    a rerun of a stopped write replaces its partial files)."""
+    a rerun of a stopped write replaces its partial files).  Warehouse tables
+    must keep their declaration."""
     for name, df in tables.items():
         partition_by, sort_within = TABLE_LAYOUT.get(name, ((), ()))
+        df = conform(df, name) if name in TABLES else df
         reload_table(df, version_path(root, version, name), partition_by, sort_within)
 
 
 def publish_version(spark: SparkSession, root: str, version: int, tables: Sequence[str], as_of: _dt.datetime) -> None:
     """Make ``version`` the one readers see: one manifest row, appended last."""
     row = spark.createDataFrame([(version, as_of, list(tables))], MANIFEST_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(_manifest_path(root))
+    row.coalesce(1).write.mode("append").parquet(manifest_path(root))
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(version_path(root, version, table))
+    return read_version(spark, root, version, table)
 
 
 class RefusedExport(ValueError):

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
 
@@ -26,7 +26,7 @@ def write_changes(df: DataFrame, root: str, name: str, epoch: int) -> None:
 def read_changes(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The changes of all epochs (below ``before`` if given), with their
     ``epoch``; no rows where nothing has been written yet."""
-    with_epoch = StructType(schema.fields).add(EPOCH, LongType())
+    with_epoch = StructType([*schema.fields, StructField(EPOCH, LongType())])
     try:
         changes = spark.read.schema(with_epoch).parquet(f"{root.rstrip('/')}/{name}")
     except AnalysisException as error:

@@ -23,7 +23,7 @@ def test_refresh_is_repeatable_and_publishes_together(spark, golden, tmp_dir):
     }
     first = {name: _table(spark, root, name) for name in refresh.WAREHOUSE_TABLES}
     assert sinks.current_version(spark, root) == 1
-    assert spark.table("kpi_store_summary").count() == 5
+    assert spark.table("vw_kpi_store_summary").count() == 5
     refresh.refresh_warehouse(spark, golden, root)
     assert sinks.current_version(spark, root) == 2
     assert {name: _table(spark, root, name) for name in refresh.WAREHOUSE_TABLES} == first
