@@ -30,8 +30,9 @@ ORDER_VERSIONS, ITEM_VERSIONS, QUARANTINE = "order_versions", "item_versions", "
 #: Keys of the tables that are kept by their changes.
 TABLE_KEYS = {"dim_store": ["store_code"], "fact_orders": ["store_key", "order_id"], "fact_order_items": ["store_key", "order_item_id"]}
 LINE_COLUMNS = tuple(c for c in FACT_ITEM_COLUMNS if c != "product_key")
-LOG_SCHEMA = T.StructType.fromDDL(
-    "loaded_at timestamp, table_name string, row_count bigint, inserted bigint, changed bigint, removed bigint"
+LOG_SCHEMA = T.StructType(
+    [T.StructField("loaded_at", T.TimestampType()), T.StructField("table_name", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("row_count", "inserted", "changed", "removed")]
 )
 
 

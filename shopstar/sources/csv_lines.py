@@ -79,8 +79,8 @@ def _fields(line: Column) -> Column:
 
 
 def headers(cleaned: DataFrame) -> DataFrame:
-    """One row per file: its header names (split on commas)."""
-    return cleaned.filter(F.col("line_no") == 1).select("file_name", "kind", F.split("line", ",").alias("header"))
+    """One row per file: its header names, quoted or not."""
+    return cleaned.filter(F.col("line_no") == 1).select("file_name", "kind", _fields(F.col("line")).alias("header"))
 
 
 def data_lines(cleaned: DataFrame) -> DataFrame:

@@ -6,18 +6,25 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("store_feed", "order_extract", "item_extract", "product_catalog", "extract_csv_lines")
+TABLES = (
+    "store_feed", "order_extract", "item_extract", "product_catalog", "extract_csv_lines",
+    "shop_posts", "shop_postmeta", "shop_order_items", "shop_order_itemmeta",
+    "customer", "supplier", "part", "orders", "lineitem", "nation",
+)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
+        if not os.path.exists(f"{folder}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -124,3 +124,13 @@ def test_long_line_of_doubled_quotes(spark):
     rows = [("orders_AA_1.csv", 1, "order_id,order_created_utc,net_revenue,customer_key"), ("orders_AA_1.csv", 2, line)]
     read = csv_lines.read_order_csv(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
     assert [r["customer_key"] for r in read.accepted.collect()] == ['"' * 20_000]
+
+
+def test_quoted_header_names(spark):
+    def quoted(lines):
+        return [(f, n, ",".join(f'"{name}"' for name in line.split(",")) if n == 1 and BOM not in line else line) for f, n, line in lines]
+
+    schema = "file_name string, line_no bigint, line string"
+    plain, named = (spark.createDataFrame(rows, schema) for rows in (ORDER_LINES, quoted(ORDER_LINES)))
+    assert sorted(csv_lines.read_order_csv(named).accepted.collect()) == sorted(csv_lines.read_order_csv(plain).accepted.collect())
+    assert csv_lines.csv_header_drift(named).filter("size(missing) > 2").count() == 0

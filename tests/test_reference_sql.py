@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopstar.plans import checks, customers, incremental, products, profiling, reference_sql as sql, staging, views
+from shopstar.plans import checks, customers, incremental, products, profiling, reference_sql as sql, shop_databases, staging, views
 from tests.compare import assert_same
 
 CASES = {
@@ -55,6 +55,10 @@ CASES = {
     "product_first_last_sale": (products.product_first_last_sale, sql.PRODUCT_FIRST_LAST_SALE_SQL),
     "new_products_per_month": (products.new_products_per_month, sql.NEW_PRODUCTS_PER_MONTH_SQL),
     "product_catalog_latest": (products.product_catalog_latest, sql.PRODUCT_CATALOG_LATEST_SQL),
+    "kpi_restatements": (views.kpi_restatements, sql.KPI_RESTATEMENTS_SQL),
+    "realized_discount_monthly": (products.realized_discount_monthly, sql.REALIZED_DISCOUNT_MONTHLY_SQL),
+    "extract_store_items": (shop_databases.extract_store_items, sql.EXTRACT_STORE_ITEMS_SQL),
+    "check_supplied_tables": (checks.check_supplied_tables, sql.CHECK_SUPPLIED_TABLES_SQL),
     "category_revenue_mix": (products.category_revenue_mix, sql.CATEGORY_REVENUE_MIX_SQL),
 }
 
@@ -69,6 +73,10 @@ ODD_CASES = (
     "run_checks",
     "order_load_lag",
     "load_batch_summary",
+    "kpi_restatements",
+    "realized_discount_monthly",
+    "extract_store_items",
+    "check_supplied_tables",
 )
 
 
