@@ -123,15 +123,16 @@ def _groups(*keys: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _stars(table: pa.Table) -> pa.Table:
-    """Proposed links within the buckets of ``table`` (``path``, ``node``, ``sketch``)."""
-    nodes, paths = table["node"].to_numpy(), table["path"].to_numpy()
+    """Proposed links within the buckets of ``table`` (``path``, ``node``,
+    ``label``, ``sketch``) between sets that no label connects yet."""
+    nodes, paths, labels = (table[c].to_numpy() for c in ("node", "path", "label"))
     sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
     ones, others = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for rows in _groups(paths):
         own = sketches[rows]
         shared = (own[:, None] == own[None]).sum(axis=2)
-        first = first_connected(shared >= PROPOSED * TOKENS)
-        tied = first != np.arange(len(rows))
+        first = first_connected((shared >= PROPOSED * TOKENS) | (labels[rows][:, None] == labels[rows]))
+        tied = labels[rows] != labels[rows[first]]
         ones.append(nodes[rows[tied]])
         others.append(nodes[rows[first[tied]]])
     return pa.table({"a": np.concatenate(ones), "b": np.concatenate(others)})
@@ -193,35 +194,64 @@ def _packs(key: str, rows: int) -> Column:
 
 def propose_links(sketches: DataFrame, runs: int = RUNS) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar ``node`` of ``sketches``
-    through chosen paths."""
-    roots = F.array(*(F.xxhash64(F.lit("run"), F.lit(run)) for run in range(runs)))
-    started = sketches.select("node", "sketch", F.explode(roots).alias("path"))
-    members = materialize(started.select("node", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path")), "paths")
+    through chosen paths.
+
+    Sets that links have connected get a common label.  A bucket whose sets all
+    have one label has nothing left to connect and is dropped, and a large
+    bucket's one set is compared only with sets of other labels.  So a group of
+    near copies takes few links a set, however large it is.  The first run
+    starts alone, since it connects most of such a group for the others.
+    """
+
+    def below(members: DataFrame) -> DataFrame:
+        return members.select("node", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path"))
+
+    def start(*numbers: int) -> DataFrame:
+        roots = F.array(*(F.xxhash64(F.lit("run"), F.lit(run)) for run in numbers))
+        return below(sketches.select("node", "sketch", F.explode(roots).alias("path")))
+
+    labels = sketches.select("node", F.col("node").alias("label"))
+    members, waiting = materialize(start(0), "paths"), list(range(1, runs))
     proposed = None
     while True:
-        buckets = members.groupBy("path").agg(F.countDistinct("node").alias("size"), F.min("node").alias("one"))
-        shared = members.distinct().join(buckets.filter("size > 1"), "path")
-        split = materialize(shared.join(sketches, "node"), "buckets")
-        small = split.filter(F.col("size") <= SMALL).select("path", "node", "sketch")
+        labelled = members.distinct().join(labels, "node")
+        buckets = labelled.groupBy("path").agg(
+            F.count("*").alias("size"),
+            F.min(F.struct("node", "label")).alias("one"),
+            (F.min("label") < F.max("label")).alias("open"),
+        )
+        split = materialize(labelled.join(buckets.filter("open").drop("open"), "path").join(sketches, "node"), "buckets")
+        small = split.filter(F.col("size") <= SMALL).select("path", "node", "label", "sketch")
         packed = small.withColumn("pack", _packs("path", small.count()))
         found = packed.groupBy("pack").applyInArrow(_stars, "a bigint, b bigint")
 
-        large = split.filter(F.col("size") > SMALL)
+        large = split.filter(F.col("size") > SMALL).select("path", "node", "label", "sketch", F.col("one.node").alias("one"), F.col("one.label").alias("one_label"))
         ones = sketches.select(F.col("node").alias("one"), F.col("sketch").alias("one_sketch"))
-        ones = ones.join(buckets.filter(F.col("size") > SMALL).select("one").distinct(), "one")
+        ones = ones.join(large.select("one").distinct(), "one")
         same = F.size(F.filter(F.zip_with("sketch", "one_sketch", lambda x, y: x == y), lambda x: x)) / TOKENS
         # A set meets the same one in many buckets; once is enough.
-        pairs = large.select("node", "one", "sketch").distinct().join(ones, "one")
-        compared = materialize(pairs.withColumn("same", same).drop("one_sketch"), "large-buckets")
-        near = compared.filter((F.col("same") >= NEAR_ONE) & (F.col("node") != F.col("one")))
+        pairs = large.filter("label <> one_label").select("node", "one", "sketch").distinct().join(ones, "one")
+        compared = materialize(pairs.select("node", "one", same.alias("same")), "large-buckets")
+        near = compared.filter(F.col("same") >= NEAR_ONE)
         found = found.unionByName(near.select(F.col("node").alias("a"), F.col("one").alias("b")))
         found = materialize(found.distinct(), "proposed")
         proposed = found if proposed is None else proposed.unionByName(found)
-        unfinished = compared.filter((F.col("same") < DONE) & (F.col("node") != F.col("one")))
-        left = large.select("node", "one", "path").join(unfinished.select("node", "one", "sketch"), ["node", "one"])
-        members = materialize(left.select("node", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path")), "paths")
+
+        done = compared.filter(F.col("same") >= DONE).select("node", "one")
+        left = below(large.filter("node <> one").join(done, ["node", "one"], "left_anti"))
+        members = materialize(left.unionByName(start(*waiting)) if waiting else left, "paths")
+        waiting = []
         if members.isEmpty():
             return proposed
+        labels = materialize(_common_labels(labels, found), "labels")
+
+
+def _common_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's label after its links: the smallest one beside it.  Nodes with
+    one label are connected; connected ones may still differ."""
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    beside = ends.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
+    return labels.join(beside, "node", "left").select("node", F.least("label", "near").alias("label"))
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
