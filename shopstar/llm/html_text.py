@@ -8,9 +8,9 @@ closer they are in the document tree.  The maximum flow through the network
 shows the cheapest way to part them, so a doubtful block goes with its
 surroundings.
 
-Names such as ``has-sidebar`` also stand on elements that wrap a whole page, and
-some sites put every page into one form.  So a form or a telling name marks
-boilerplate only where most of the page's text is elsewhere.
+Names count as evidence, however much text an element holds.  Those such as
+``has-sidebar`` describe a page's layout, and some sites put every page into one
+form: an element around the page's ``main`` or first heading is no boilerplate.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from heapq import heappop, heappush
 from html.parser import HTMLParser
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,28 +45,31 @@ BOILERPLATE_WORDS = frozenset(
     "notices pagination popup promo promoted related replies reply respond search share sharing sidebar signup "
     "skyscraper social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-#: Those of them that name texts which can be far longer than the article.
-LONG_WORDS = frozenset("comment comments consent cookie cookies disqus gdpr related replies reply respond".split())
+#: Those of them that can stand around a site's own heading.
+HEADING_WORDS = frozenset("banner header login masthead menu nav navbar navigation toolbar topbar".split())
+#: Words that mark content; beside them, a word for boilerplate says little.
+CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+#: A word after one of these describes what the element has around or in it.
+LAYOUT_WORDS = frozenset("has no with without".split())
+#: Elements that can stand in a page's head.  Any other one ends it.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
+#: Elements for one item of running text.  Whether a link is part of the text shows in what surrounds them.
+ITEM_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p td".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Classifier weights: evidence for content is positive.
-BIAS = -0.5
+BIAS = -0.4
 PER_LOG_WORD = 0.6
 LINKED = -4.0
 IN_CONTENT_TAG = 6.0
 IN_BOILERPLATE = -14.0
-#: A form or named element wraps the page if it holds so many times the text
-#: outside all such elements; the second figure is for ``LONG_WORDS``.
-WRAPS, LONG_WRAPS = 1, 50
-#: Words in an article or main element count so many times in that comparison.
-ARTICLE_WORD = 4
 #: Strength of the tie between two blocks that share their parent.
 TIE = 1.5
 
 
 @dataclass
 class Element:
-    """An element of a page; those inside it are the next ones, up to ``end``."""
+    """An element of a page and the words directly in it."""
 
     tag: str
     parent: int
@@ -76,10 +77,18 @@ class Element:
     #: Whether it is boilerplate wherever it stands, or unless it wraps the page.
     surely: bool = False
     maybe: bool = False
-    #: What a word in it counts when elements are compared, and the sum for its own words.
-    word: int = 1
-    weight: int = 0
-    end: int = 0
+    words: int = 0
+    linked: int = 0
+
+
+def telling_names(attributes: str) -> frozenset[str]:
+    """The words for boilerplate in an element's class, id and role."""
+    found, content = set(), False
+    for name in attributes.split():
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        found.update(w for before, w in zip(["", *words], words) if w in BOILERPLATE_WORDS and before not in LAYOUT_WORDS)
+        content = content or not CONTENT_WORDS.isdisjoint(words)
+    return frozenset() if content and len(found) < 2 else frozenset(found)
 
 
 @dataclass
@@ -90,6 +99,8 @@ class Block:
     inside: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
+    #: The part of links around it.
+    links: float = 0.0
     text: str = ""
     evidence: float = 0.0
 
@@ -105,25 +116,34 @@ class _BlockReader(HTMLParser):
         self.open: list[tuple[str, int]] = []
         self.current: Block | None = None
         self.silent = self.links = 0
+        self.headed = False
 
     def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         parent = self.open[-1][1] if self.open else 0
-        named = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        names = BOILERPLATE_WORDS.intersection(word.lower() for word in _NAME_WORDS.findall(named))
+        names = telling_names(" ".join(value for key, value in attrs if key in ("class", "id", "role") and value))
         surely = tag in BOILERPLATE_TAGS or any(key == "hidden" for key, _ in attrs)
         maybe = tag == "form" or (bool(names) and tag not in ("html", "body", *CONTENT_TAGS))
-        word = self.elements[parent].word
-        if surely or (tag == "header" and word == 1):
-            word = 0
-        elif word and tag in CONTENT_TAGS:
-            word = ARTICLE_WORD
-        if tag == "main":
-            # A page has one main element, so what holds it wraps the page.
-            for _, outer in self.open:
-                self.elements[outer].maybe = False
-        return Element(tag, parent, names, surely, maybe, word)
+        if tag == "main" or (tag == "h1" and not self.headed):
+            self._unmark(tag)
+        if surely or maybe:
+            # A form around menus or other forms wraps the page.
+            for _, number in self.open:
+                outer = self.elements[number]
+                outer.maybe = outer.maybe and not (outer.tag == "form" and outer.names <= {"form"})
+        return Element(tag, parent, names, surely, maybe)
+
+    def _unmark(self, tag: str) -> None:
+        """What holds the main element or the article's heading wraps the page."""
+        around = [self.elements[number] for _, number in self.open]
+        if tag == "h1" and any(e.surely or e.names & HEADING_WORDS for e in around):
+            return
+        self.headed = True
+        for element in around:
+            element.maybe = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._close_head()
         if tag == "br" and self.current:
             self.current.pieces.append(" ")
         if tag not in INLINE:
@@ -137,6 +157,11 @@ class _BlockReader(HTMLParser):
         self.silent += tag in SILENT
         self.links += tag == "a"
 
+    def _close_head(self) -> None:
+        """Pages may leave out the end of their head."""
+        if self.open and self.open[-1][0] == "head":
+            self._leave(len(self.open) - 1)
+
     def _close_paragraph(self) -> None:
         """A block element ends an open paragraph, and what was left open in it."""
         for at in range(len(self.open) - 1, -1, -1):
@@ -147,8 +172,7 @@ class _BlockReader(HTMLParser):
                 return
 
     def _leave(self, depth: int) -> None:
-        for tag, number in self.open[depth:]:
-            self.elements[number].end = len(self.elements)
+        for tag, _ in self.open[depth:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
         del self.open[depth:]
@@ -164,6 +188,8 @@ class _BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._close_head()
         if self.silent:
             return
         if self.current is None:
@@ -179,67 +205,54 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._leave(0)
-        self.elements[0].end = len(self.elements)
 
 
 def element_evidence(elements: list[Element]) -> list[float]:
-    """The evidence that each element gives to its text.
-
-    The page is walked without its forms and named elements first.  Of these,
-    the one with the most text is then taken as a wrapper, and walked as well,
-    as long as it holds more than what has been walked so far.
-    """
-    upto = [0, *accumulate(e.weight for e in elements)]
-    found = [IN_BOILERPLATE] * len(elements)
-    found[0] = 0.0
-    walked = elements[0].weight
-    waiting: list[tuple[bool, int, int]] = []
-
-    def walk(at: int, end: int) -> int:
-        weight = 0
-        while at < end:
-            element = elements[at]
-            outer = found[element.parent]
-            in_article = outer > 0
-            if element.surely or (element.tag == "header" and not in_article):
-                at = element.end
-            elif element.maybe and not (in_article and "header" in element.names):
-                heappush(waiting, (bool(element.names & LONG_WORDS), upto[at] - upto[element.end], at))
-                at = element.end
-            else:
-                found[at] = IN_CONTENT_TAG if element.tag in CONTENT_TAGS else outer
-                weight += element.weight
-                at += 1
-        return weight
-
-    walked += walk(1, len(elements))
-    while waiting:
-        long, held, at = heappop(waiting)
-        if -held > (LONG_WRAPS if long else WRAPS) * walked:
-            found[at] = found[elements[at].parent]
-            walked += elements[at].weight + walk(at + 1, elements[at].end)
+    """The evidence that each element gives to its text, from the outside in."""
+    found = [0.0]
+    for element in elements[1:]:
+        outer = found[element.parent]
+        # An article has a header of its own.
+        header = element.tag == "header" or element.names == {"header"}
+        if outer < 0 or element.surely or ((element.maybe or header) and not (header and outer > 0)):
+            found.append(IN_BOILERPLATE)
+        else:
+            found.append(IN_CONTENT_TAG if element.tag in CONTENT_TAGS else outer)
     return found
 
 
+def linked_parts(elements: list[Element]) -> list[float]:
+    """The part of the words in each element, and in those inside it, that are links."""
+    words, linked = [e.words for e in elements], [e.linked for e in elements]
+    for at in range(len(elements) - 1, 0, -1):
+        words[elements[at].parent] += words[at]
+        linked[elements[at].parent] += linked[at]
+    return [part / max(whole, 1) for part, whole in zip(linked, words)]
+
+
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, white space turned into single spaces."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
+    elements = reader.elements
     for block in reader.blocks:
         block.text = " ".join("".join(block.pieces).split())
-        inside = reader.elements[block.inside]
-        inside.weight += inside.word * max(len(block.text.split()) - block.linked, 0)
-    evidence = element_evidence(reader.elements)
+        elements[block.inside].words += len(block.text.split())
+        elements[block.inside].linked += block.linked
+    evidence, linked = element_evidence(elements), linked_parts(elements)
     for block in reader.blocks:
         block.evidence = evidence[block.inside]
+        holder = block.elements[-1] if block.elements else 0
+        item = elements[holder].tag in ITEM_TAGS
+        block.links = linked[elements[holder].parent if item else holder]
     return [block for block in reader.blocks if block.text]
 
 
 def block_cost(block: Block) -> float:
     """Cost of calling the block boilerplate; negative: of calling it content."""
     words = len(block.text.split())
-    return BIAS + PER_LOG_WORD * math.log1p(words) + LINKED * block.linked / words + block.evidence
+    return BIAS + PER_LOG_WORD * math.log1p(words) + LINKED * block.links + block.evidence
 
 
 def ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:

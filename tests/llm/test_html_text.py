@@ -84,6 +84,25 @@ def test_wrappers_of_a_page_are_no_boilerplate_but_what_they_hold_can_be(page):
     assert main_text(page) == TEXT
 
 
+def test_a_head_without_an_end():
+    assert main_text(f"<html><head><title>Site</title><meta name=a><body>{STORY}") == TEXT
+    assert main_text(f"<head><title>Site</title><link href=a>{STORY}") == TEXT
+
+
+def test_links_and_single_words_are_part_of_an_article():
+    link = '<p><a href="/mill">The old mill</a></p>'
+    menu = '<ul><li><a href="/a">News</a></li><li><a href="/b">All sports today</a></li></ul>'
+    assert main_text(f"<div>{menu}</div><div>{STORY}{link}{STORY}</div>") == f"{TEXT}\nThe old mill\n{TEXT}"
+    assert main_text("<p>One</p><p>Two</p><p>Three</p>") == "One\nTwo\nThree"
+
+
+@pytest.mark.parametrize("name", ["sidebar", "cookie-notice", "comments", "ad"])
+def test_boilerplate_can_be_longer_than_the_article(name):
+    long = f'<div class="{name}">' + "<p>Many more words that nobody came for, and more of them.</p>" * 500 + "</div>"
+    assert main_text(f"<article>{STORY}</article>{long}") == TEXT
+    assert main_text(f"<div>{STORY}</div>{long}") == TEXT
+
+
 @pytest.mark.parametrize("html", ["", " ", "<", "<p", "&amp", "<html></html>", "</p></div>", "<nav>x</nav>", "<!--"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
