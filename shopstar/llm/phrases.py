@@ -29,7 +29,7 @@ SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 #: Texts are read in stretches of about so many bytes, cut where a piece ends.
 STRETCH = 1 << 20
 #: Hashes that a task sorts at once.
-HELD_HASHES = 1 << 21
+HELD_HASHES = 1 << 19
 #: Leaves of one tree.
 TREE_LEAVES = 1 << 18
 #: Frequent words and pairs are kept as bits of a table of fixed size (8 MB).  Where
