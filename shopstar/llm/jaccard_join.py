@@ -39,7 +39,7 @@ SIMILAR, RECALL = 0.8, 0.9999
 #: together at any depth if they share more than 4/7 of their sketches.
 TWICE_OF_4 = 3
 #: Buckets up to this size are compared pair by pair.
-SMALL = 40
+SMALL = 250
 #: Shared part of the sketches from which a pair is proposed; it leaves room for a sketch's error.
 PROPOSED = 0.55
 #: The same for pairs with the one set that a large bucket is compared with, and
@@ -93,13 +93,14 @@ def shingle_set(text: str) -> np.ndarray:
 
 
 def sketch_of(members: np.ndarray) -> np.ndarray:
-    """The smallest hash of ``members`` under each of ``TOKENS`` functions."""
+    """The last two bytes of the smallest hash of ``members`` under each of
+    ``TOKENS`` functions.  Different hashes hardly ever share them."""
     smallest = np.full(TOKENS, np.iinfo(np.uint64).max)
     for start in range(0, len(members), 4096):
         part = members[start : start + 4096].astype(np.uint64)[:, None]
         hashed = (part * _FACTORS[0] + _FACTORS[1]) >> np.uint64(32)
         smallest = np.minimum(smallest, hashed.min(axis=0))
-    return smallest.astype(np.uint32).view(np.int32)
+    return smallest.astype(np.uint16).view(np.int16)
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:
@@ -286,7 +287,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 )
 
     id_type = texts.schema["id"].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"id {id_type}, key binary, members binary, sketch array<int>")
+    described = texts.mapInArrow(describe, f"id {id_type}, key binary, members binary, sketch array<smallint>")
     rows = materialize(described.withColumn("row", F.monotonically_increasing_id()), "word-runs")
     known = rows.filter("key is not null")
     sets = materialize(known.groupBy("key").agg(F.min("row").alias("node"), F.count("*").alias("copies")), "distinct-sets")

@@ -33,7 +33,7 @@ def slowly(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
     return found
 
 
-@pytest.mark.parametrize(("small", "block"), [(40, 600), (4, 15)])
+@pytest.mark.parametrize(("small", "block"), [(250, 600), (4, 15)])
 def test_equals_comparing_all_pairs(documents, monkeypatch, small, block):
     monkeypatch.setattr(jaccard_join, "SMALL", small)
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
