@@ -12,8 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null."""
     # A word begins wherever a word character follows white space or the start.
-    blanked = F.translate(text, "\t\n\x0b\x0c\r", "     ")
-    return F.coalesce(F.size(F.array_remove(F.split(blanked, " "), "")), F.lit(0)).cast("long")
+    blanked = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
+    return F.size(F.array_remove(F.split(blanked, " "), "")).cast("long")
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

@@ -146,8 +146,9 @@ def repeat_by_mix(
     source_col: str = "source",
 ) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix_sources`
-    takes it.  Texts are read where they lie and aren't shuffled."""
-    drawn = _drawn(docs.select(F.struct("*").alias("row"), "*"), seed, id_col, text_col, source_col).select("row", "mix.*")
+    takes it, with all its columns, whatever their names.  Texts are read where
+    they lie and aren't shuffled."""
+    drawn = _drawn(docs.select(F.struct("*").alias("row"), id_col, text_col, source_col), seed, id_col, text_col, source_col).select("row", "mix.*")
     plan = plan_mix(materialize(drawn.drop("row"), "word-counts"), weights, share, max_copies)
     copies = F.col("copies") + (_rank() <= F.col("last_rank")).cast("int")
     planned = drawn.join(plan, F.col("source").eqNullSafe(F.col("planned"))).withColumn("times", copies.cast("int"))

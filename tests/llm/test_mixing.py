@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.llm.mixing import mix_sources, source_targets
+from shopstar.llm.mixing import mix_sources, repeat_by_mix, source_targets
 
 
 def filled(sizes: list[int], weights: list[float], share: float) -> list[float]:
@@ -54,3 +54,18 @@ def test_empty_table_and_extra_columns(documents):
     assert mix_sources(documents([])).count() == 0
     clashing = documents([(1, "a"), (2, "b b")]).withColumns({c: F.lit("x") for c in ("id", "size", "bin", "target")})
     assert mix_sources(clashing).count() == 2
+
+
+def test_repeated_rows_keep_columns_of_any_name(spark, documents):
+    docs = documents([(i, "some words " * (i + 1), "web") for i in range(20)]).withColumns({c: F.lit(c) for c in ("row", "mix", "size")})
+    mixed = repeat_by_mix(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[-3:] for r in mixed.collect()} == {("row", "mix", "size")}
+
+
+def test_null_texts_have_no_words_in_any_mode(spark, documents):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert {r["size"] for r in mix_sources(documents([(1, None), (2, "")])).collect()} == {0}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
