@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm import jaccard_join, mixing, pieces, quality_rules, suffix_dedup
+from shopstar.llm.columns import unused_name
 from shopstar.session import materialize, remove_scratch, scratch_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -42,10 +43,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of copies and near copies keep the document with the
     smallest id; rows that are equal in id and text count as one."""
-    named = docs.withColumn("name", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    classes = jaccard_join.join_similar(named, id_col="name")
-    kept = classes.filter("name = class_id").select("name").distinct()
-    return named.join(kept, "name", "left_semi").dropDuplicates(["name"]).drop("name")
+    name = unused_name(docs, "name")
+    named = docs.withColumn(name, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    classes = jaccard_join.join_similar(named, id_col=name)
+    kept = classes.filter(F.col(name) == F.col("class_id")).select(name).distinct()
+    return named.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
