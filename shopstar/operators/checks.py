@@ -1,55 +1,15 @@
 """Data checks of a refreshed star.
 
 Each check reduces a table to one small row; nothing row-level reaches the
-Spark driver.  Three reusable operators cover the uniqueness, orphan and
-sanity families.
+Spark driver.  ``table_checks`` has the same checks for any table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Rows minus distinct keys; a row with a NULL key part counts as surplus."""
-    return df.agg((F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in keys])).alias(name))
-
-
-def orphan_count(child: DataFrame, parent: DataFrame, keys: Sequence[str], name: str, broadcast_parent: bool = False) -> DataFrame:
-    """Child rows whose key is absent from the parent (a NULL key is an orphan)."""
-    parent_keys = parent.select(*keys).distinct()
-    if broadcast_parent:
-        parent_keys = F.broadcast(parent_keys)
-    return child.join(parent_keys, list(keys), "left_anti").agg(F.count(F.lit(1)).alias(name))
-
-
-def measure_sanity(df: DataFrame, checks: dict[str, object]) -> DataFrame:
-    """Row counts of each predicate, in one scan; NULL on an empty table."""
-    return df.agg(*[F.sum(F.when(cond, 1).otherwise(0)).cast("long").alias(name) for name, cond in checks.items()])
-
-
-def order_measure_sanity(fact_orders: DataFrame) -> DataFrame:
-    return measure_sanity(
-        fact_orders,
-        {"null_net_revenue": F.col("net_revenue").isNull(), "neg_net_revenue": F.col("net_revenue") < 0},
-    )
-
-
-def item_measure_sanity(fact_items: DataFrame) -> DataFrame:
-    return measure_sanity(
-        fact_items,
-        {
-            "null_qty": F.col("quantity").isNull(),
-            "neg_qty": F.col("quantity") < 0,
-            "null_line_total": F.col("line_total").isNull(),
-            "neg_line_total": F.col("line_total") < 0,
-        },
-    )
-
-
 def date_coverage(dim_date: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Calendar range against the range of order dates (end points only).
     Either table empty: all four dates NULL and FAIL."""
