@@ -162,10 +162,25 @@ def _ranks(names: np.ndarray, width: int, depth: int) -> np.ndarray:
     return _ranks(np.unique(names * (len(names) + 1) + after, return_inverse=True)[1] + 1, 2 * width, depth)
 
 
+def common_prefixes(raw: bytes, order: np.ndarray) -> np.ndarray:
+    """For each place in ``raw`` how many bytes, up to ``LENGTH``, the suffix there
+    shares with the one before it in ``order``, whose suffixes all are that long."""
+    eights = np.ndarray(len(raw), "<u8", raw + bytes(8), strides=(1,)).copy()
+    common = np.zeros(len(raw), np.int64)
+    one, other = order[:-1], order[1:]
+    for done in range(0, LENGTH, 8):
+        differ = eights[one + done] ^ eights[other + done]
+        # Equal bytes are the zero bits below the lowest one that is set.
+        common[other] += np.bitwise_count(~differ & (differ - _u64(1))) // 8
+        one, other = one[differ == 0], other[differ == 0]
+    return common
+
+
 def repeated_strings(parts: list[bytes], weights: np.ndarray) -> list[int]:
     """For each part a number whose bit i says whether the string of ``LENGTH``
     bytes at i also starts anywhere else among the parts, taken ``weights`` times."""
-    text = np.frombuffer(b"\0".join([*parts, b""]), np.uint8).astype(np.int16) + 2
+    raw = b"\0".join([*parts, b""])
+    text = np.frombuffer(raw, np.uint8).astype(np.int16) + 2
     sizes = np.array([len(part) for part in parts])
     first = np.cumsum(sizes + 1) - sizes - 1
     text[first + sizes] = 1
@@ -173,13 +188,7 @@ def repeated_strings(parts: list[bytes], weights: np.ndarray) -> list[int]:
     owner = np.repeat(np.arange(len(parts)), sizes + 1)
     order = order[order < len(text)]
     order = order[order - first[owner[order]] <= sizes[owner[order]] - LENGTH]
-    # Common prefixes of neighbours in the array, kept in the order of the text.
-    common = np.zeros(len(text), np.int64)
-    one, other = order[:-1], order[1:]
-    for _ in range(LENGTH):
-        equal = text[one + common[other]] == text[other + common[other]]
-        one, other = one[equal], other[equal]
-        common[other] += 1
+    common = common_prefixes(raw, order)
     changes = np.flatnonzero(np.append(True, common[order[1:]] < LENGTH))
     times = np.add.reduceat(weights[owner[order]], changes) if len(order) else np.empty(0, int)
     again = order[np.repeat(times, np.diff(np.append(changes, len(order)))) > 1]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopstar.llm import suffix_dedup
-from shopstar.llm.suffix_dedup import LENGTH, remove_repeats, suffix_array
+from shopstar.llm.suffix_dedup import LENGTH, common_prefixes, remove_repeats, suffix_array
 
 
 @settings(max_examples=300, deadline=None)
@@ -21,6 +21,15 @@ def test_suffix_array_equals_sorting(symbols):
     assert suffix_array(np.array(text, np.int16), 5).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_common_prefixes_count_equal_bytes():
+    draw = random.Random(4)
+    raw = bytes(draw.choices(b"\0\xffa", k=900)) + b"ab" * 300
+    order = np.array(sorted(range(len(raw) - LENGTH + 1), key=lambda i: raw[i:]))
+    found = common_prefixes(raw, order)
+    for before, at in zip(order, order[1:]):
+        assert found[at] == next((i for i in range(LENGTH) if raw[before + i] != raw[at + i]), LENGTH)
+
+
 def slowly(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
     raw = [(t or "").encode() for t in texts]
     counts = Counter(r[i : i + LENGTH] for r in raw for i in range(len(r) - LENGTH + 1))
