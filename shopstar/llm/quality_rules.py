@@ -59,10 +59,27 @@ def gram_buckets(text: str) -> np.ndarray:
     return grams * np.uint32(2654435761) >> 16
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, str]]:
-    for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1)):
-            yield key.as_py(), text.as_py() or ""
+def _texts(column: pa.Array) -> Iterator[str]:
+    for text in column:
+        yield text.as_py() or ""
+
+
+def _gram_counts(texts: DataFrame) -> np.ndarray:
+    """How often the n-grams of each bucket occur in a table of one text column."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                grams = [gram_buckets(text) for text in _texts(batch.column(0).slice(start, 256))]
+                totals += np.bincount(np.concatenate(grams), minlength=BUCKETS)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(totals[used])], ["bucket", "n"])
+
+    counts = np.zeros(BUCKETS)
+    for r in texts.mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        counts[r.bucket] = r.n
+    return counts
 
 
 def gram_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -72,39 +89,13 @@ def gram_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     ``trusted`` holds ids.  Both sides count every document that they have.
     Without trusted documents all ratios are 0.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).alias("id")).dropna().distinct()
-    marked = docs.select("id", "text").join(ids.withColumn("good", F.lit(True)), "id", "left")
-    marked = marked.select(F.coalesce("good", F.lit(False)).alias("good"), "text")
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
-        waiting: tuple[list, list] = ([], [])
-
-        def add(which: int) -> None:
-            if waiting[which]:
-                totals[which] += np.bincount(np.concatenate(waiting[which]), minlength=BUCKETS)
-                waiting[which].clear()
-
-        for good, text in _texts(batches):
-            which = int(good)
-            waiting[which].append(gram_buckets(text))
-            if len(waiting[which]) == 256:
-                add(which)
-        add(0), add(1)
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array(totals[:, used].sum(axis=0)), pa.array(totals[1, used])],
-            ["bucket", "corpus", "trusted"],
-        )
-
-    partial = marked.mapInArrow(count, "bucket int, corpus bigint, trusted bigint")
-    counts = np.zeros((2, BUCKETS))
-    for r in partial.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).collect():
-        counts[:, r.bucket] = r.corpus, r.trusted
-    if not counts[1].any():
+    ids = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
+    # The ids grow with the corpus, so they are never broadcast.
+    good = _gram_counts(docs.join(ids.hint("shuffle_hash"), "id", "left_semi").select("text"))
+    if not good.any():
         return np.zeros(BUCKETS)
-    corpus, good = (np.log((c + 0.5) / (c.sum() + 0.5 * BUCKETS)) for c in counts)
-    return good - corpus
+    log_good, log_corpus = (np.log((c + 0.5) / (c.sum() + 0.5 * BUCKETS)) for c in (good, _gram_counts(docs.select("text"))))
+    return log_good - log_corpus
 
 
 def judge_quality(
@@ -138,7 +129,7 @@ def judge_quality(
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for _, text in _texts([batch]):
+            for text in _texts(batch.column(1)):
                 grams = gram_buckets(text)
                 found.append((*count_rules(text), float(model.value[grams].mean(dtype=np.float64)) if len(grams) else 0.0))
             columns = list(zip(*found)) or [[]] * 6
