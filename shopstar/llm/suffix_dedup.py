@@ -43,6 +43,7 @@ CROWD = 2000
 SHARD = 4_000_000
 
 _u64 = np.uint64
+_REGION = ("core", "region", "times", "crowd", "first", "count", "lead")
 
 
 def anchors(raw: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -67,7 +68,7 @@ def anchors(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, count, lead, core.view(np.int64), region.view(np.int64)
 
 
-def pieces(raw: np.ndarray, first: int, count: int, lead: int, width: int) -> Iterator[tuple[int, int, int]]:
+def pieces(first: int, count: int, lead: int, width: int) -> Iterator[tuple[int, int, int]]:
     """Cuts a region into (first string, number of strings, start of the bytes
     that they share), at fixed distances from the anchor."""
     anchor, last = first + lead, first + count - 1
@@ -149,17 +150,30 @@ def suffix_array(text: np.ndarray, size: int, depth: int = LENGTH) -> np.ndarray
         left = left[span[one[left]] > offset]
     names = np.zeros(n, np.int64)
     names[order] = np.cumsum(np.append(1, ~same))[: len(order)]
-    ranks = _ranks(names[leftmost], 1, depth // 2 + 1)
+    ranks = _ranks(names[leftmost], depth // 2 + 1)
     return induced(leftmost[np.argsort(ranks, kind="stable")])
 
 
-def _ranks(names: np.ndarray, width: int, depth: int) -> np.ndarray:
-    """Ranks of the suffixes of ``names``, each name standing for ``width``
-    symbols: pairs of neighbours are named anew until names differ or reach ``depth``."""
-    if width >= depth or len(names) < 2 or names.max() == len(names):
-        return names
-    after = np.append(names[width:], np.zeros(min(width, len(names)), np.int64))
-    return _ranks(np.unique(names * (len(names) + 1) + after, return_inverse=True)[1] + 1, 2 * width, depth)
+def _ranks(names: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix of ``names`` how many are smaller in their first ``depth``
+    names.  Suffixes that tie are told apart by the ranks of what follows, twice
+    as far on in each step."""
+    n = len(names)
+    counts = np.bincount(names)
+    ranks = (np.cumsum(counts) - counts)[names]
+    tied, width = np.flatnonzero(counts[names] > 1), 1
+    ranks = np.append(ranks, -1)
+    while len(tied) and width < depth:
+        keys = ranks[tied] * (n + 1) + ranks[np.minimum(tied + width, n)] + 1
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        before = ranks[tied]
+        group, start = (np.flatnonzero(np.append(True, k[1:] != k[:-1])) for k in (before, keys))
+        sizes = np.diff(np.append(start, len(tied)))
+        ranks[tied] = before + np.repeat(start, sizes) - np.repeat(group, np.diff(np.append(group, len(tied))))
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        width *= 2
+    return ranks[:n]
 
 
 def common_prefixes(raw: bytes, order: np.ndarray) -> np.ndarray:
@@ -209,10 +223,11 @@ def _search(table: pa.Table) -> pa.Table:
 
 def covered_bytes(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, int]:
     """Which bytes the strings at ``starts`` cover, and in how many runs."""
-    changes = np.zeros(len(raw) + 1, np.int64)
-    np.add.at(changes, starts, 1)
-    np.add.at(changes, starts + LENGTH, -1)
-    covered = np.cumsum(changes[:-1]) > 0
+    begins = np.zeros(len(raw), bool)
+    begins[starts] = True
+    upto = np.cumsum(begins)
+    covered = upto > 0
+    covered[LENGTH:] = upto[LENGTH:] > upto[:-LENGTH]
     return covered, int(np.count_nonzero(covered[1:] & ~covered[:-1]) + covered[:1].sum())
 
 
@@ -238,10 +253,11 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, regions in zip(batch.column(0), batch.column(1)):
             raw = _bytes(text)
             whole, hashes, rows = raw.tobytes(), RangeHashes(raw), []
-            for r in regions.as_py():
-                width = 1 if r["crowd"] > CROWD else PIECE
-                for low, count, high in pieces(raw, r["first"], r["count"], r["lead"], width):
-                    rows.append((r["core"], r["region"], low - r["first"], high, r["times"], whole[low : low + count + LENGTH - 1], width))
+            fields = (regions.values.field(name).to_pylist() for name in _REGION)
+            for core, region, times, crowd, first, strings, lead in zip(*fields):
+                width = 1 if crowd > CROWD else PIECE
+                for low, count, high in pieces(first, strings, lead, width):
+                    rows.append((core, region, low - first, high, times, whole[low : low + count + LENGTH - 1], width))
             columns = list(zip(*rows))
             shared, width = np.array(columns[3]), np.array(columns[6])
             columns[3] = hashes(shared, shared + LENGTH + 1 - width).view(np.int64)
@@ -256,10 +272,9 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, found in zip(batch.column(1), batch.column(2)):
                 raw, kept, removed, spans = _bytes(text), None, 0, 0
                 if found.is_valid:
-                    masks = np.array([(m["at"], m["mask"]) for m in found.as_py()])
-                    bits = masks[:, 1:] >> np.arange(PIECE) & 1
-                    starts = np.unique((masks[:, :1] + np.arange(PIECE))[bits == 1])
-                    covered, spans = covered_bytes(raw, starts)
+                    at, masks = (found.values.field(name).to_numpy() for name in ("at", "mask"))
+                    piece, nth = np.nonzero(np.unpackbits(masks.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+                    covered, spans = covered_bytes(raw, at[piece] + nth)
                     removed, kept = int(covered.sum()), raw[~covered].tobytes()
                 kept = raw.tobytes() if kept is None else kept
                 rows.append((len(raw), removed, spans, sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
@@ -292,7 +307,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = materialize(distinct.join(cores, "core").select("core", "region", "times", "crowd", "one.*"), "repeated-regions")
 
     # As many as the text has regions.
-    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("core", "region", "times", "crowd", "first", "count", "lead")).alias("regions"))
+    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct(*_REGION)).alias("regions"))
     schema = "core bigint, region bigint, skip int, shared bigint, times bigint, bytes binary"
     cut = texts.join(by_text, "key").dropDuplicates(["key"]).select("text", "regions").mapInArrow(_cut, schema)
     cut = materialize(cut.withColumn("piece", F.xxhash64("shared", "bytes")), "pieces")
