@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.calendar import months_between_dates
+from shopstar.functions.codes import canonical_status
 from shopstar.functions.numeric import ratio
 from shopstar.operators.keys import previous_in_order, top_k_by_count
 
@@ -118,6 +119,26 @@ def hashed_customer_keys(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def build_dim_customer(stg_orders: DataFrame) -> DataFrame:
+    """One row per shop and hashed customer with the span, number and revenue
+    of their orders.  Guest orders belong to nobody."""
+    hashed = F.sha2(F.concat_ws(":", "store_code", "customer_key"), 256)
+    # Hashed after grouping: once per customer, not once per order.
+    return (
+        _known_customers(stg_orders)
+        .groupBy(*CUSTOMER)
+        .agg(
+            F.min("order_created_utc").alias("first_order_utc"),
+            F.max("order_created_utc").alias("last_order_utc"),
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(canonical_status("status_raw") == "paid").alias("paid_orders"),
+            F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"),
+        )
+        .withColumn("customer_hash", hashed)
+        .select("store_code", "customer_hash", "first_order_utc", "last_order_utc", "orders", "paid_orders", "net_revenue")
+    )
+
+
 def sample_orders_for_audit(stg_orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Exactly ceil(fraction * n) orders per shop, uniformly without
     replacement, reproducible per seed.

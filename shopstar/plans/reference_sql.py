@@ -494,6 +494,15 @@ FROM stg_orders
 """
 )
 
+BUILD_DIM_CUSTOMER_SQL = with_orders(
+    f"""
+SELECT store_code, sha256(store_code || ':' || customer_key) AS customer_hash, min(order_created_utc) AS first_order_utc,
+       max(order_created_utc) AS last_order_utc, count(*) AS orders, count(*) FILTER ({STATUS_CASE} = 'paid') AS paid_orders,
+       CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue
+FROM stg_orders WHERE customer_key IS NOT NULL GROUP BY 1, 2
+"""
+)
+
 UNMAPPED_STATUS_VALUES_SQL = with_orders(
     f"""
 SELECT store_code, status_raw, CAST(count(*) AS BIGINT) AS orders FROM stg_orders WHERE {STATUS_CASE} = 'other' GROUP BY ALL

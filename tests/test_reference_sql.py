@@ -45,6 +45,7 @@ CASES = {
     "order_load_lag": (profiling.order_load_lag, sql.ORDER_LOAD_LAG_SQL),
     "extract_duplicate_keys": (profiling.extract_duplicate_keys, sql.EXTRACT_DUPLICATE_KEYS_SQL),
     "sku_spelling_variants": (profiling.sku_spelling_variants, sql.SKU_SPELLING_VARIANTS_SQL),
+    "build_dim_customer": (customers.build_dim_customer, sql.BUILD_DIM_CUSTOMER_SQL),
     "customer_order_frequency": (customers.customer_order_frequency, sql.CUSTOMER_ORDER_FREQUENCY_SQL),
     "monthly_cohort_retention": (customers.monthly_cohort_retention, sql.MONTHLY_COHORT_RETENTION_SQL),
     "new_vs_returning_monthly": (customers.new_vs_returning_monthly, sql.NEW_VS_RETURNING_MONTHLY_SQL),
@@ -68,6 +69,7 @@ ODD_CASES = (
     "stage_order_items",
     "staging_rejects",
     "build_fact_order_items",
+    "build_dim_customer",
     "kpi_daily_store",
     "revenue_mix_store",
     "run_checks",
