@@ -22,15 +22,13 @@ def accepted_batch_rows(batches: DataFrame, store_codes: DataFrame) -> DataFrame
     src = staging.normalize_codes(batches)
     whole = F.struct(*[F.col(c) for c in src.columns])
     per_batch = src.groupBy(*ORDER_KEY, F.col("loaded_at").alias("_batch")).agg(
-        F.count(F.lit(1)).alias("latest_rows"), F.max(whole).alias("latest"), F.min(whole).alias("_lo")
+        F.max(whole).alias("latest"), F.min(whole).alias("_lo")
     )
     resolved = per_batch.select(
         *ORDER_KEY,
         "_batch",
         "latest",
         (~F.col("latest").eqNullSafe(F.col("_lo"))).alias("conflict"),
-        "latest_rows",
-        F.col("latest_rows").alias("all_rows"),
     )
     accepted = staging.judge_orders(resolved, store_codes).accepted
     return newest_rows(accepted)

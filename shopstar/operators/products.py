@@ -15,7 +15,7 @@ from shopstar.functions.text import sku_match_key
 from shopstar.operators.asof import as_of_join
 from shopstar.operators.components import connected_components
 from shopstar.operators.dimensions import product_variants
-from shopstar.operators.keys import running_sum, top_k_per_group
+from shopstar.operators.keys import previous_in_order, running_sum, top_k_per_group
 from shopstar.operators.metrics import share_of_total
 from shopstar.session import materialize
 
@@ -145,10 +145,13 @@ def _tie_order() -> list[Column]:
     return [column for c in names for column in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
 
 
+def _clean_category(category: Column) -> Column:
+    return F.lower(F.regexp_replace(F.trim(category), " +", " "))
+
+
 def catalog_versions(catalog: DataFrame) -> DataFrame:
     """One row per catalog variant and ``updated_at`` with its attributes."""
-    rows = catalog.withColumn("store_code", normalize_code("store_code"))
-    chosen = rows.groupBy(*CATALOG_KEY, "updated_at").agg(F.min(F.struct(*_tie_order())).alias("c"))
+    chosen = catalog.groupBy(*CATALOG_KEY, "updated_at").agg(F.min(F.struct(*_tie_order())).alias("c"))
     return chosen.select(*CATALOG_KEY, "updated_at", *[f"c.{c}" for c in ("sku", "product_name", "category", "regular_price")])
 
 
@@ -160,7 +163,7 @@ def realized_discount_monthly(order_lines: DataFrame, catalog: DataFrame) -> Dat
     stay out of both revenues.
     """
     lines = order_lines.select(*CATALOG_KEY, "order_created_utc", "quantity", "line_total")
-    prices = catalog_versions(catalog)
+    prices = catalog_versions(catalog.withColumn("store_code", normalize_code("store_code")))
     priced = as_of_join(
         lines, prices, CATALOG_KEY, F.col("order_created_utc"), utc_wall_clock("updated_at"), ["regular_price"]
     )
@@ -190,13 +193,32 @@ def product_catalog_latest(catalog: DataFrame) -> DataFrame:
         *CATALOG_KEY,
         F.col("_w.sku").alias("sku"),
         F.col("_w.product_name").alias("product_name"),
-        F.lower(F.regexp_replace(F.trim(F.col("_w.category")), " +", " ")).alias("category"),
+        _clean_category(F.col("_w.category")).alias("category"),
         F.col("_w.regular_price").alias("regular_price"),
         F.col("_w.updated_at").alias("updated_at"),
         "versions",
     )
 
 
+def build_product_history(catalog: DataFrame) -> DataFrame:
+    """The periods in which a catalog variant kept its attributes.
+
+    ``valid_to`` is exclusive, and NULL for the attributes that still hold.
+    Versions that change nothing extend a period; values that return after a
+    change start a new one.  A variant's versions may span many tasks.
+    """
+    attributes = F.struct("sku", "product_name", "category", "regular_price")
+    versions = catalog_versions(catalog).withColumn("category", _clean_category(F.col("category")))
+    versions = versions.withColumn("attributes", attributes).select(*CATALOG_KEY, "updated_at", "attributes")
+    # The first version of a variant has none before it, and so differs from NULL.
+    followed = previous_in_order(versions, CATALOG_KEY, ["updated_at"], ["attributes"])
+    starts = followed.filter(~F.col("attributes").eqNullSafe(F.col("prev_attributes"))).select(
+        *CATALOG_KEY, F.col("updated_at").alias("valid_from"), "attributes"
+    )
+    periods = previous_in_order(starts, CATALOG_KEY, [F.col("valid_from").desc()], ["valid_from"])
+    return periods.select(*CATALOG_KEY, "valid_from", F.col("prev_valid_from").alias("valid_to"), "attributes.*")
+
+
 def category_revenue_mix(fact_items: DataFrame, catalog_latest: DataFrame) -> DataFrame:
     """Line revenue per shop and current catalog category.  Lines are
     summed per variant first, so the catalog join sees one row per variant."""

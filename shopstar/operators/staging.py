@@ -4,11 +4,12 @@ Extract logs hold every version of an order or line that any refresh
 delivered, with exact repeats.  Staging keeps, per key, the rows of the
 latest ``loaded_at``; if those still differ the key is rejected.
 
-The version resolution is two map-side-combinable aggregations -- per
-(key, loaded_at), then per key -- of ``count``, ``min`` and ``max`` over the
-whole row.  A key or a group of copies holding a large share of the data is
-collapsed on each mapper before anything is shuffled, and no group is ever
-collected into a list.
+Resolving versions is one map-side-combinable aggregation per key: the greatest
+and the least whole row of the latest load, which differ if that load
+contradicts itself.  A key or a group of copies holding a large share of the
+data is collapsed on each mapper before anything is shuffled, and no group is
+ever collected into a list.  Refused source rows are looked up afterwards, by
+the few keys that were rejected.
 """
 
 from __future__ import annotations
@@ -40,9 +41,8 @@ REASONS = (
 class Staged:
     """Accepted rows plus one row per rejected key.
 
-    ``rejected`` columns: the key, ``reasons`` (array of reason codes),
-    ``row_count`` (source rows rejected with the key, exact repeats included)
-    and ``row`` (the latest version; NULL fields for conflicting keys).
+    ``rejected`` columns: the key, ``reasons`` (array of reason codes) and
+    ``row`` (the latest version; NULL for conflicting keys).
     """
 
     accepted: DataFrame
@@ -55,24 +55,18 @@ def normalize_codes(df: DataFrame) -> DataFrame:
 
 def resolve_versions(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key: ``latest`` (the struct of all columns at the latest
-    ``loaded_at``), ``conflict`` (latest rows differ), ``latest_rows`` and
-    ``all_rows`` (source rows counted with repeats)."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    per_version = df.groupBy(*key, "loaded_at").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(row).alias("_hi"),
-        F.min(row).alias("_lo"),
-    )
-    per_key = per_version.groupBy(*key).agg(
-        F.max(F.struct("loaded_at", "_rows", "_hi", "_lo")).alias("_v"),
-        F.sum("_rows").alias("all_rows"),
+    ``loaded_at``) and ``conflict`` (latest rows differ)."""
+    row = F.struct(*[F.col(c) for c in df.columns]).alias("row")
+    load = F.unix_micros("loaded_at")
+    # Rows without a load time count as the oldest on both sides.
+    per_key = df.groupBy(*key).agg(
+        F.max(F.struct(load.alias("load"), row)).alias("_hi"),
+        F.min(F.struct(load.isNull().alias("no_load"), (-load).alias("load"), row)).alias("_lo"),
     )
     return per_key.select(
         *key,
-        F.col("_v._hi").alias("latest"),
-        (~F.col("_v._hi").eqNullSafe(F.col("_v._lo"))).alias("conflict"),
-        F.col("_v._rows").alias("latest_rows"),
-        "all_rows",
+        F.col("_hi.row").alias("latest"),
+        (~F.col("_hi.row").eqNullSafe(F.col("_lo.row"))).alias("conflict"),
     )
 
 
@@ -115,7 +109,6 @@ def _split(resolved: DataFrame, key: Sequence[str], columns: Sequence[str], chec
     rejected = judged.filter(F.size("reasons") > 0).select(
         *key,
         "reasons",
-        F.when(F.col("conflict"), F.col("all_rows")).otherwise(F.col("latest_rows")).alias("row_count"),
         F.when(~F.col("conflict"), F.col("latest")).alias("row"),
     )
     return Staged(accepted, rejected)
@@ -161,16 +154,6 @@ def stage_order_items(item_extract: DataFrame, staged_orders: DataFrame) -> Stag
     return _split(flagged, ITEM_KEY, ITEM_COLUMNS, [*item_rules(), ("orphan_order", ~F.col("_has_order"))])
 
 
-def reject_summary(rejected: DataFrame, source_table: str) -> DataFrame:
-    """Counts per source table, shop and reason: rows and distinct keys."""
-    return (
-        rejected.select("store_code", F.explode("reasons").alias("reason"), "row_count")
-        .groupBy("store_code", "reason")
-        .agg(F.sum("row_count").cast("long").alias("row_count"), F.count(F.lit(1)).alias("key_count"))
-        .select(F.lit(source_table).alias("source_table"), "store_code", "reason", "row_count", "key_count")
-    )
-
-
 def quarantine_rows(extract: DataFrame, rejected: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rejected source rows themselves with their reasons: every row of a
     conflicting key, the latest-loaded rows of any other rejected key.  Columns
@@ -185,3 +168,15 @@ def quarantine_rows(extract: DataFrame, rejected: DataFrame, key: Sequence[str])
     return joined.filter(
         F.col("_latest_loaded_at").isNull() | (F.col("loaded_at") == F.col("_latest_loaded_at"))
     ).drop("_latest_loaded_at", *PERSONAL_COLUMNS)
+
+
+def reject_summary(refused: DataFrame, source_table: str, key: Sequence[str]) -> DataFrame:
+    """Refused rows (see ``quarantine_rows``) and distinct keys per source
+    table, shop and reason."""
+    per_key = refused.groupBy(*key, "reasons").agg(F.count(F.lit(1)).alias("row_count"))
+    return (
+        per_key.select("store_code", F.explode("reasons").alias("reason"), "row_count")
+        .groupBy("store_code", "reason")
+        .agg(F.sum("row_count").cast("long").alias("row_count"), F.count(F.lit(1)).alias("key_count"))
+        .select(F.lit(source_table).alias("source_table"), "store_code", "reason", "row_count", "key_count")
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstar.operators import metrics, products
 from shopstar.plans.warehouse import Warehouse
+from shopstar.sources import sinks
+from shopstar.sources.extracts import Extracts
 
 
 def _mix(w: Warehouse) -> DataFrame:
@@ -37,6 +39,12 @@ def product_catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_catalog_latest(Warehouse.from_folder(spark, folder).extracts.product_catalog)
 
 
+def build_product_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write each catalog variant's earlier attributes with their periods."""
+    history = products.build_product_history(Extracts(spark, folder).product_catalog)
+    return sinks.write_beside(spark, {"product_history": history}, root)["product_history"]
+
+
 def category_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse.from_folder(spark, folder)
     return products.category_revenue_mix(w.fact_order_items, products.product_catalog_latest(w.extracts.product_catalog))

@@ -649,6 +649,26 @@ PRODUCT_CATALOG_LATEST_SQL = (
     + "CAST(versions AS BIGINT) AS versions FROM catalog_latest"
 )
 
+BUILD_PRODUCT_HISTORY_SQL = """
+WITH chosen AS (
+  SELECT store_code, product_id, variation_id, updated_at, sku, product_name,
+         lower(regexp_replace(trim(category), ' +', ' ', 'g')) AS category, regular_price
+  FROM product_catalog
+  QUALIFY row_number() OVER (PARTITION BY store_code, product_id, variation_id, updated_at
+                             ORDER BY product_name NULLS LAST, product_catalog.category NULLS LAST,
+                                      regular_price NULLS LAST, sku NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM chosen
+  WINDOW w AS (PARTITION BY store_code, product_id, variation_id ORDER BY updated_at)
+  QUALIFY row_number() OVER w = 1
+       OR lag(sku) OVER w IS DISTINCT FROM sku OR lag(product_name) OVER w IS DISTINCT FROM product_name
+       OR lag(category) OVER w IS DISTINCT FROM category OR lag(regular_price) OVER w IS DISTINCT FROM regular_price)
+SELECT store_code, product_id, variation_id, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY store_code, product_id, variation_id ORDER BY updated_at) AS valid_to,
+       sku, product_name, category, regular_price
+FROM starts
+"""
+
 CATEGORY_REVENUE_MIX_SQL = with_star(
     ","
     + CATALOG_LATEST_CTE

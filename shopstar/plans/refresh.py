@@ -73,11 +73,12 @@ def build_version(spark: SparkSession, extracts: Extracts, root: str, as_of: _dt
         "quarantine_orders": staging.quarantine_rows(extracts.order_extract, orders.rejected, list(ORDER_KEY)),
         "quarantine_items": staging.quarantine_rows(extracts.item_extract, items.rejected, list(ITEM_KEY)),
         "quarantine_stores": store.rejected,
-        "staging_rejects": staging.reject_summary(orders.rejected, "order_extract").unionByName(
-            staging.reject_summary(items.rejected, "item_extract")
-        ),
     }
-    sinks.write_version(quarantine, root, version)
+    refused = {name: _write_read(spark, df, root, version, name) for name, df in quarantine.items()}
+    rejects = staging.reject_summary(refused["quarantine_orders"], "order_extract", ORDER_KEY).unionByName(
+        staging.reject_summary(refused["quarantine_items"], "item_extract", ITEM_KEY)
+    )
+    sinks.write_version({"staging_rejects": rejects}, root, version)
     t["dim_date"] = _write_read(spark, dimensions.build_dim_date(t["stg_orders"], as_of), root, version, "dim_date")
     t["fact_orders"] = _write_read(spark, facts.build_fact_orders(t["stg_orders"], t["dim_store"]), root, version, "fact_orders")
     t["dim_product"] = _write_read(

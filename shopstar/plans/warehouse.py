@@ -88,11 +88,6 @@ class Warehouse:
     def fact_order_items(self) -> DataFrame:
         return facts.build_fact_order_items(self.stg_order_items, self.fact_orders, self.dim_product)
 
-    def staging_rejects(self) -> DataFrame:
-        return staging.reject_summary(self.staged_orders.rejected, "order_extract").unionByName(
-            staging.reject_summary(self.staged_items.rejected, "item_extract")
-        )
-
 
 class PublishedWarehouse(Warehouse):
     """The star of the newest published refresh under ``root``.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.schemas import PERSONAL_COLUMNS, ROW_LEVEL_COLUMNS, TABLES
+from shopstar.session import scratch_path
 from shopstar.sources.tables import conform, table_schema
 
 #: Partition column that tells the versions of a table apart.
@@ -105,6 +106,17 @@ def write_version(tables: Mapping[str, DataFrame], root: str, version: int) -> N
         reload_table(df, version_path(root, version, name), partition_by, sort_within)
 
 
+def write_beside(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None) -> dict[str, DataFrame]:
+    """Write tables below ``root`` as part of the version that would be
+    published next, and read them back.  Readers of the live version see
+    nothing of it.  Without ``root``, a new folder below the shared checkpoint
+    folder is taken."""
+    root = root or scratch_path(spark, "warehouse")
+    version = next_version(spark, root)
+    write_version(tables, root, version)
+    return {name: read_version(spark, root, version, name) for name in tables}
+
+
 def publish_version(spark: SparkSession, root: str, version: int, tables: Sequence[str], as_of: _dt.datetime) -> None:
     """Make ``version`` the one readers see: one manifest row, appended last."""
     row = spark.createDataFrame([(version, as_of, list(tables))], MANIFEST_SCHEMA)

@@ -1,11 +1,10 @@
 """Continuous order staging and daily KPIs from a stream of extract rows.
 
-State is a summary per order key and load: the number of rows and their
-greatest and least value.  Merging summaries is associative and commutative,
-so the drained stream equals batch staging however the rows were split into
-micro-batches.  Summaries hold the staging columns and a SHA-256 of the whole
-row, which tells rows apart that differ in other columns; personal data never
-reach the state.
+State is a summary per order key and load: the greatest and the least row.
+Merging summaries is associative and commutative, so the drained stream equals
+batch staging however the rows were split into micro-batches.  Summaries hold
+the staging columns and a SHA-256 of the whole row, which tells rows apart that
+differ in other columns; personal data never reach the state.
 """
 
 from __future__ import annotations
@@ -35,29 +34,23 @@ DAILY_SCHEMA = T.StructType(
 
 
 def version_summary(rows: DataFrame) -> DataFrame:
-    """Per (key, loaded_at): row count and greatest and least row."""
+    """Per (key, loaded_at): greatest and least row."""
     src = staging.normalize_codes(rows)
     values = F.array(*[F.col(c).cast("string") for c in sorted(src.columns)])
     row = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.sha2(F.to_json(values), 256).alias("row_hash"))
     return src.groupBy(*ORDER_KEY, "loaded_at").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(row).alias("hi"), F.min(row).alias("lo")
+        F.max(row).alias("hi"), F.min(row).alias("lo")
     )
 
 
 def staged_from_versions(versions: DataFrame, store_codes: DataFrame) -> staging.Staged:
     """Accepted and rejected orders under the batch staging rules."""
-    per_version = versions.groupBy(*ORDER_KEY, "loaded_at").agg(
-        F.sum("rows").alias("rows"), F.max("hi").alias("hi"), F.min("lo").alias("lo")
-    )
-    per_key = per_version.groupBy(*ORDER_KEY).agg(
-        F.max(F.struct("loaded_at", "rows", "hi", "lo")).alias("_v"), F.sum("rows").alias("all_rows")
-    )
+    per_version = versions.groupBy(*ORDER_KEY, "loaded_at").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    per_key = per_version.groupBy(*ORDER_KEY).agg(F.max(F.struct("loaded_at", "hi", "lo")).alias("_v"))
     resolved = per_key.select(
         *ORDER_KEY,
         F.col("_v.hi").alias("latest"),
         (F.col("_v.hi") != F.col("_v.lo")).alias("conflict"),
-        F.col("_v.rows").alias("latest_rows"),
-        "all_rows",
     )
     return staging.judge_orders(resolved, store_codes)
 

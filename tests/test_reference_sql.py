@@ -56,6 +56,7 @@ CASES = {
     "product_first_last_sale": (products.product_first_last_sale, sql.PRODUCT_FIRST_LAST_SALE_SQL),
     "new_products_per_month": (products.new_products_per_month, sql.NEW_PRODUCTS_PER_MONTH_SQL),
     "product_catalog_latest": (products.product_catalog_latest, sql.PRODUCT_CATALOG_LATEST_SQL),
+    "build_product_history": (products.build_product_history, sql.BUILD_PRODUCT_HISTORY_SQL),
     "kpi_restatements": (views.kpi_restatements, sql.KPI_RESTATEMENTS_SQL),
     "realized_discount_monthly": (products.realized_discount_monthly, sql.REALIZED_DISCOUNT_MONTHLY_SQL),
     "extract_store_items": (shop_databases.extract_store_items, sql.EXTRACT_STORE_ITEMS_SQL),
@@ -70,6 +71,7 @@ ODD_CASES = (
     "staging_rejects",
     "build_fact_order_items",
     "build_dim_customer",
+    "build_product_history",
     "kpi_daily_store",
     "revenue_mix_store",
     "run_checks",
