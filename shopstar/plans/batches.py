@@ -73,7 +73,8 @@ def monthly_csv_refresh(spark: SparkSession, folder: str, root: str | None = Non
     orders = csv_lines.read_order_csv(lines)
     accepted = materialize(orders.accepted, "csv-orders")
     items = csv_lines.read_item_csv(lines, accepted)
-    rejected = {"quarantine_csv_lines": orders.rejected.unionByName(items.rejected)}
+    # Without their text, which may hold personal data.
+    rejected = {"quarantine_csv_lines": orders.rejected.unionByName(items.rejected).drop("line")}
     batch = WithBatch(spark, folder, accepted, materialize(items.accepted, "csv-lines"))
     sinks.write_version(rejected, root, before + 1)
     old = store_totals(spark, root).toDF("store_code", "orders_before", "net_revenue_before", "units_before", "item_revenue_before")
