@@ -34,23 +34,27 @@ DAILY_SCHEMA = T.StructType(
 
 
 def version_summary(rows: DataFrame) -> DataFrame:
-    """Per (key, loaded_at): greatest and least row."""
+    """Per (key, loaded_at): greatest row, and the least where it differs."""
     src = staging.normalize_codes(rows)
     values = F.array(*[F.col(c).cast("string") for c in sorted(src.columns)])
     row = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.sha2(F.to_json(values), 256).alias("row_hash"))
-    return src.groupBy(*ORDER_KEY, "loaded_at").agg(
-        F.max(row).alias("hi"), F.min(row).alias("lo")
-    )
+    summary = src.groupBy(*ORDER_KEY, "loaded_at").agg(F.max(row).alias("hi"), F.min(row).alias("lo"))
+    return summary.withColumn("lo", F.when(F.col("lo.row_hash") != F.col("hi.row_hash"), F.col("lo")))
 
 
 def staged_from_versions(versions: DataFrame, store_codes: DataFrame) -> staging.Staged:
     """Accepted and rejected orders under the batch staging rules."""
-    per_version = versions.groupBy(*ORDER_KEY, "loaded_at").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
-    per_key = per_version.groupBy(*ORDER_KEY).agg(F.max(F.struct("loaded_at", "hi", "lo")).alias("_v"))
+    load = F.unix_micros("loaded_at")
+    least = F.coalesce("lo", "hi")
+    # Rows without a load time count as the oldest on both sides.
+    per_key = versions.groupBy(*ORDER_KEY).agg(
+        F.max(F.struct(load.alias("load"), F.col("hi").alias("row"))).alias("_hi"),
+        F.min(F.struct(load.isNull().alias("no_load"), (-load).alias("load"), least.alias("row"))).alias("_lo"),
+    )
     resolved = per_key.select(
         *ORDER_KEY,
-        F.col("_v.hi").alias("latest"),
-        (F.col("_v.hi") != F.col("_v.lo")).alias("conflict"),
+        F.col("_hi.row").alias("latest"),
+        (F.col("_hi.row") != F.col("_lo.row")).alias("conflict"),
     )
     return staging.judge_orders(resolved, store_codes)
 

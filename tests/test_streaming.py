@@ -133,3 +133,14 @@ def test_state_holds_no_personal_data(spark, golden, tmp_dir):
         assert files.filter(F.col("content").cast("string").contains("made-up@")).count() == 0
     per_file = sorted(map(tuple, csv_stream.ingested(spark, f"{tmp_dir}/csv")[2].collect()))
     assert per_file == [("orders_AA_1.csv", 1, 0), ("orders_BB_1.csv", 0, 0)]
+
+
+def test_summaries_hold_a_second_row_only_where_rows_differ(spark, tmp_dir):
+    g.write_extracts(spark, f"{tmp_dir}/x", g.stores(), _extracts_with_versions(), g.items())
+    orders = spark.read.parquet(f"{tmp_dir}/x/order_extract.parquet")
+    assert staging_stream.version_summary(orders).filter("lo IS NOT NULL").count() == 1
+    # The differing rows of one load may also arrive in separate micro-batches.
+    parts = [staging_stream.version_summary(orders.filter(c)) for c in ("net_revenue = 21", "net_revenue <> 21 OR net_revenue IS NULL")]
+    codes = spark.createDataFrame([(c,) for c in ("AA", "BB", "CC", "DD", "EE")], "store_code string")
+    rejected = staging_stream.staged_from_versions(parts[0].unionByName(parts[1]), codes).rejected
+    assert rejected.filter("array_contains(reasons, 'duplicate_key')").count() == 1
