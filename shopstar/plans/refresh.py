@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstar.operators import checks, dimensions, facts, metrics, staging
 from shopstar.schemas import ITEM_KEY, ORDER_KEY
-from shopstar.session import scratch_path
+from shopstar.session import materialize, scratch_path
 from shopstar.sources import sinks
 from shopstar.sources.csv_lines import ITEM_CSV_COLUMNS, ORDER_CSV_COLUMNS
 from shopstar.sources.extracts import Extracts
@@ -65,9 +65,9 @@ def build_version(spark: SparkSession, extracts: Extracts, root: str, as_of: _dt
     store = dimensions.upsert_dim_store(extracts.store_feed)
     t: dict[str, DataFrame] = {}
     t["dim_store"] = _write_read(spark, store.dim_store, root, version, "dim_store")
-    orders = staging.stage_orders(extracts.order_extract, t["dim_store"].select("store_code"))
+    orders = staging.stage_orders(extracts.order_extract, t["dim_store"].select("store_code"), materialize)
     t["stg_orders"] = _write_read(spark, orders.accepted, root, version, "stg_orders")
-    items = staging.stage_order_items(extracts.item_extract, t["stg_orders"])
+    items = staging.stage_order_items(extracts.item_extract, t["stg_orders"], materialize)
     t["stg_order_items"] = _write_read(spark, items.accepted, root, version, "stg_order_items")
     quarantine = {
         "quarantine_orders": staging.quarantine_rows(extracts.order_extract, orders.rejected, list(ORDER_KEY)),

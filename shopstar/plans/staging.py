@@ -30,7 +30,7 @@ def _refused_items(w: Warehouse) -> DataFrame:
 def stage_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Order staging: normalized shop codes, latest version per key,
     validated, personal data left out."""
-    w = Warehouse.from_folder(spark, folder)
+    w = _written(spark, folder)
     return write_beside(spark, {"stg_orders": w.stg_orders, "quarantine_orders": _refused_orders(w)}, root)["stg_orders"]
 
 
@@ -69,7 +69,7 @@ def build_fact_orders(spark: SparkSession, folder: str, root: str | None = None)
 
 def build_dim_product(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Product dimension: the variants on staged lines, with surrogate keys."""
-    return write_beside(spark, {"dim_product": Warehouse.from_folder(spark, folder).dim_product}, root)["dim_product"]
+    return write_beside(spark, {"dim_product": _written(spark, folder).dim_product}, root)["dim_product"]
 
 
 def build_fact_order_items(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
