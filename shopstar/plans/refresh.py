@@ -170,7 +170,7 @@ def publish_bi_extracts(spark: SparkSession, folder: str, out: str | None = None
     """Write the three KPI views, one folder each, refusing row-level or
     customer columns; rows written per view."""
     out = out or scratch_path(spark, "bi")
-    w = Warehouse.from_folder(spark, folder)
+    w = Warehouse.from_folder(spark, folder, materialize_shared=True)
     views = {
         "kpi_store_summary": metrics.kpi_store_summary(w.dim_store, w.fact_orders, w.order_lines),
         "kpi_daily_store": metrics.kpi_daily_store(w.dim_store, w.dim_date, w.fact_orders, w.order_lines),
@@ -185,7 +185,7 @@ def publish_bi_extracts(spark: SparkSession, folder: str, out: str | None = None
 def export_store_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write staged orders and lines as CSV, one folder per kind and shop."""
     out = out or scratch_path(spark, "csv")
-    w = Warehouse.from_folder(spark, folder)
+    w = Warehouse.from_folder(spark, folder, materialize_shared=True)
     orders = sinks.export_store_csv(w.stg_orders, f"{out}/orders", ORDER_CSV_COLUMNS)
     items = sinks.export_store_csv(w.stg_order_items, f"{out}/order_items", ITEM_CSV_COLUMNS)
     return orders.select(F.lit("orders").alias("kind"), "store_code", "rows_written").unionByName(
