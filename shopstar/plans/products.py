@@ -10,29 +10,34 @@ from shopstar.sources import sinks
 from shopstar.sources.extracts import Extracts
 
 
+def _staged_once(spark: SparkSession, folder: str) -> Warehouse:
+    """For jobs on the line fact, which reads staging for lines, orders and products."""
+    return Warehouse.from_folder(spark, folder, materialize_shared=True)
+
+
 def _mix(w: Warehouse) -> DataFrame:
     return metrics.revenue_mix_store(w.dim_store, w.dim_product, w.fact_order_items)
 
 
 def top_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
-    return products.top_products_per_store(_mix(Warehouse.from_folder(spark, folder)))
+    return products.top_products_per_store(_mix(_staged_once(spark, folder)))
 
 
 def abc_product_classes(spark: SparkSession, folder: str) -> DataFrame:
-    return products.abc_product_classes(_mix(Warehouse.from_folder(spark, folder)))
+    return products.abc_product_classes(_mix(_staged_once(spark, folder)))
 
 
 def co_purchased_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return products.co_purchased_pairs(Warehouse.from_folder(spark, folder).fact_order_items)
+    return products.co_purchased_pairs(_staged_once(spark, folder).fact_order_items)
 
 
 def product_first_last_sale(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse.from_folder(spark, folder)
+    w = _staged_once(spark, folder)
     return products.product_first_last_sale(w.fact_order_items, w.dim_product)
 
 
 def new_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return products.new_products_per_month(Warehouse.from_folder(spark, folder).fact_order_items)
+    return products.new_products_per_month(_staged_once(spark, folder).fact_order_items)
 
 
 def product_catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def build_product_history(spark: SparkSession, folder: str, root: str | None = N
 
 
 def category_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse.from_folder(spark, folder)
+    w = _staged_once(spark, folder)
     return products.category_revenue_mix(w.fact_order_items, products.product_catalog_latest(w.extracts.product_catalog))
 
 
@@ -59,7 +64,7 @@ def approx_line_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
-    return products.approx_heavy_products(Warehouse.from_folder(spark, folder).fact_order_items)
+    return products.approx_heavy_products(_staged_once(spark, folder).fact_order_items)
 
 
 def realized_discount_monthly(spark: SparkSession, folder: str) -> DataFrame:

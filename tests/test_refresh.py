@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.plans import refresh
+from shopstar.plans import checks, products, refresh, views
+from shopstar.plans.warehouse import Warehouse
 from shopstar.sources import sinks
 from shopstar.sources.extracts import Extracts
 
@@ -93,3 +94,18 @@ def test_reports_over_published_star_equal_lazy_ones(spark, golden, tmp_dir):
         return sorted(map(tuple, metrics.revenue_mix_store(w.dim_store, w.dim_product, w.fact_order_items).collect()))
 
     assert mix(pub) == mix(lazy)
+
+
+def _reads_extracts(df):
+    return any("order_extract.parquet" in f or "item_extract.parquet" in f for f in df.inputFiles())
+
+
+def test_accepted_and_rejected_rows_share_one_resolution(spark, golden):
+    w = Warehouse.from_folder(spark, golden, materialize_shared=True)
+    results = (w.stg_orders, w.staged_orders.rejected, w.stg_order_items, w.staged_items.rejected)
+    assert not any(_reads_extracts(df) for df in results)
+
+
+def test_jobs_on_the_line_fact_stage_once(spark, golden):
+    jobs = (products.co_purchased_pairs, products.new_products_per_month, views.revenue_mix_store, checks.run_checks)
+    assert not any(_reads_extracts(job(spark, golden)) for job in jobs)
