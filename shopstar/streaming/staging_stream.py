@@ -77,11 +77,13 @@ def make_batch_handler(spark: SparkSession, store_codes: DataFrame, state_root:
             return
         versions = state.read_changes(spark, state_root, VERSIONS, incoming.schema, before=epoch + 1)
         touched = versions.filter(F.col(state.EPOCH) == epoch).select(*ORDER_KEY).distinct()
-        versions = versions.join(touched, list(ORDER_KEY), "left_semi")
+        # Read for both totals, but looked up among all orders once.
+        versions = versions.join(touched, list(ORDER_KEY), "left_semi").persist()
         before = staged_from_versions(versions.filter(F.col(state.EPOCH) < epoch), store_codes).accepted
         after = staged_from_versions(versions, store_codes).accepted
         change = _daily_contribution(before, -1).unionByName(_daily_contribution(after, 1))
         state.write_changes(change, state_root, DAILY, epoch)
+        versions.unpersist()
 
     return handle
 
