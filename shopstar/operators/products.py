@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.calendar import utc_wall_clock
@@ -123,8 +123,9 @@ def new_products_per_month(fact_items: DataFrame) -> DataFrame:
         F.year("order_created_utc").cast("int").alias("year"),
         F.month("order_created_utc").cast("int").alias("month"),
     ).agg(F.sum("line_total").alias("_revenue"))
-    launch = monthly.groupBy("product_key").agg(F.min(F.struct("year", "month")).alias("_launch"))
-    first_month = monthly.join(launch, "product_key").filter(
+    # A variant has one row per month, so a window over them is short.
+    launch = F.min(F.struct("year", "month")).over(Window.partitionBy("product_key"))
+    first_month = monthly.filter(F.col("product_key").isNotNull()).withColumn("_launch", launch).filter(
         (F.col("year") == F.col("_launch.year")) & (F.col("month") == F.col("_launch.month"))
     )
     return first_month.groupBy("store_code", "year", "month").agg(
@@ -239,9 +240,7 @@ def sku_spelling_variants(stg_items: DataFrame) -> DataFrame:
     """Raw sku spellings that the product dimension merges into one variant."""
     lines = product_variants(stg_items)
     group = ["store_code", "product_id", "variation_id", "_k"]
-    per_spelling = lines.withColumn("_k", sku_match_key("sku")).groupBy(*group, "sku").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    per_spelling = lines.groupBy(*VARIANT).agg(F.count(F.lit(1)).alias("lines")).withColumn("_k", sku_match_key("sku"))
     groups = per_spelling.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_spellings"), F.min("sku").alias("canonical")
     ).filter(F.col("_spellings") > 1)
