@@ -77,36 +77,42 @@ def extract_measure_sanity(order_extract: DataFrame, item_extract: DataFrame) ->
     return both.select("store_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
+def _cell(field: T.StructField) -> Column:
+    """A value as text that is equal for equal values only."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.TimestampType):
+        c = F.unix_micros(c)
+    elif isinstance(field.dataType, T.FractionalType) and not isinstance(field.dataType, T.DecimalType):
+        c = c + F.lit(0.0)  # -0.0 equals 0.0
+    return c.cast("string")
+
+
 def extract_null_profile(table: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs, exact distinct non-NULL values and blank
-    strings, from one aggregation over the table."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for field in table.schema.fields:
-        c = F.col(field.name)
-        aggs.append(F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("long").alias(f"n__{field.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d__{field.name}"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.sum(F.when(F.trim(c) == "", 1).otherwise(0)).cast("long").alias(f"e__{field.name}"))
-    wide = table.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"n__{f.name}").alias("nulls"),
-            F.col(f"d__{f.name}").alias("distinct_values"),
-            (F.col(f"e__{f.name}") if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long")).alias(
-                "empty_strings"
-            ),
-        )
-        for f in table.schema.fields
-    ]
-    long = wide.select("_rows", F.explode(F.array(*per_column)).alias("c"))
-    return long.select(
+    strings, from one pass over the table.
+
+    Each value is counted as a short row of its own, so that a task holds only
+    column and value of the distinct ones, however wide the table is.
+    """
+    fields = table.schema.fields
+    cells = [F.struct(F.lit(i).alias("position"), _cell(f).alias("value")) for i, f in enumerate(fields)]
+    counted = table.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.position", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = counted.groupBy("position").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("empty_strings"),
+    )
+    # One entry per column; an empty table has none, and zeros are reported.
+    measures = ("row_count", "nulls", "distinct_values", "empty_strings")
+    found = per_column.agg(F.map_from_entries(F.collect_list(F.struct("position", F.struct(*measures)))).alias("found"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    listed = found.select("found", F.posexplode(names).alias("position", "column_name"))
+    of_column = F.try_element_at("found", F.col("position"))
+    return listed.select(
         F.lit(table_name).alias("table_name"),
-        "c.column_name",
-        F.col("_rows").cast("long").alias("row_count"),
-        F.coalesce(F.col("c.nulls"), F.lit(0)).cast("long").alias("nulls"),
-        F.col("c.distinct_values").cast("long").alias("distinct_values"),
-        F.coalesce(F.col("c.empty_strings"), F.lit(0)).cast("long").alias("empty_strings"),
+        "column_name",
+        *[F.coalesce(of_column[m], F.lit(0)).cast("long").alias(m) for m in measures],
     )
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from shopstar.operators import dimensions, facts, products, reports
+from shopstar.operators import dimensions, facts, products, profiling, reports
 
 
 def test_long_chain_of_variants_is_one_group(spark):
@@ -53,3 +53,14 @@ def test_monthly_sums_of_variants_are_taken_once(spark):
     found = products.new_products_per_month(lines)
     assert sorted(map(tuple, found.collect())) == [("A", 2024, 1, 1, Decimal(3)), ("A", 2024, 2, 1, Decimal(11))]
     assert "Join" not in _plan(found)
+
+
+def test_profile_holds_one_value_a_row(spark):
+    rows = [(1, " ", 0.0), (2, "x", -0.0), (2, None, None)]
+    table = spark.createDataFrame(rows, "id bigint, name string, share double").selectExpr("*", "timestamp_micros(id) at")
+    found = profiling.extract_null_profile(table, "t")
+    expected = [("t", "id", 3, 0, 2, 0), ("t", "name", 3, 1, 2, 1), ("t", "share", 3, 1, 1, 0), ("t", "at", 3, 0, 2, 0)]
+    assert [tuple(r) for r in found.collect()] == expected
+    assert "Expand" not in _plan(found)
+    empty = profiling.extract_null_profile(table.limit(0), "t").collect()
+    assert [tuple(r)[1:] for r in empty] == [(c, 0, 0, 0, 0) for c in table.columns]
