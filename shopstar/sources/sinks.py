@@ -172,7 +172,8 @@ def export_store_csv(df: DataFrame, path: str, columns: Sequence[str]) -> DataFr
     export dialect; ``store_code`` stays inside the files.  Returns rows
     written per shop."""
     out = df.select(*columns).withColumn("shop", F.col("store_code"))
-    out.repartitionByRange("shop", *columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("shop").csv(path)
+    # Each task writes its rows of every shop; shops are few, so files are too.
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("shop").csv(path)
     return df.groupBy("store_code").agg(F.count(F.lit(1)).alias("rows_written"))
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from shopstar.plans import refresh, staging
-from shopstar.sources import csv_lines
+from shopstar.sources import csv_lines, sinks
 
 BOM = "﻿"
 
@@ -134,3 +134,10 @@ def test_quoted_header_names(spark):
     plain, named = (spark.createDataFrame(rows, schema) for rows in (ORDER_LINES, quoted(ORDER_LINES)))
     assert sorted(csv_lines.read_order_csv(named).accepted.collect()) == sorted(csv_lines.read_order_csv(plain).accepted.collect())
     assert csv_lines.csv_header_drift(named).filter("size(missing) > 2").count() == 0
+
+
+def test_export_leaves_rows_where_they_are(spark, tmp_dir):
+    rows = spark.range(0, 30, 1, 3).selectExpr("'A' AS store_code", "id AS order_id")
+    assert sinks.export_store_csv(rows, tmp_dir, ["store_code", "order_id"]).collect() == [("A", 30)]
+    files = spark.read.option("header", True).csv(f"{tmp_dir}/shop=A").groupBy(F.input_file_name()).agg(F.min(F.col("order_id").cast("int")), F.count("*"))
+    assert sorted(tuple(r)[1:] for r in files.collect()) == [(0, 10), (10, 10), (20, 10)]
