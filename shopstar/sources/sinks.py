@@ -51,7 +51,7 @@ def reload_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sor
         out = out.repartitionByRange(*partition_by, *sort_within)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

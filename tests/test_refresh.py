@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstar.plans import checks, products, refresh, views
 from shopstar.plans.warehouse import Warehouse
+from shopstar.session import materialize
 from shopstar.sources import sinks
 from shopstar.sources.extracts import Extracts
 
@@ -109,3 +110,17 @@ def test_accepted_and_rejected_rows_share_one_resolution(spark, golden):
 def test_jobs_on_the_line_fact_stage_once(spark, golden):
     jobs = (products.co_purchased_pairs, products.new_products_per_month, views.revenue_mix_store, checks.run_checks)
     assert not any(_reads_extracts(job(spark, golden)) for job in jobs)
+
+
+def test_tables_are_packed_tightly(spark, tmp_dir):
+    rows = spark.range(100_000).selectExpr("id", "concat('order ', id) AS note")
+    rows.write.option("compression", "snappy").parquet(f"{tmp_dir}/plain")
+    sinks.write_version({"notes": rows}, tmp_dir, 1)
+    kept = materialize(rows, "notes")
+
+    def size(df):
+        return df.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
+
+    plain = size(spark.read.parquet(f"{tmp_dir}/plain"))
+    assert size(sinks.read_version(spark, tmp_dir, 1, "notes")) < 0.8 * plain
+    assert size(kept) < 0.8 * plain
